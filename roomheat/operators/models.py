@@ -101,14 +101,23 @@ def weighted_accuracy(model: PipelineModel, table: DataFrame) -> float:
     return (row[0] or 0.0) / row[1] if row[1] else 0.0
 
 
-def select_and_fit(labelled: DataFrame, fit, choices) -> PipelineModel:
-    """Fit each setting on the fit rooms, pick one on validation, refit on all rooms."""
-    fit_table = training_table(labelled, "fit").checkpoint()
-    validation = training_table(labelled, "validation").checkpoint()
+def select_setting(labelled: DataFrame, fit, choices):
+    """The strongest setting whose validation accuracy is near the best one.
+
+    The weighted tables are bounded in size, so they are kept in a single
+    partition: every optimiser step is then one small task.
+    """
+    fit_table = training_table(labelled, "fit").coalesce(1).checkpoint()
+    validation = training_table(labelled, "validation").coalesce(1).checkpoint()
     scores = [weighted_accuracy(fit(fit_table, choice), validation) for choice in choices]
     top = max(scores)
-    best = next(c for c, a in zip(choices, scores) if a >= top - SELECTION_MARGIN)
-    return fit(training_table(labelled), best)
+    return next(c for c, a in zip(choices, scores) if a >= top - SELECTION_MARGIN)
+
+
+def select_and_fit(labelled: DataFrame, fit, choices) -> PipelineModel:
+    """Fit each setting on the fit rooms, pick one on validation, refit on all rooms."""
+    best = select_setting(labelled, fit, choices)
+    return fit(training_table(labelled).coalesce(1).checkpoint(), best)
 
 
 def score_test_rooms(model: PipelineModel, labelled: DataFrame, run: str) -> DataFrame:

@@ -48,15 +48,21 @@ def model_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test accuracy of all fourteen model settings and the best run.
 
     The labelled snapshots are checkpointed once and shared by every fit.
+    Each family's regularisation is chosen once on the validation rooms (at
+    100 iterations, and at depth 10 with 20 trees) and used for all its runs.
     """
     labelled = _labelled(spark, base_dir).checkpoint()
+    l2 = ML.select_setting(labelled, lambda t, r: ML.fit_logistic(t, 100, r), ML.L2_CHOICES)
+    leaf = ML.select_setting(labelled, lambda t, w: ML.fit_forest(t, 10, 20, w),
+                             ML.MIN_LEAF_WEIGHT_CHOICES)
+    train = ML.training_table(labelled).coalesce(1).checkpoint()
     scored = []
     for run, params in ML.grid_settings():
         if "max_iter" in params:
-            scored.append(ML.train_logistic_tiers(labelled, params["max_iter"]))
+            model = ML.fit_logistic(train, params["max_iter"], l2)
         else:
-            scored.append(ML.train_forest_tiers(labelled, params["max_depth"],
-                                                params["num_trees"]))
+            model = ML.fit_forest(train, params["max_depth"], params["num_trees"], leaf)
+        scored.append(ML.score_test_rooms(model, labelled, run))
     acc = ML.held_out_accuracy(reduce(DataFrame.unionByName, scored))
     order = Window.orderBy(F.desc("accuracy"), F.asc("run"))
     return acc.withColumn("best", F.row_number().over(order) == 1) \
