@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomheat.operators import hourly as H
+from roomheat.operators import snapshots as S
 from roomheat.plans.common import (HOURLY_SQL, MAIN_CATEGORY, PERIOD_END, PERIOD_START,
                                    REPORT_DAY, REPORT_HOUR, WATCH_LIST, hourly, snapshots)
 from roomheat.sources.sinks import write_partitions
@@ -33,6 +34,28 @@ def hourly_category_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 HOURLY_CATEGORY_STATS_SQL = "WITH" + HOURLY_SQL + "\nSELECT * FROM hourly"
 
 
+def refresh_hourly_table(lines: DataFrame, table_path: str, known_paths: DataFrame) -> DataFrame:
+    """Refresh a stored hourly table for the days that received new line files.
+
+    ``lines`` holds every current ``file_path, value``; ``known_paths`` the
+    ``file_path`` of each file the table was built from. The refreshed days
+    are the line days of parsed lines in files not known before; each is
+    recomputed from all current lines of that day and its partition
+    replaced. Other days keep their stored rows, stale or not. Returns the
+    stored table afterwards.
+    """
+    new_lines = lines.join(known_paths.select("file_path").distinct(), "file_path", "left_anti")
+    days = S.parse_snapshot_lines(new_lines.select("value")).select("day").distinct()
+    spark = lines.sparkSession
+    refreshed = [r.day for r in days.collect()]
+    if refreshed:
+        day_keys = spark.createDataFrame([(d,) for d in refreshed], "day date")
+        rows = S.parse_snapshot_lines(lines.select("value")) \
+            .join(F.broadcast(day_keys), "day", "left_semi")
+        write_partitions(H.hourly_category_stats(rows), table_path, ["day"])
+    return spark.read.parquet(table_path).select(*H.HOURLY_COLUMNS)
+
+
 def category_day_summary(spark: SparkSession, base_dir: str, day: str = REPORT_DAY,
                          above: int = 250) -> DataFrame:
     """The daily category report for ``day`` over its busy category-hours."""
