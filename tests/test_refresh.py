@@ -18,10 +18,10 @@ def test_refresh_replaces_only_days_with_new_files(spark, tmp_path):
                                ("r/2020-01-01/08.txt", "2020-01-01&07&A&1&t&3&n&10"),
                                ("r/2020-01-02/07.txt", "2020-01-02&07&A&1&t&4&n&999")])
     known = earlier.select("file_path")
-    after = refresh_hourly_table(now, path, known)
-    got = sorted((str(r.day), r.hour, r.sum_hot, r.room_count) for r in after.collect())
+    after = sorted(tuple(r) for r in refresh_hourly_table(now, path, known).collect())
+    got = [(str(r[0]), r[1], r[5], r[6]) for r in after]
     assert got == [("2020-01-01", 7, 110, 2), ("2020-01-01", 8, 50, 1), ("2020-01-02", 7, 200, 1)]
     again = refresh_hourly_table(now, path, known)
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in after.collect())
+    assert sorted(tuple(r) for r in again.collect()) == after
     unchanged = refresh_hourly_table(now, path, now.select("file_path"))
-    assert sorted(tuple(r) for r in unchanged.collect()) == sorted(tuple(r) for r in after.collect())
+    assert sorted(tuple(r) for r in unchanged.collect()) == after
