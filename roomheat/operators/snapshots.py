@@ -11,6 +11,18 @@ from roomheat.functions import lines as L
 from roomheat.functions.paths import file_day_hour, tree_root_day
 
 
+def evaluate_once(df: DataFrame, keep: Sequence[str], columns: dict) -> DataFrame:
+    """Project ``keep`` plus ``columns``, computing each line's columns exactly once.
+
+    The columns go through a one-element ``inline`` generator, which the
+    optimizer does not push later filters through; a filter on a derived
+    column (such as a reject reason) then reads the computed value instead
+    of re-running the whole parse inside the filter.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def classify_snapshot_lines(lines: DataFrame, n_fields: int = L.SNAPSHOT_FIELDS,
                             keep: Sequence[str] = (), value: str = "value") -> DataFrame:
     """Every line with its typed snapshot columns and a ``reason``.
@@ -22,9 +34,8 @@ def classify_snapshot_lines(lines: DataFrame, n_fields: int = L.SNAPSHOT_FIELDS,
                           F.col(value).alias("_value"))
     parsed = L.snapshot_fields(F.col("_fields"))
     reason = L.snapshot_reject_reason(F.col("_fields"), parsed, n_fields)
-    return fields.select(
-        *keep, F.col("_value").alias("value"),
-        *[parsed[c].alias(c) for c in L.SNAPSHOT_COLUMNS], reason.alias("reason"))
+    columns = {"value": F.col("_value"), **parsed, "reason": reason}
+    return evaluate_once(fields, keep, columns)
 
 
 def parse_snapshot_lines(lines: DataFrame, n_fields: int = L.SNAPSHOT_FIELDS,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomheat.functions import lines as L
+from roomheat.operators.snapshots import evaluate_once
 
 
 def classify_upload_lines(uploads: DataFrame, n_fields: int = L.UPLOAD_FIELDS) -> DataFrame:
@@ -25,8 +26,8 @@ def classify_upload_lines(uploads: DataFrame, n_fields: int = L.UPLOAD_FIELDS) -
     heat = L.signed_integer(F.element_at(F.col("_f"), -1))
     reason = (F.when(F.size("_f") != n_fields, F.lit("wrong_fields"))
               .when(heat.isNull(), F.lit("bad_heat")))
-    return fields.select("upload_id", "line_no", F.get(F.col("_f"), 2).alias("game_name"),
-                         heat.alias("room_hot"), reason.alias("reason"))
+    return evaluate_once(fields, ("upload_id", "line_no"), {
+        "game_name": F.get(F.col("_f"), 2), "room_hot": heat, "reason": reason})
 
 
 def parse_upload_lines(uploads: DataFrame, n_fields: int = L.UPLOAD_FIELDS) -> DataFrame:
