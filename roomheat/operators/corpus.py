@@ -25,15 +25,19 @@ def title_counts(snapshots: DataFrame, size: int = 200) -> DataFrame:
             .withColumn("n_batches", F.floor(F.col("n_titles") / size).cast("bigint")))
 
 
-def batch_titles(snapshots: DataFrame, size: int = 200, skip: int = 1,
-                 keep_tail: bool = False) -> DataFrame:
-    """Numbers each category's titles by day and title and assigns batches.
+def title_keys(snapshots: DataFrame) -> DataFrame:
+    """Distinct (category, day, title) with the number of rows holding each."""
+    return (snapshots.groupBy("game_name", "day", "room_name")
+            .agg(F.count(F.lit(1)).alias("_c")))
 
-    ``pos`` is the 0-based position, ``batch = floor((pos - skip) / size)``.
-    Without ``keep_tail`` only whole batches are kept.
+
+def batch_title_keys(keys: DataFrame, size: int = 200, skip: int = 1,
+                     keep_tail: bool = False) -> DataFrame:
+    """``batch_titles`` from the output of ``title_keys``.
+
+    Taking the collapsed keys lets a caller store them once when they feed
+    several corpus outputs.
     """
-    keys = (snapshots.groupBy("game_name", "day", "room_name")
-            .agg(F.count(F.lit(1)).alias("_c")))
     per_day = keys.groupBy("game_name", "day").agg(F.sum("_c").alias("_day_n"))
     before = Window.partitionBy("game_name").orderBy("day") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -59,6 +63,16 @@ def batch_titles(snapshots: DataFrame, size: int = 200, skip: int = 1,
         F.col("pos").cast("bigint"), "day", "room_name")
 
 
+def batch_titles(snapshots: DataFrame, size: int = 200, skip: int = 1,
+                 keep_tail: bool = False) -> DataFrame:
+    """Numbers each category's titles by day and title and assigns batches.
+
+    ``pos`` is the 0-based position, ``batch = floor((pos - skip) / size)``.
+    Without ``keep_tail`` only whole batches are kept.
+    """
+    return batch_title_keys(title_keys(snapshots), size, skip, keep_tail)
+
+
 def title_documents(batched: DataFrame, sep: str = "") -> DataFrame:
     """One document per category batch: its titles joined in position order."""
     ordered = F.sort_array(F.collect_list(F.struct("pos", "room_name")))
@@ -84,10 +98,11 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
                        F.concat(F.col("game_name"), F.lit("&"), body).alias("value"))
 
 
-def title_corpus(snapshots: DataFrame, size: int = 200, skip: int = 1,
+def title_corpus(keys: DataFrame, size: int = 200, skip: int = 1,
                  keep_tail: bool = False, sep: str = "") -> DataFrame:
-    """Token lists of every title document: batch, join, tokenize, drop punctuation."""
-    docs = title_documents(batch_titles(snapshots, size, skip, keep_tail), sep)
+    """Token lists of every title document from ``title_keys``: batch, join, tokenize,
+    drop punctuation."""
+    docs = title_documents(batch_title_keys(keys, size, skip, keep_tail), sep)
     return drop_punctuation(tokenize_titles(docs))
 
 

@@ -21,9 +21,14 @@ SELECT game_name, count(*) AS n_titles, CAST(floor(count(*) / 200) AS BIGINT) AS
 FROM snapshots GROUP BY game_name"""
 
 
+def title_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collapsed (category, day, title) keys, stored once for the corpus steps after them."""
+    return C.title_keys(snapshots(spark, base_dir)).checkpoint()
+
+
 def batch_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every category's titles numbered and cut into batches of 200."""
-    return C.batch_titles(snapshots(spark, base_dir))
+    return C.batch_title_keys(title_keys(spark, base_dir))
 
 
 BATCHES_SQL = SNAPSHOTS_SQL + """,
@@ -48,7 +53,7 @@ BATCH_TITLES_SQL = "WITH" + BATCHES_SQL + "\nSELECT * FROM batches"
 
 def title_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """One text per category batch, titles joined without a separator."""
-    return C.title_documents(C.batch_titles(snapshots(spark, base_dir)))
+    return C.title_documents(C.batch_title_keys(title_keys(spark, base_dir)))
 
 
 TITLE_DOCUMENTS_SQL = "WITH" + BATCHES_SQL + "\nSELECT * FROM documents"
@@ -56,7 +61,7 @@ TITLE_DOCUMENTS_SQL = "WITH" + BATCHES_SQL + "\nSELECT * FROM documents"
 
 def tokenize_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tagged tokens of every title document."""
-    return C.tokenize_titles(C.title_documents(C.batch_titles(snapshots(spark, base_dir))))
+    return C.tokenize_titles(C.title_documents(C.batch_title_keys(title_keys(spark, base_dir))))
 
 
 _WS = r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -85,7 +90,7 @@ docs AS (SELECT game_name, batch, %s AS tokens FROM documents)""" % _words_sql(_
 
 def drop_punctuation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token lists of every title document without punctuation."""
-    return C.title_corpus(snapshots(spark, base_dir))
+    return C.title_corpus(title_keys(spark, base_dir))
 
 
 DROP_PUNCTUATION_SQL = "WITH" + WORDS_SQL + "\nSELECT * FROM docs"
@@ -93,7 +98,7 @@ DROP_PUNCTUATION_SQL = "WITH" + WORDS_SQL + "\nSELECT * FROM docs"
 
 def corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corpus lines of every title document."""
-    return C.corpus_lines(C.title_corpus(snapshots(spark, base_dir)))
+    return C.corpus_lines(C.title_corpus(title_keys(spark, base_dir)))
 
 
 CORPUS_LINES_SQL = "WITH" + WORDS_SQL + """
@@ -109,7 +114,7 @@ def build_title_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     The corpus lines are checkpointed once, then written as text partitioned
     by category (replacing the categories written) and returned.
     """
-    lines = C.corpus_lines(C.title_corpus(snapshots(spark, base_dir))).checkpoint()
+    lines = C.corpus_lines(C.title_corpus(title_keys(spark, base_dir))).checkpoint()
     out = job_dir(spark, "corpus")
     write_text_partitions(lines.sortWithinPartitions("game_name", "batch"), out, ["game_name"])
     return lines
@@ -119,8 +124,12 @@ BUILD_TITLE_CORPUS_SQL = CORPUS_LINES_SQL
 
 
 def title_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """TF-IDF of every term of every title document."""
-    return C.title_tfidf(C.title_corpus(snapshots(spark, base_dir)))
+    """TF-IDF of every term of every title document.
+
+    The documents feed the term counts, the document frequencies and the
+    document count, so they are stored once.
+    """
+    return C.title_tfidf(C.title_corpus(title_keys(spark, base_dir)).checkpoint())
 
 
 TFIDF_SQL = WORDS_SQL + """,
@@ -139,8 +148,8 @@ TITLE_TFIDF_SQL = "WITH" + TFIDF_SQL + "\nSELECT * FROM tfidf"
 
 def top_tfidf_terms_per_category(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The most characteristic title terms of each category."""
-    return C.top_tfidf_terms_per_category(
-        C.title_tfidf(C.title_corpus(snapshots(spark, base_dir))), k)
+    docs = C.title_corpus(title_keys(spark, base_dir)).checkpoint()
+    return C.top_tfidf_terms_per_category(C.title_tfidf(docs), k)
 
 
 TOP_TFIDF_TERMS_PER_CATEGORY_SQL = "WITH" + TFIDF_SQL + """,

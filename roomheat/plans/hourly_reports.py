@@ -14,13 +14,16 @@ from roomheat.operators import hourly as H
 from roomheat.operators import snapshots as S
 from roomheat.plans.common import (HOURLY_SQL, MAIN_CATEGORY, PERIOD_END, PERIOD_START,
                                    REPORT_DAY, REPORT_HOUR, WATCH_LIST, hourly, snapshots)
-from roomheat.sources.sinks import write_partitions
+from roomheat.sources.sinks import cluster_by, write_partitions
 from roomheat.sources.workspace import job_dir
 
 
 def store_hourly_table(hourly_rows: DataFrame, path: str) -> DataFrame:
-    """Store hourly rows partitioned by day and return the stored table."""
-    write_partitions(hourly_rows, path, ["day"])
+    """Store hourly rows partitioned by day and return the stored table.
+
+    A day holds at most 24 rows per category, so each day is written as one file.
+    """
+    write_partitions(cluster_by(hourly_rows, ["day"]), path, ["day"])
     stored = hourly_rows.sparkSession.read.parquet(path)
     return stored.select(*H.HOURLY_COLUMNS)
 
@@ -52,7 +55,7 @@ def refresh_hourly_table(lines: DataFrame, table_path: str, known_paths: DataFra
         day_keys = spark.createDataFrame([(d,) for d in refreshed], "day date")
         rows = S.parse_snapshot_lines(lines.select("value")) \
             .join(F.broadcast(day_keys), "day", "left_semi")
-        write_partitions(H.hourly_category_stats(rows), table_path, ["day"])
+        write_partitions(cluster_by(H.hourly_category_stats(rows), ["day"]), table_path, ["day"])
     return spark.read.parquet(table_path).select(*H.HOURLY_COLUMNS)
 
 

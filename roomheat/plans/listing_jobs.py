@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomheat.operators import listings as G
 from roomheat.plans.common import REPORT_DAY
-from roomheat.sources.sinks import write_partitions
+from roomheat.sources.sinks import cluster_by, write_partitions
 from roomheat.sources.tables import read_table
 from roomheat.sources.workspace import job_dir
 
@@ -98,8 +98,13 @@ DROP_ZERO_HEAT_SQL = "WITH" + LISTINGS_SQL + "\nSELECT * FROM kept"
 
 
 def store_round_snapshots(rows: DataFrame, path: str) -> DataFrame:
-    """Store snapshot rows partitioned by day and hour, replacing those rounds."""
-    write_partitions(rows, path, ["day", "hour"])
+    """Store snapshot rows partitioned by day and hour, replacing those rounds.
+
+    Rows are grouped by round first, so each round is one file. A round is
+    bounded by the crawl itself (29 listing pages per category), so one
+    task per round stays small however long the history grows.
+    """
+    write_partitions(cluster_by(rows, ["day", "hour"]), path, ["day", "hour"])
     return read_snapshot_table(rows.sparkSession, path)
 
 
@@ -130,7 +135,7 @@ def reload_rounds(responses: DataFrame, table_path: str,
     keys = spark.createDataFrame(chosen, "day date, hour int")
     fresh = G.listing_snapshots(responses).join(F.broadcast(keys), ["day", "hour"], "left_semi")
     present = {(r.day, r.hour) for r in fresh.select("day", "hour").distinct().collect()}
-    write_partitions(fresh, table_path, ["day", "hour"])
+    write_partitions(cluster_by(fresh, ["day", "hour"]), table_path, ["day", "hour"])
     empty = [r for r in chosen if r not in present]
     if empty:
         view = "snapshot_rounds_%s" % uuid.uuid4().hex[:8]

@@ -12,6 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def cluster_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``columns`` into the session's shuffle partition count.
+
+    Every value of ``columns`` then lands in one task and becomes one file.
+    The count is given explicitly so that adaptive execution does not merge
+    the partitions into a single writer task when the data is small.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *columns)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                      fmt: str = "parquet") -> None:
     """Store ``df`` under ``path``, replacing only the partitions it holds."""
@@ -30,7 +41,7 @@ def write_text_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     output folder receives exactly one file.
     """
     cols = list(partition_by)
-    (df.select(*cols, value).repartition(*cols)
+    (cluster_by(df.select(*cols, value), cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols)
