@@ -103,6 +103,22 @@ def handle_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         classified.unpersist()
 
 
+def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: int = 5,
+                    available_now: bool = False) -> StreamingQuery:
+    """Hand every micro-batch of ``stream`` to ``handler(batch_df, batch_id)``.
+
+    Batches run every ``seconds`` seconds, or with ``available_now`` over
+    all data available at start and then the query stops. Progress is kept
+    in ``checkpoint_dir``; a handler that overwrites per batch id makes a
+    replayed batch harmless.
+    """
+    writer = stream.writeStream.foreachBatch(handler) \
+        .option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now \
+        else writer.trigger(processingTime="%d seconds" % seconds)
+    return writer.start()
+
+
 def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: str | None = None,
                  seconds: int = 5, available_now: bool = False) -> StreamingQuery:
     """Start consuming ``stream`` into ``out_dir``.
@@ -116,12 +132,9 @@ def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: st
     if others:
         raise ValueError("saved positions in %s belong to topic %s, not %s"
                          % (out_dir, ", ".join(sorted(others)), topic))
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: handle_batch(df, batch_id, out_dir))
-              .option("checkpointLocation", checkpoint_dir or os.path.join(out_dir, "_checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now \
-        else writer.trigger(processingTime="%d seconds" % seconds)
-    return writer.start()
+    return process_batches(stream, lambda df, batch_id: handle_batch(df, batch_id, out_dir),
+                           checkpoint_dir or os.path.join(out_dir, "_checkpoint"), seconds,
+                           available_now)
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
