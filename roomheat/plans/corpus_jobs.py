@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomheat.operators import corpus as C
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshots

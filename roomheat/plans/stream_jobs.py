@@ -88,11 +88,11 @@ def resume_positions(offset_log: DataFrame, topic: str = TOPIC) -> dict[int, int
     return {r.partition: r.resume_offset for r in latest}
 
 
-def messages_from_positions(messages: DataFrame, topic: str,
-                            positions: dict[int, int]) -> DataFrame:
-    """Messages of ``topic`` at or after each partition's saved offset.
+def at_positions(messages: DataFrame, topic: str, positions: dict[int, int]) -> DataFrame:
+    """Messages of ``topic`` at or after each partition's saved offset, all columns kept.
 
     Partitions without a saved position are read from their earliest offset.
+    The positions (one per partition) become a literal map, so no join runs.
     """
     rows = messages.where(F.col("topic") == F.lit(topic))
     if positions:
@@ -102,7 +102,36 @@ def messages_from_positions(messages: DataFrame, topic: str,
                              F.col("partition")),
             F.lit(None).cast("bigint"))
         rows = rows.where(start.isNull() | (F.col("offset") >= start))
-    return rows.select("topic", "partition", "offset", "timestamp", "value")
+    return rows
+
+
+def messages_from_positions(messages: DataFrame, topic: str,
+                            positions: dict[int, int]) -> DataFrame:
+    """``at_positions`` with the columns a resumed consumer reads."""
+    return at_positions(messages, topic, positions) \
+        .select("topic", "partition", "offset", "timestamp", "value")
+
+
+def resumed_message_stream(spark: SparkSession, offset_log: DataFrame, topic: str = TOPIC, *,
+                           bootstrap_servers: str | None = None, n_partitions: int | None = None,
+                           path: str | None = None, file_glob: str | None = None) -> DataFrame:
+    """A message stream that starts at the positions saved in ``offset_log``.
+
+    Fails before reading anything if a partition's latest saved position
+    names another topic. With Kafka, every one of the topic's
+    ``n_partitions`` partitions is given a start (earliest, ``-2``, where
+    nothing was saved), as the source requires; a file stream is filtered
+    to the same positions instead.
+    """
+    positions = resume_positions(offset_log, topic)
+    if bootstrap_servers:
+        starts = {p: -2 for p in range(n_partitions or 0)}
+        starts.update(positions)
+        return S.message_source(spark, topic, bootstrap_servers=bootstrap_servers,
+                                starting_offsets=S.starting_offsets_json(topic, starts)
+                                if starts else "earliest")
+    stream = S.message_source(spark, topic, path=path, file_glob=file_glob)
+    return at_positions(stream, topic, positions)
 
 
 def resume_stream_from_offsets(spark: SparkSession, base_dir: str,

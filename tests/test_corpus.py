@@ -17,6 +17,7 @@ def test_matches_sql(spark, sf01, name):
 
 
 def test_tokenizer_example(spark):
+    # Title documents made up for the test.
     docs = spark.createDataFrame([("A", 0, "今晚上分！go"), ("B", 1, "！？ "), ("C", 2, "中 x1")],
                                  "game_name string, batch int, text string")
     tok = C.tokenize_titles(docs)

@@ -89,6 +89,7 @@ def test_report_for_missing_run(spark):
     assert all(r.accuracy is None and r.tp == r.fn == r.fp == r.tn == 0 for r in rows)
 
 
+# Crawler lines made up for the test, including deliberately malformed ones.
 LINES = [
     "2020-01-01&07&A&1&今晚上分&101&n1&150000",
     "2020-01-01&07&A&2&今晚上分&101&n1&150000",
@@ -130,6 +131,7 @@ def test_export_round_trip(spark):
 
 
 def test_flatten_listing_fixture(spark):
+    # A listing response made up for the test; the third body copy is cut short on purpose.
     body = json.dumps({"data": {"datas": [
         {"totalCount": "150000", "nick": "n1", "gameFullName": "A", "roomName": "今晚上分",
          "profileRoom": "101"},

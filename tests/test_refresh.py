@@ -8,6 +8,7 @@ def _lines(spark, rows):
 
 
 def test_refresh_replaces_only_days_with_new_files(spark, tmp_path):
+    # Line files made up for the test.
     old = [("r/2020-01-01/07.txt", "2020-01-01&07&A&1&t&1&n&100"),
            ("r/2020-01-02/07.txt", "2020-01-02&07&A&1&t&1&n&200")]
     path = str(tmp_path / "hourly")

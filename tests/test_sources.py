@@ -11,6 +11,7 @@ def test_day_range_predicates_cover_range_once():
 
 
 def test_read_line_files_both_layouts(spark, tmp_path):
+    # Line files made up for the test.
     tree = tmp_path / "n00" / "2020-01-05"
     tree.mkdir(parents=True)
     (tree / "21.txt").write_text("a&b\nc&d\n", encoding="utf-8")

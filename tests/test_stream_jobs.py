@@ -47,7 +47,7 @@ def test_restart_resumes_exactly_once(spark, sf01, tmp_path):
     out = str(tmp_path / "out")
     total = _message_files(spark, sf01, landing, 4)
 
-    def run(limit):
+    def run():
         src = (spark.readStream.schema(
             "key binary, value binary, topic string, partition int, offset bigint, "
             "timestamp timestamp_ntz, timestamp_type int")
@@ -56,9 +56,9 @@ def test_restart_resumes_exactly_once(spark, sf01, tmp_path):
         q = S.start_ingest(src, "room-heat", out, available_now=True)
         q.awaitTermination()
 
-    run(None)
+    run()
     first = S.stream_snapshots(spark, out).count() + S.stream_quarantine(spark, out).count()
-    run(None)  # a restart with nothing new adds nothing
+    run()  # a restart with nothing new adds nothing
     second = S.stream_snapshots(spark, out).count() + S.stream_quarantine(spark, out).count()
     assert first == second == total
     keys = S.stream_snapshots(spark, out).groupBy("topic", "partition", "offset").count()
@@ -69,3 +69,31 @@ def test_restart_resumes_exactly_once(spark, sf01, tmp_path):
             "key binary, value binary, topic string, partition int, offset bigint, "
             "timestamp timestamp_ntz, timestamp_type int").parquet(landing), "other-topic", out,
             available_now=True)
+
+
+def test_resumed_stream_starts_at_saved_positions(spark, sf01, tmp_path):
+    log = spark.read.parquet(sf01 + "/offset_log.parquet")
+    positions = J.resume_positions(log)
+    stream = J.resumed_message_stream(spark, log, path=sf01, file_glob="messages.parquet")
+    q = (stream.writeStream.format("memory").queryName("resumed")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT partition, min(offset) AS lo, count(*) AS n FROM resumed "
+                    "GROUP BY partition").collect()
+    batch = J.resume_stream_from_offsets(spark, sf01)
+    assert sum(r.n for r in got) == batch.count()
+    assert all(r.lo >= positions.get(r.partition, -1) for r in got)
+    assert S.starting_offsets_json("t", {1: 5, 0: -2}) == '{"t": {"0": -2, "1": 5}}'
+
+
+def test_resume_refuses_other_topic(spark):
+    # Saved positions made up for the test: partition 0's latest record names another topic.
+    log = spark.createDataFrame(
+        [(1, "2020-01-01 00:00:00", '{"topic": "room-heat", "partition": 0, "fromOffset": 0, '
+                                    '"untilOffset": 5}'),
+         (2, "2020-01-02 00:00:00", '{"topic": "room-heat-test", "partition": 0, '
+                                    '"fromOffset": 5, "untilOffset": 9}')],
+        "record_id bigint, saved_at string, record string") \
+        .selectExpr("record_id", "CAST(saved_at AS TIMESTAMP_NTZ) AS saved_at", "record")
+    with pytest.raises(ValueError):
+        J.resume_positions(log)

@@ -16,6 +16,7 @@ def test_matches_sql(spark, sf01, name):
 
 def test_summary_rules(spark):
     from roomheat.operators import uploads as U
+    # Uploaded lines made up for the test, with a bad heat and an eight-field line.
     rows = [(1, i + 1, v) for i, v in enumerate([
         "2020-01-01&07&A&t&1&n&100000", "2020-01-01&07&A&t&2&n&100001",
         "2020-01-01&07&A&t&3&n&200000", "2020-01-01&07&B&t&4&n&300000",
