@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from roomheat.functions.text import tagged_tokens, words
 
+# Positions generated by one task at most, for a title repeated very often.
+POSITION_CHUNK = 100_000
+
 
 def title_counts(snapshots: DataFrame, size: int = 200) -> DataFrame:
     """Titles per category and the whole batches of ``size`` they make."""
@@ -56,8 +59,19 @@ def batch_title_keys(keys: DataFrame, size: int = 200, skip: int = 1,
     hi = first + F.col("_c") - 1
     if not keep_tail:
         hi = F.least(hi, n_batches * size + skip - 1)
-    positions = starts.where(lo <= hi).select(
-        "game_name", "day", "room_name", F.explode(F.sequence(lo, hi)).alias("pos"))
+    ranges = starts.where(lo <= hi).select("game_name", "day", "room_name",
+                                           lo.alias("_lo"), hi.alias("_hi"))
+    # A title repeated very often would otherwise be expanded by one task:
+    # cut each position range into chunks and spread the chunks first.
+    chunk = F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(POSITION_CHUNK)))
+    n = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (ranges.select("game_name", "day", "room_name", "_hi", chunk.alias("_from"))
+              .repartition(n))
+    positions = chunks.select(
+        "game_name", "day", "room_name",
+        F.explode(F.sequence(F.col("_from"),
+                             F.least(F.col("_hi"), F.col("_from") + POSITION_CHUNK - 1)))
+        .alias("pos"))
     return positions.select(
         "game_name", F.floor((F.col("pos") - skip) / size).cast("int").alias("batch"),
         F.col("pos").cast("bigint"), "day", "room_name")

@@ -38,3 +38,15 @@ def test_batch_sizes(spark, n, sizes):
     assert [r["count"] for r in got] == sizes
     tail = C.batch_titles(df, keep_tail=True).count()
     assert tail == n - 1
+
+
+def test_chunked_positions_match(spark, monkeypatch):
+    # Titles made up for the test; one title repeats far more than a chunk.
+    rows = [("A", "2020-01-01", "hot")] * 450 + [("A", "2020-01-02", "t%d" % i) for i in range(30)]
+    df = spark.createDataFrame(rows, "game_name string, day string, room_name string") \
+        .selectExpr("game_name", "CAST(day AS DATE) AS day", "room_name")
+    whole = sorted(tuple(r) for r in C.batch_titles(df).collect())
+    monkeypatch.setattr(C, "POSITION_CHUNK", 7)
+    chunked = sorted(tuple(r) for r in C.batch_titles(df).collect())
+    assert chunked == whole
+    assert [p[2] for p in whole] == list(range(1, 401))
