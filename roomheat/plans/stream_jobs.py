@@ -52,8 +52,7 @@ def stream_malformed_message_quarantine(spark: SparkSession, base_dir: str) -> D
 
 def stream_late_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per round, accepted messages that arrived two hours or more after it began."""
-    out = run_message_stream(spark, base_dir)
-    return M.late_message_report(S.stream_snapshots(spark, out, with_timestamp=True))
+    return S.stream_late_report(spark, run_message_stream(spark, base_dir))
 
 
 def stream_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

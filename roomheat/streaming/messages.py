@@ -8,7 +8,8 @@ partition that a replayed batch simply overwrites:
 * ``quarantine`` rejected messages with a reason;
 * ``ledger``     the offset range each topic partition delivered;
 * ``raw``        the messages as received (the landing zone);
-* ``hourly``     partial hourly rollups (max, sum, count per day, hour, category).
+* ``hourly``     partial hourly rollups (max, sum, count per day, hour, category);
+* ``late``       partial counts of messages arriving two hours or more after their round.
 
 Progress lives in the query's checkpoint, so a restart resumes after the
 last committed batch and every offset ends up in exactly one batch. The
@@ -30,7 +31,7 @@ from roomheat.operators import hourly as H
 from roomheat.operators import messages as M
 from roomheat.sources.tables import MESSAGE_SCHEMA
 
-OUTPUTS = ("snapshots", "quarantine", "ledger", "raw", "hourly")
+OUTPUTS = ("snapshots", "quarantine", "ledger", "raw", "hourly", "late")
 
 
 def message_source(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
@@ -96,6 +97,7 @@ def handle_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             "hourly": accepted.groupBy("day", "hour", "game_name").agg(
                 F.max("room_hot").alias("max_hot"), F.sum("room_hot").alias("sum_hot"),
                 F.count(F.lit(1)).alias("room_count")),
+            "late": M.late_message_report(accepted),
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet("%s/%s/batch_id=%d" % (out_dir, name, batch_id))
@@ -161,6 +163,13 @@ def stream_raw(spark: SparkSession, out_dir: str) -> DataFrame:
                                                "timestamp")
 
 
+def stream_late_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Late messages per round, merged from every batch's partial counts."""
+    return (_read(spark, out_dir, "late").groupBy("day", "hour")
+            .agg(F.sum("n_late").alias("n_late"),
+                 F.max("max_late_minutes").alias("max_late_minutes")))
+
+
 def stream_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly category table merged from every batch's partial rollup."""
     parts = _read(spark, out_dir, "hourly")
