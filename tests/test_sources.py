@@ -22,3 +22,11 @@ def test_read_line_files_both_layouts(spark, tmp_path):
                   for r in read_line_files(spark, str(tmp_path)).collect())
     assert rows == [("/2020-01-05/21.txt", "a&b"), ("/2020-01-05/21.txt", "c&d"),
                     ("/flat/2020-01-05_22.txt", "e")]
+
+
+def test_session_settings_size_partitions():
+    from roomheat.session import session_settings
+    s = session_settings(input_bytes=100 * 2 ** 40, checkpoint_dir="hdfs:///ck")
+    assert s["spark.sql.shuffle.partitions"] == str(100 * 2 ** 40 // (256 * 2 ** 20))
+    assert s["spark.checkpoint.dir"] == "hdfs:///ck"
+    assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
