@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators. None of them collects rows or touches files."""
+"""DataFrame-to-DataFrame operators.
+
+They read no paths and write no files. Only k-means and the models bring bounded
+summaries (histogram bins, centres, validation scores) back to the driver.
+"""
