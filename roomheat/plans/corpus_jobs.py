@@ -107,15 +107,22 @@ SELECT game_name, batch,
 FROM docs"""
 
 
-def build_title_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_title_corpus(lines: DataFrame, path: str) -> None:
+    """Write corpus lines as text, one output per category, in batch order.
+
+    Categories present in ``lines`` replace their earlier output; others stay.
+    """
+    write_text_partitions(lines.sortWithinPartitions("game_name", "batch"), path, ["game_name"])
+
+
+def build_title_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The corpus job end to end, writing one text output per category.
 
     The corpus lines are checkpointed once, then written as text partitioned
-    by category (replacing the categories written) and returned.
+    by category and returned.
     """
     lines = C.corpus_lines(C.title_corpus(title_keys(spark, base_dir))).checkpoint()
-    out = job_dir(spark, "corpus")
-    write_text_partitions(lines.sortWithinPartitions("game_name", "batch"), out, ["game_name"])
+    write_title_corpus(lines, out_dir or job_dir(spark, "corpus"))
     return lines
 
 

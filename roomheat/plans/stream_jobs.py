@@ -66,8 +66,14 @@ def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_offset_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The offset to resume from for every topic partition in the offset log."""
-    return O.parse_offset_log(read_table(spark, base_dir, "offset_log"))
+    """The offset to resume from for every topic partition in the offset log.
+
+    Records that fail validation are stored in a quarantine table first.
+    """
+    log = read_table(spark, base_dir, "offset_log")
+    O.invalid_offset_records(log).write.mode("overwrite").parquet(
+        job_dir(spark, "offset-quarantine"))
+    return O.parse_offset_log(log)
 
 
 def offset_log_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def write_text_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     output folder receives exactly one file.
     """
     cols = list(partition_by)
-    (cluster_by(df.select(*cols, value), cols)
+    rows = df.select(*cols, value)
+    (cluster_by(rows, cols).sortWithinPartitions(*cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols)
