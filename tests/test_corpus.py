@@ -50,3 +50,22 @@ def test_chunked_positions_match(spark, monkeypatch):
     chunked = sorted(tuple(r) for r in C.batch_titles(df).collect())
     assert chunked == whole
     assert [p[2] for p in whole] == list(range(1, 401))
+
+
+def test_tfidf_agrees_with_mllib(spark, sf01):
+    from pyspark.ml.feature import IDF, CountVectorizer
+
+    docs = J.drop_punctuation(spark, sf01)
+    mine = {(r.game_name, r.batch, r.term): r.tfidf for r in C.title_tfidf(docs).collect()}
+    cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0, minTF=1.0,
+                         vocabSize=1 << 20).fit(docs)
+    counted = cv.transform(docs)
+    weighted = IDF(inputCol="tf", outputCol="w").fit(counted).transform(counted)
+    vocab = cv.vocabulary
+    theirs = {}
+    for r in weighted.select("game_name", "batch", "w").collect():
+        for i, v in zip(r.w.indices, r.w.values):
+            theirs[(r.game_name, r.batch, vocab[i])] = v
+    assert set(theirs) <= set(mine)
+    assert all(abs(mine[k] - v) < 1e-9 for k, v in theirs.items())
+    assert all(abs(v) < 1e-12 for k, v in mine.items() if k not in theirs)
