@@ -97,3 +97,25 @@ def test_resume_refuses_other_topic(spark):
         .selectExpr("record_id", "CAST(saved_at AS TIMESTAMP_NTZ) AS saved_at", "record")
     with pytest.raises(ValueError):
         J.resume_positions(log)
+
+
+def test_timed_micro_batches_pick_up_new_files(spark, sf01, tmp_path):
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "out")
+    total = _message_files(spark, sf01, landing, 2)
+    src = (spark.readStream.schema(
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp_ntz, timestamp_type int")
+        .option("recursiveFileLookup", "true").parquet(landing))
+    q = S.start_ingest(src, "room-heat", out, seconds=1)
+    try:
+        q.processAllAvailable()
+        first = S.stream_ledger(spark, out).count()
+        more = spark.read.parquet(landing + "/part-00").limit(5)
+        more.write.mode("overwrite").parquet(landing + "/part-99")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert first >= 1
+    assert S.stream_snapshots(spark, out).count() + S.stream_quarantine(spark, out).count() \
+        == total + 5
