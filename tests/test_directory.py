@@ -76,7 +76,25 @@ def test_directory_pages_match_brute_force(spark, sf01):
     assert checked > 50
 
 
-def test_directory_changes(spark, sf01):
-    df = J.category_directory_changes(spark, sf01)
-    rows = df.collect()
-    assert rows and all(r.first_day <= r.last_day and 1 <= r.n_days <= r.n_fetches for r in rows)
+def test_directory_changes_match_brute_force(spark, sf01):
+    pages = {p.fetch_id: p.fetched_at.date()
+             for p in spark.read.parquet(sf01 + "/directory_pages.parquet").collect()}
+    seen = {}
+    for r in J.extract_category_ids(spark, sf01).collect():
+        if r.gid is not None:
+            seen.setdefault(r.gid, set()).add(r.fetch_id)
+    want = {gid: (min(pages[f] for f in fs), max(pages[f] for f in fs),
+                  len({pages[f] for f in fs}), len(fs)) for gid, fs in seen.items()}
+    got = {r.gid: (r.first_day, r.last_day, r.n_days, r.n_fetches)
+           for r in J.category_directory_changes(spark, sf01).collect()}
+    assert got == want and got
+
+
+def test_expand_listing_pages_on_stored_pages(spark, sf01):
+    ids = J.extract_category_ids(spark, sf01)
+    n_ids = ids.where("gid IS NOT NULL").count()
+    pages = J.expand_listing_pages(spark, sf01)
+    assert pages.count() == 29 * n_ids
+    assert pages.select("fetch_id", "pos", "page").distinct().count() == 29 * n_ids
+    for r in pages.where("page IN (1, 29)").limit(20).collect():
+        assert r.url.endswith("gameId=%d&tagAll=0&page=%d" % (r.gid, r.page))
