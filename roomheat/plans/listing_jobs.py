@@ -17,7 +17,8 @@ from roomheat.sources.workspace import job_dir
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "directory_pages")
+    # The directory is one page per fetch, a small table: parse it where it is read.
+    return read_table(spark, base_dir, "directory_pages", spread=False)
 
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:

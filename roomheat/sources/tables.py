@@ -21,17 +21,18 @@ def table_path(base_dir: str, name: str) -> str:
     return "%s/%s.parquet" % (base_dir.rstrip("/"), name)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """One of the raw Parquet tables stored under ``base_dir``.
 
     When the files split into fewer scan tasks than the cluster has cores
     (a few large unsplittable files), the rows are spread round-robin over
     that many partitions so the per-row parsing that follows uses every
-    core. A table already read by enough tasks is left as it is.
+    core. A table already read by enough tasks, or read with
+    ``spread=False``, is left as it is.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if spread and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
