@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomheat.functions import lines as L
@@ -116,7 +116,7 @@ UNICODE_WHITE_SPACE = (
 )
 
 
-def canonical_name(name):
+def canonical_name(name: Column) -> Column:
     """A category name trimmed of Unicode white space and lower-cased."""
     trimmed = F.regexp_replace(
         name, r"^[%s]+|[%s]+\z" % (UNICODE_WHITE_SPACE, UNICODE_WHITE_SPACE), "")
@@ -125,8 +125,6 @@ def canonical_name(name):
 
 def category_name_variants(snapshots: DataFrame) -> DataFrame:
     """Spellings of one category that differ only in surrounding space or case."""
-    from pyspark.sql import Window
-
     counts = (snapshots.groupBy("game_name").agg(F.count(F.lit(1)).alias("n_rows"))
               .select(canonical_name(F.col("game_name")).alias("canonical"), "game_name", "n_rows")
               .where((F.col("canonical") != "") & (F.col("canonical") != "none")))
