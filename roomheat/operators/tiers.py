@@ -67,17 +67,18 @@ def optimal_groups(weight: np.ndarray, total: np.ndarray, squares: np.ndarray,
     return sorted(cuts)[1:]
 
 
-def kmeans_heat_tiers(snapshots: DataFrame, k: int = 6, bins: int = 1024,
-                      max_iter: int = 100, tol: float = 1e-9) -> DataFrame:
+def kmeans_heat_tiers(snapshots: DataFrame, k: int = 6, bins: int = 4096) -> DataFrame:
     """Six heat tiers from one-dimensional k-means on ``x = ln(room_hot)``.
 
-    1. Every positive heat value is collapsed to ``(x, weight)``: the
-       clustering works on distinct values, not rows.
-    2. A ``bins``-bucket histogram of ``x`` (a fixed-size result) is split
-       exactly into ``k`` runs by dynamic programming; the run means seed
-       the centres.
-    3. Lloyd iterations over the distinct values refine the centres; in one
-       dimension each iteration is a single small aggregation by interval.
+    1. Every positive heat value is collapsed to ``(x, weight)``; this small
+       table is stored once, so the snapshots are scanned only twice in all
+       (here and for the final labels).
+    2. ``x`` is summarised in a histogram of ``bins`` equal-width buckets
+       (count, sum and sum of squares per bucket), a result of fixed size.
+    3. The buckets are split into ``k`` runs by exact dynamic programming on
+       the within-group sum of squares. In one dimension optimal groups are
+       intervals, so this is the k-means optimum up to where inside a bucket
+       a boundary falls.
 
     Rows with heat of 0 or below get ``x`` null and label 0. Groups from
     coldest to hottest get labels 0, 4, 3, 1, 5, 2.
@@ -87,39 +88,26 @@ def kmeans_heat_tiers(snapshots: DataFrame, k: int = 6, bins: int = 1024,
               .agg(F.count(F.lit(1)).cast("double").alias("w"))
               .select(x.alias("x"), "w").checkpoint())
     lo, hi = points.agg(F.min("x"), F.max("x")).first()
+    labels = F.array(*[F.lit(i) for i in COLDEST_TO_HOTTEST])
     if lo is None:
-        centres = []
+        group = F.lit(0)
     else:
         width = (hi - lo) / bins if hi > lo else 1.0
-        b = F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1)).cast("int")
-        hist = (points.groupBy(b.alias("b"))
+
+        def bucket(col: Column) -> Column:
+            return F.least(F.floor((col - lo) / width), F.lit(bins - 1)).cast("int")
+
+        hist = (points.groupBy(bucket(F.col("x")).alias("b"))
                 .agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("x")).alias("s"),
                      F.sum(F.col("w") * F.col("x") * F.col("x")).alias("q"))
                 .orderBy("b").collect())
-        w = np.array([r.w for r in hist])
-        s = np.array([r.s for r in hist])
-        q = np.array([r.q for r in hist])
-        cuts = [0] + optimal_groups(w, s, q, k) + [len(hist)]
-        centres = [float(s[a:z].sum() / w[a:z].sum()) for a, z in zip(cuts, cuts[1:])]
-        for _ in range(max_iter):
-            group = _nearest(F.col("x"), centres)
-            sums = (points.groupBy(group.alias("g"))
-                    .agg((F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("m"))
-                    .collect())
-            moved = sorted(r.m for r in sums)
-            if len(moved) == len(centres) and max(abs(a - b) for a, b in zip(moved, centres)) < tol:
-                centres = moved
-                break
-            centres = moved
-    labels = F.array(*[F.lit(i) for i in COLDEST_TO_HOTTEST])
-    group = _nearest(x, centres) if centres else F.lit(0)
+        starts = [hist[i].b for i in optimal_groups(np.array([r.w for r in hist]),
+                                                    np.array([r.s for r in hist]),
+                                                    np.array([r.q for r in hist]), k)]
+        group = sum((F.when(bucket(x) >= b, 1).otherwise(0) for b in starts), F.lit(0))
     label = F.when(F.col("room_hot") > 0, F.get(labels, group)).otherwise(F.lit(0))
     return snapshots.select("room_id", "day", "hour", "room_hot",
                             F.when(F.col("room_hot") > 0, x).alias("x"),
                             label.cast("int").alias("label"))
 
 
-def _nearest(x: Column, centres: list[float]) -> Column:
-    """Index of the nearest of the sorted ``centres``: intervals between midpoints."""
-    mids = [(a + b) / 2 for a, b in zip(centres, centres[1:])]
-    return sum((F.when(x > m, 1).otherwise(0) for m in mids), F.lit(0))

@@ -10,6 +10,7 @@ from roomheat.functions.paths import file_day_hour
 from roomheat.operators import snapshots as S
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshot_lines, snapshots
 from roomheat.sources.sinks import write_partitions, write_text_partitions
+from roomheat.sources.tables import read_table
 from roomheat.sources.workspace import job_dir
 
 
@@ -48,9 +49,14 @@ def store_snapshot_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFr
 
 
 def load_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load every line file into the stored snapshot table; returns its rows."""
-    table, _ = store_snapshot_lines(snapshot_lines(spark, base_dir),
-                                    job_dir(spark, "snapshots"))
+    """Load every line file into the stored snapshot table; returns its rows.
+
+    Lines are parsed and written by the task that reads them: line files
+    cover one round each, so a reading task holds few days and writes few
+    files per day, with no shuffle of the largest table.
+    """
+    lines = read_table(spark, base_dir, "snapshot_lines", spread=False)
+    table, _ = store_snapshot_lines(lines, job_dir(spark, "snapshots"))
     return table
 
 
