@@ -4,7 +4,8 @@ The jobs rely on adaptive query execution (coalescing small shuffles,
 splitting skewed join partitions, broadcasting small sides by measured
 size) and on a shared checkpoint folder. ``session_settings`` gives those
 settings, with the shuffle partition count derived from the input size so
-that each reducer handles about ``bytes_per_partition`` bytes.
+that each reducer handles about ``bytes_per_partition`` bytes. The web UI
+stays off unless asked for, since batch jobs need no listening port.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import SparkSession
 
 
 def session_settings(input_bytes: int | None = None, checkpoint_dir: str | None = None,
-                     bytes_per_partition: int = 256 * 1024 * 1024) -> dict[str, str]:
+                     bytes_per_partition: int = 256 * 1024 * 1024,
+                     web_ui: bool = False) -> dict[str, str]:
     settings = {
+        "spark.ui.enabled": "true" if web_ui else "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
