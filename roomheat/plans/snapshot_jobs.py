@@ -10,7 +10,7 @@ from roomheat.functions.paths import file_day_hour
 from roomheat.operators import snapshots as S
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshot_lines, snapshots
 from roomheat.sources.sinks import write_partitions, write_text_partitions
-from roomheat.sources.tables import read_table
+from roomheat.sources.tables import read_line_files, read_table
 from roomheat.sources.workspace import job_dir
 
 
@@ -60,6 +60,15 @@ def load_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
+def load_line_files(spark: SparkSession, files_path: str, table_path: str) -> DataFrame:
+    """Load the crawler's text files below ``files_path`` (tree or flat layout).
+
+    Returns the stored snapshot rows; the quarantine is stored beside them.
+    """
+    table, _ = store_snapshot_lines(read_line_files(spark, files_path), table_path)
+    return table
+
+
 LOAD_SNAPSHOT_LINES_SQL = "WITH" + SNAPSHOTS_SQL + "\nSELECT * FROM snapshots_with_path"
 
 

@@ -66,3 +66,11 @@ def test_classifiers_beat_majority(spark, sf01, kind):
         pytest.xfail("tiers 3 and 4 split about evenly and the held-out rooms' majority "
                      "differs from the training rooms'; accuracy %.3f vs majority %.3f"
                      % (acc, _majority_share(df)))
+
+
+def test_trained_predictions_feed_the_evaluation(spark, sf001):
+    from roomheat.operators import evaluation as E
+    preds = J.train_forest_tiers(spark, sf001)
+    acc = E.run_accuracy(preds, 6).first()
+    assert acc.run == "rfmlres1020" and acc.total == preds.count()
+    assert E.confusion_matrix(preds).count() == 25

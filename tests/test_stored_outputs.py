@@ -30,3 +30,17 @@ def test_written_corpus_equals_returned_lines(spark, sf01, tmp_path):
     after = spark.read.option("lineSep", "\n").text(out)
     assert after.where(F.col("game_name") == want[0][0]).count() == 1
     assert after.count() == len(want) - one.count() + 1
+
+
+def test_load_line_files_from_text_tree(spark, tmp_path):
+    # Line files made up for the test, in both layouts, with one bad line.
+    day = tmp_path / "files" / "n00" / "2020-01-05"
+    day.mkdir(parents=True)
+    (day / "21.txt").write_text("2020-01-05&21&A&1&t&101&n&5\r\nbad line\n", encoding="utf-8")
+    flat = tmp_path / "files" / "n00" / "flat"
+    flat.mkdir()
+    (flat / "2020-01-05_22.txt").write_text("2020-01-05&22&A&2&t&102&n&7\n", encoding="utf-8")
+    table = snapshot_jobs.load_line_files(spark, str(tmp_path / "files"), str(tmp_path / "t"))
+    rows = sorted((r.hour, r.room_id, r.room_hot, r.file_path.rsplit("/", 1)[1])
+                  for r in table.collect())
+    assert rows == [(21, 101, 5, "21.txt"), (22, 102, 7, "2020-01-05_22.txt")]
