@@ -70,7 +70,7 @@ def parse_offset_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Records that fail validation are stored in a quarantine table first.
     """
-    log = read_table(spark, base_dir, "offset_log")
+    log = read_table(spark, base_dir, "offset_log", spread=False)
     O.invalid_offset_records(log).write.mode("overwrite").parquet(
         job_dir(spark, "offset-quarantine"))
     return O.parse_offset_log(log)
@@ -78,7 +78,7 @@ def parse_offset_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def offset_log_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaps and overlaps between the saved offset ranges."""
-    return O.offset_log_coverage_check(read_table(spark, base_dir, "offset_log"))
+    return O.offset_log_coverage_check(read_table(spark, base_dir, "offset_log", spread=False))
 
 
 def resume_positions(offset_log: DataFrame, topic: str = TOPIC) -> dict[int, int]:
@@ -142,7 +142,7 @@ def resumed_message_stream(spark: SparkSession, offset_log: DataFrame, topic: st
 def resume_stream_from_offsets(spark: SparkSession, base_dir: str,
                                topic: str = TOPIC) -> DataFrame:
     """Messages to consume when restarting from the saved positions."""
-    positions = resume_positions(read_table(spark, base_dir, "offset_log"), topic)
+    positions = resume_positions(read_table(spark, base_dir, "offset_log", spread=False), topic)
     return messages_from_positions(read_table(spark, base_dir, "messages"), topic, positions)
 
 
