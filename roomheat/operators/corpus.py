@@ -5,10 +5,10 @@ into batches of 200 (the first title is skipped and the partial last batch
 dropped, as the corpus job always did). Each batch becomes one document.
 
 Numbering is done without sorting a whole category in one task: identical
-titles of a day are first collapsed with a count, each day's offset inside
-its category comes from a small per-day table, and positions are then
-generated back from the counts. A category that holds most of the rows is
-therefore spread over as many tasks as it has days.
+titles of a day are first collapsed with a count, the collapsed keys are
+range-partitioned so that any category or day can span several tasks, each
+task's offset inside its category comes from a small table of per-task
+totals, and positions are then generated back from the counts.
 """
 
 from __future__ import annotations
@@ -38,23 +38,29 @@ def batch_title_keys(keys: DataFrame, size: int = 200, skip: int = 1,
                      keep_tail: bool = False) -> DataFrame:
     """``batch_titles`` from the output of ``title_keys``.
 
-    Taking the collapsed keys lets a caller store them once when they feed
-    several corpus outputs.
+    The keys are range-partitioned on (category, day, title), so a busy
+    category or day is split over several tasks, and stored once. Each task
+    numbers its own run of keys; the offset of every run within its
+    category comes from a small table of per-task totals.
     """
-    per_day = keys.groupBy("game_name", "day").agg(F.sum("_c").alias("_day_n"))
-    before = Window.partitionBy("game_name").orderBy("day") \
+    n = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (keys.repartitionByRange(n, "game_name", "day", "room_name")
+              .select("game_name", "day", "room_name", "_c",
+                      F.spark_partition_id().alias("_p"))
+              .checkpoint())
+    runs = ranged.groupBy("_p", "game_name").agg(F.sum("_c").alias("_run_n"))
+    earlier_runs = Window.partitionBy("game_name").orderBy("_p") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("game_name")
-    day_start = per_day.select(
-        "game_name", "day",
-        F.coalesce(F.sum("_day_n").over(before), F.lit(0)).alias("_day_start"),
-        F.sum("_day_n").over(whole).alias("_n"))
-    in_day = Window.partitionBy("game_name", "day").orderBy("room_name") \
+    run_start = runs.select(
+        "_p", "game_name",
+        F.coalesce(F.sum("_run_n").over(earlier_runs), F.lit(0)).alias("_run_start"),
+        F.sum("_run_n").over(Window.partitionBy("game_name")).alias("_n"))
+    in_run = Window.partitionBy("_p", "game_name").orderBy("day", "room_name") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    starts = (keys.withColumn("_in_day", F.coalesce(F.sum("_c").over(in_day), F.lit(0)))
-              .join(day_start, ["game_name", "day"]))
+    starts = (ranged.withColumn("_in_run", F.coalesce(F.sum("_c").over(in_run), F.lit(0)))
+              .join(run_start, ["_p", "game_name"]))
     n_batches = F.floor(F.col("_n") / size)
-    first = F.col("_day_start") + F.col("_in_day")
+    first = F.col("_run_start") + F.col("_in_run")
     lo = F.greatest(first, F.lit(skip))
     hi = first + F.col("_c") - 1
     if not keep_tail:
@@ -64,7 +70,6 @@ def batch_title_keys(keys: DataFrame, size: int = 200, skip: int = 1,
     # A title repeated very often would otherwise be expanded by one task:
     # cut each position range into chunks and spread the chunks first.
     chunk = F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(POSITION_CHUNK)))
-    n = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (ranges.select("game_name", "day", "room_name", "_hi", chunk.alias("_from"))
               .repartition(n))
     positions = chunks.select(

@@ -21,8 +21,8 @@ FROM snapshots GROUP BY game_name"""
 
 
 def title_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Collapsed (category, day, title) keys, stored once for the corpus steps after them."""
-    return C.title_keys(snapshots(spark, base_dir)).checkpoint()
+    """Collapsed (category, day, title) keys of every snapshot."""
+    return C.title_keys(snapshots(spark, base_dir))
 
 
 def batch_titles(spark: SparkSession, base_dir: str) -> DataFrame:
