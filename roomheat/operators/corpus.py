@@ -157,14 +157,15 @@ def term_frequency_by_category(snapshots: DataFrame) -> DataFrame:
     """Occurrences of each title term per category, and titles containing it.
 
     Each distinct title of a category is tokenized once and weighted by how
-    often it was sighted.
+    often it was sighted; its terms are counted by aggregation, so a very
+    long title costs time in proportion to its length.
     """
     titles = (snapshots.groupBy("game_name", "room_name")
-              .agg(F.count(F.lit(1)).alias("_c"))
-              .withColumn("_tokens", words(tagged_tokens(F.col("room_name")))))
-    per_term = F.transform(F.array_distinct("_tokens"), lambda t: F.struct(
-        t.alias("term"), F.size(F.filter("_tokens", lambda x: x == t)).alias("_occ")))
-    return (titles.select("game_name", "_c", F.inline(per_term))
-            .groupBy("game_name", "term")
+              .agg(F.count(F.lit(1)).alias("_c")))
+    terms = titles.select("game_name", "room_name", "_c",
+                          F.explode(words(tagged_tokens(F.col("room_name")))).alias("term"))
+    per_title = (terms.groupBy("game_name", "room_name", "term")
+                 .agg(F.count(F.lit(1)).alias("_occ"), F.max("_c").alias("_c")))
+    return (per_title.groupBy("game_name", "term")
             .agg(F.sum(F.col("_occ") * F.col("_c")).cast("bigint").alias("n"),
                  F.sum("_c").cast("bigint").alias("n_titles")))
