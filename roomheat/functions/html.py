@@ -13,6 +13,11 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import functions as F
 
+# Start tags that close an open element of the same kind, as browsers do
+# (an unclosed list item or link ends where the next one starts), unless a
+# list boundary lies in between.
+SELF_CLOSING_SIBLINGS = {"li": ("ul", "ol"), "a": ()}
+
 # Elements that never have an end tag.
 VOID_ELEMENTS = frozenset((
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
@@ -36,7 +41,20 @@ class _GidCollector(HTMLParser):
         container_tag, container_cls = self.stack[-(len(self.path) - 1)]
         return container_cls == self.container_class
 
+    def _close_open_sibling(self, tag: str) -> None:
+        boundaries = SELF_CLOSING_SIBLINGS.get(tag)
+        if boundaries is None:
+            return
+        for i in range(len(self.stack) - 1, -1, -1):
+            name = self.stack[i][0]
+            if name == tag:
+                del self.stack[i:]
+                return
+            if name in boundaries:
+                return
+
     def handle_starttag(self, tag, attrs):
+        self._close_open_sibling(tag)
         first = {}
         for k, v in attrs:
             first.setdefault(k, v)

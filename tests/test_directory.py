@@ -98,3 +98,9 @@ def test_expand_listing_pages_on_stored_pages(spark, sf01):
     assert pages.select("fetch_id", "pos", "page").distinct().count() == 29 * n_ids
     for r in pages.where("page IN (1, 29)").limit(20).collect():
         assert r.url.endswith("gameId=%d&tagAll=0&page=%d" % (r.gid, r.page))
+
+
+def test_unclosed_items_close_at_the_next_item():
+    # Made-up directory markup with list items and links left open.
+    page = '<div class="box-bd"><ul><li><a data-gid="1">A<li><a data-gid="2">B<a data-gid="3">C</ul></div>'
+    assert find_attribute_values(page) == ["1", "2", "3"]
