@@ -65,17 +65,33 @@ def _indexer() -> StringIndexer:
                          stringOrderType="alphabetAsc")
 
 
+def with_crosses(df: DataFrame) -> DataFrame:
+    """Adds category-by-hour and category-by-weekday keys for the regression."""
+    return (df.withColumn("game_hour", F.concat_ws("|", "game_name", F.col("hour").cast("string")))
+            .withColumn("game_weekday",
+                        F.concat_ws("|", "game_name", F.col("weekday").cast("string"))))
+
+
 def fit_logistic(train: DataFrame, max_iter: int = 100, reg: float = 0.1) -> PipelineModel:
-    """Multinomial logistic regression on one-hot category, hour and weekday."""
+    """Multinomial logistic regression on one-hot category, hour and weekday.
+
+    Category-by-hour and category-by-weekday indicators let the additive
+    model express a category's own daily and weekly rhythm.
+    """
     stages = [
-        _indexer(),
-        OneHotEncoder(inputCols=["game_idx", "hour", "weekday"],
-                      outputCols=["game_vec", "hour_vec", "weekday_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["game_vec", "hour_vec", "weekday_vec"], outputCol="features"),
+        StringIndexer(inputCols=["game_name", "game_hour", "game_weekday"],
+                      outputCols=["game_idx", "game_hour_idx", "game_weekday_idx"],
+                      handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=["game_idx", "hour", "weekday", "game_hour_idx",
+                                 "game_weekday_idx"],
+                      outputCols=["game_vec", "hour_vec", "weekday_vec", "game_hour_vec",
+                                  "game_weekday_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["game_vec", "hour_vec", "weekday_vec", "game_hour_vec",
+                                   "game_weekday_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                            family="multinomial", maxIter=max_iter, regParam=reg),
     ]
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(with_crosses(train))
 
 
 def fit_forest(train: DataFrame, max_depth: int = 10, num_trees: int = 20,
@@ -95,7 +111,7 @@ def fit_forest(train: DataFrame, max_depth: int = 10, num_trees: int = 20,
 
 def weighted_accuracy(model: PipelineModel, table: DataFrame) -> float:
     """Accuracy of ``model`` on a weighted (features, label) table."""
-    scored = model.transform(table)
+    scored = model.transform(with_crosses(table))
     hit = F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0.0)
     row = scored.agg(F.sum(hit), F.sum("weight")).first()
     return (row[0] or 0.0) / row[1] if row[1] else 0.0
@@ -122,7 +138,7 @@ def select_and_fit(labelled: DataFrame, fit, choices) -> PipelineModel:
 
 def score_test_rooms(model: PipelineModel, labelled: DataFrame, run: str) -> DataFrame:
     """Predictions for every held-out snapshot, as ``run, room_id, day, hour, label, prediction``."""
-    test = with_features(labelled).where(F.col("is_test"))
+    test = with_crosses(with_features(labelled).where(F.col("is_test")))
     scored = model.transform(test)
     return scored.select(F.lit(run).alias("run"), "room_id", "day", "hour",
                          F.col("label").cast("int"), F.col("prediction").cast("int"))
