@@ -85,7 +85,12 @@ def recorded_topics(spark: SparkSession, out_dir: str) -> list[str]:
 
 
 def handle_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch's outputs, replacing any earlier copy of the batch."""
+    """Write one micro-batch's outputs, replacing any earlier copy of the batch.
+
+    The batch and its classification are each kept for the duration of the
+    handler, so the source is read once and every line parsed once.
+    """
+    batch = batch.persist()
     classified = M.classify_messages(batch).persist()
     try:
         accepted = M.accepted_snapshots(classified)
@@ -103,6 +108,7 @@ def handle_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             df.write.mode("overwrite").parquet("%s/%s/batch_id=%d" % (out_dir, name, batch_id))
     finally:
         classified.unpersist()
+        batch.unpersist()
 
 
 def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: int = 5,
