@@ -29,3 +29,25 @@ def test_odd_tables_match_sql(spark, odd, module, name):
 
 def test_every_listed_job_has_sql():
     assert len(JOBS) >= 60
+
+
+NO_SQL = [
+    (listing_jobs, "extract_category_ids", ["fetch_id", "pos", "gid"]),
+    (listing_jobs, "expand_listing_pages", ["fetch_id", "pos", "gid", "page", "url"]),
+    (listing_jobs, "category_directory_changes",
+     ["gid", "first_day", "last_day", "n_days", "n_fetches"]),
+    (room_reports, "approx_distinct_rooms_by_category_day",
+     ["day", "game_name", "n_rooms_approx", "n_rows"]),
+    (room_reports, "heat_quantiles_by_category_day",
+     ["day", "game_name", "n_rows", "p50", "p90", "p99"]),
+    (model_jobs, "kmeans_heat_tiers", ["room_id", "day", "hour", "room_hot", "x", "label"]),
+    (stream_jobs, "offset_ledger",
+     ["batch_id", "topic", "partition", "from_offset", "until_offset"]),
+]
+
+
+@pytest.mark.parametrize("mod,name,columns", NO_SQL, ids=[j[1] for j in NO_SQL])
+def test_odd_tables_run_jobs_without_sql(spark, odd, mod, name, columns):
+    df = getattr(mod, name)(spark, odd)
+    assert df.columns == columns
+    assert df.count() > 0
