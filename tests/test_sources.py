@@ -30,3 +30,10 @@ def test_session_settings_size_partitions():
     assert s["spark.sql.shuffle.partitions"] == str(100 * 2 ** 40 // (256 * 2 ** 20))
     assert s["spark.checkpoint.dir"] == "hdfs:///ck"
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_job_dirs_are_new_folders_below_the_checkpoint_dir(spark):
+    from roomheat.sources.workspace import job_dir, work_root
+    root = work_root(spark)
+    a, b = job_dir(spark, "hourly"), job_dir(spark, "hourly")
+    assert a != b and a.startswith(root.rstrip("/") + "/hourly-")
