@@ -37,3 +37,9 @@ def test_job_dirs_are_new_folders_below_the_checkpoint_dir(spark):
     root = work_root(spark)
     a, b = job_dir(spark, "hourly"), job_dir(spark, "hourly")
     assert a != b and a.startswith(root.rstrip("/") + "/hourly-")
+
+
+def test_command_line_usage_without_arguments(capsys):
+    from roomheat.__main__ import main
+    assert main([]) == 2
+    assert "python -m roomheat" in capsys.readouterr().out
