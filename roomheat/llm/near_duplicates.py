@@ -211,3 +211,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(documents(spark, sf_dir))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the one with the least ``doc_id``.
+
+    Repeated rows are one document; different texts under one id are several.
+    """
+    number = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(number.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("number"), F.col("component_id").alias("group"))
+    ids = docs.select(number.alias("number"), F.col("doc_id").alias("id"))
+    first = (ids.join(groups.distinct(), "number").groupBy("group")
+             .agg(F.min_by("number", F.struct(F.col("id").isNull(), "id", "number")).alias("number"))
+             .select("number"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), number.alias("number"))
+    return rows.join(first, "number").dropDuplicates(["number"]).select("row.*")

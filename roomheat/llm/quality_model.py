@@ -138,3 +138,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", score(model).alias("score")).select(
         "doc_id", F.coalesce(fold() == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted"))
+
+
+def keep_accepted(docs: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a model learnt from ``examples`` and ``labels`` accepts."""
+    model = fit(stored(with_statistics(examples, "doc_id"), "quality-counts"), labels)
+    counted = with_statistics(docs.select(F.struct(*docs.columns).alias("row"), "text"), "row")
+    return counted.where(score(model) >= ACCEPT_FROM).select("row.*")

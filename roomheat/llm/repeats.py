@@ -223,3 +223,16 @@ def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeats(documents(spark, sf_dir)).select(
         "row.doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
         "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """The rows of ``docs`` with their repeated strings cut out, and ``n_chars`` to match.
+
+    A character that a cut has split goes with it.
+    """
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cut = remove_repeats(docs, length).select("row.*", text.alias("rest"))
+    return cut.select(*(
+        F.col("rest").alias("text") if name == "text"
+        else F.length("rest").cast(kind).alias("n_chars") if name == "n_chars" else F.col(name)
+        for name, kind in docs.dtypes))
