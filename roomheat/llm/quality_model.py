@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,4 +145,10 @@ def keep_accepted(docs: DataFrame, examples: DataFrame, labels: DataFrame) -> Da
     """The rows of ``docs`` that a model learnt from ``examples`` and ``labels`` accepts."""
     model = fit(stored(with_statistics(examples, "doc_id"), "quality-counts"), labels)
     counted = with_statistics(docs.select(F.struct(*docs.columns).alias("row"), "text"), "row")
-    return counted.where(score(model) >= ACCEPT_FROM).select("row.*")
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = model.predict(batch.select(COUNTS).to_pandas()) >= ACCEPT_FROM
+            yield batch.select(["row"]).filter(pa.array(good))
+
+    return counted.mapInArrow(accepted, counted.select("row").schema).select("row.*")
