@@ -7,8 +7,8 @@ joined:
 1. Documents with the same set form a class, which is compared once.
 2. A class whose prefix shares too few shingles with others can have no link.
 3. Of the rest, two classes are candidates if their prefixes share enough. A
-   shingle in many prefixes only ties its classes together, so that no large
-   group is written out as pairs.
+   shingle in many prefixes makes no pairs; it ties those classes together that
+   might share nothing else, so that no large group is written out as pairs.
 4. Candidates connected with each other form a family. Inside a family every
    pair of sets is compared exactly, once, in blocks.
 
@@ -49,7 +49,7 @@ def least_overlap(n: int) -> int:
 
 def seen_overlap(n: int) -> int:
     """Common shingles that the prefix of a set of ``n`` is made to hold."""
-    return min(least_overlap(n), 3 + n // 25)
+    return min(least_overlap(n), 3 + n // 12)
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -125,7 +125,7 @@ def set_hash(shingles: np.ndarray) -> int | None:
 
 def seen(n: Column) -> Column:
     """``seen_overlap`` as a column."""
-    return F.least(F.ceil(n * LEAST / OF), 3 + F.floor(n / 25))
+    return F.least(F.ceil(n * LEAST / OF), 3 + F.floor(n / 12))
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
@@ -139,19 +139,27 @@ def candidate_links(sets: DataFrame) -> DataFrame:
                   .dropDuplicates(["class", "shingle"])
                   .withColumn("common", F.count("*").over(by_class))
                   .where(F.col("common") >= enough).drop("common"), "prefixes")
-    spread = able.withColumn("classes", F.count("*").over(by_shingle)).withColumn(
-        "low", F.min("class").over(by_shingle))
-    tied = spread.where(F.col("classes") > PAIRED_CLASSES).select(
-        F.col("class").alias("a"), F.col("low").alias("b")).distinct()
-    lists = (spread.where(F.col("classes").between(2, PAIRED_CLASSES)).groupBy("shingle")
-             .agg(F.sort_array(F.collect_list(F.struct("class", "n_shingles"))).alias("of")))
+    spread = stored(able.withColumn("classes", F.count("*").over(by_shingle)).withColumn(
+        "low", F.min("class").over(by_shingle)), "prefixes")
+    # Classes that share no rarer shingle share that many common ones, so only these are tied.
+    many = F.col("classes") > PAIRED_CLASSES
+    common = spread.where(many).groupBy("class").agg(F.count("*").alias("common"))
+    tied = (spread.where(many).join(common.withColumnRenamed("class", "of"),
+                                    F.col("class") == F.col("of"))
+            .where(F.col("common") >= enough)
+            .select(F.col("class").alias("a"), F.col("low").alias("b")).distinct())
+    member = F.struct("class", "n_shingles", F.coalesce("common", F.lit(0)).alias("common"))
+    lists = (spread.where(F.col("classes").between(2, PAIRED_CLASSES))
+             .join(common, "class", "left").groupBy("shingle")
+             .agg(F.sort_array(F.collect_list(member)).alias("of")))
     pairs = (lists.select(F.posexplode("of").alias("at", "x"), "of")
              .select("x", F.explode(F.expr("slice(of, at + 2, size(of))")).alias("y"))
              .where(F.least("x.n_shingles", "y.n_shingles") * OF
                     >= F.greatest("x.n_shingles", "y.n_shingles") * LEAST)
              .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"),
-                      F.least("x.n_shingles", "y.n_shingles").alias("n"))
-             .count().where(F.col("count") >= seen(F.col("n"))))
+                      (seen(F.least("x.n_shingles", "y.n_shingles"))
+                       - F.least("x.common", "y.common")).alias("least"))
+             .count().where("count >= least"))
     return tied.union(pairs.select("a", "b"))
 
 
