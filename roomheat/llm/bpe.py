@@ -33,6 +33,7 @@ ID_BITS = 20
 WORD_END = "</w>"
 #: White space to Python's str.split, but not to the tokenizer.
 SEPARATOR_CONTROLS = regex.compile("[\x1c-\x1f]")
+MARKS = ".,;:!?"
 #: Encoded pieces of text kept for reuse, in each of two generations.
 REMEMBERED_PIECES = 1 << 18
 LONGEST_REMEMBERED = 64
@@ -98,6 +99,7 @@ class Transducer:
         self.strings = {i: s for s, i in (vocab | self.special).items()}
         self.byte_of = {s: b for b, s in enumerate(symbols)}
         self.raw = [i.to_bytes(4, "little") for i in range(max(self.strings) + 1)]
+        self.marks = {m: self.raw[vocab[m + WORD_END]] for m in MARKS}
         self.recent: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
@@ -115,6 +117,11 @@ class Transducer:
                 ranks[i] = find(new << ID_BITS | ids[i + 1], NO_MERGE)
         return ids
 
+    def _whole(self, raw: bytes) -> list[int]:
+        ids = [self.inner[b] for b in raw]
+        ids[-1] = self.final[raw[-1]]
+        return self._merge(ids)
+
     def _word(self, word: str) -> Iterator[list[int]]:
         raw, start, window = word.encode("utf-8"), 0, 4 * self.lookahead
         while len(raw) - start > window:
@@ -127,15 +134,23 @@ class Transducer:
                 end += size
             yield ids[:n]
             start = end
-        yield self._merge([self.inner[b] for b in raw[start:-1]] + [self.final[raw[-1]]])
+        yield self._whole(raw[start:])
 
     def _ids(self, text: str, whole_word: bool = False) -> bytes:
         """The ids of text without white space, as little-endian 32-bit integers."""
+        word = text[:-1]
+        if text[-1] in MARKS and word.isalpha():
+            # Two words; remembering them together would only fill the memory.
+            recent = self.recent
+            return ((recent[word] if word in recent else self._ids(word, True))
+                    + self.marks[text[-1]])
         found = self.earlier.get(text)
         if found is not None:
             pass
         elif whole_word or text.isalpha():
-            found = b"".join(self.raw[i] for ids in self._word(text) for i in ids)
+            ids = self._whole(text.encode("utf-8")) if len(text) <= LONGEST_REMEMBERED else (
+                i for part in self._word(text) for i in part)
+            found = b"".join([self.raw[i] for i in ids])
         else:
             recent = self.recent
             found = b"".join(recent[word] if word in recent else self._ids(word, True)
@@ -154,8 +169,8 @@ class Transducer:
             pieces = regex.split(r"[^\S\x1c-\x1f]+", text)
         else:
             pieces = text.split()
-        known, ids = self.recent, self._ids
-        return b"".join([known[p] if p in known else ids(p) for p in pieces])
+        known, ids = self.recent.get, self._ids
+        return b"".join([known(p) or ids(p) for p in pieces])
 
     def encode(self, text: str) -> Iterator[bytes]:
         """The ids of a text, piece by piece, as little-endian 32-bit integers."""
@@ -216,31 +231,38 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = True) -> DataFrame:
-    """Token ids of every text: ``doc_id, ids, decoded``.
+def encode_texts(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[tuple]:
+    """The ids of ``doc_id, text`` batches: a column of ids and a list of ids for some rows at a time."""
+    code = transducer(spec)
+    for batch in batches:
+        for part in small_batches(batch):
+            yield part.column("doc_id"), [b"".join(code.encode(t.as_py() or ""))
+                                          for t in part.column("text")]
+
+
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Token ids of every text, and the text they decode to: ``doc_id, ids, decoded``.
 
     ``tokenizer`` is the path of a tokenizer file on the submitting machine.
-    ``ids`` holds little-endian unsigned 32-bit integers. ``decoded`` is made
-    from the ids alone, and is null without ``decode``. Repeated rows give
-    repeated results; a null text gives empty ones; other columns are ignored.
+    ``ids`` holds little-endian unsigned 32-bit integers, and ``decoded`` is made
+    from the ids alone. Repeated rows give repeated results; a null text gives
+    empty ones; other columns are ignored.
     """
     spec = read_tokenizer(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = transducer(spec)
-        for batch in batches:
-            for part in small_batches(batch):
-                ids = [b"".join(code.encode(t.as_py() or "")) for t in part.column("text")]
-                text = [code.spell(np.frombuffer(x, "<u4")) if decode else None for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()),
-                     pa.array(text, pa.string())], ["doc_id", "ids", "decoded"])
+        for doc_ids, ids in encode_texts(batches, spec):
+            text = [code.spell(np.frombuffer(x, "<u4")) for x in ids]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(ids, pa.binary()), pa.array(text, pa.string())],
+                ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, ids binary, decoded string")
 
 
-def small_batches(batch: pa.RecordBatch, rows: int = 512) -> Iterator[pa.RecordBatch]:
+def small_batches(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Slices of a batch, so that results of long texts do not pile up."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)

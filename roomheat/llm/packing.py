@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomheat.llm.bpe import encode_documents, small_batches, tokenizer_path
+from roomheat.llm.bpe import encode_texts, read_tokenizer, small_batches, tokenizer_path
 from roomheat.llm.storage import documents, stored
 
 WIDTH = 4096
@@ -29,24 +29,24 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-def task_positions(coded: DataFrame, end_id: int = END_ID) -> DataFrame:
+def task_positions(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Ids with the end id behind them: ``doc_id, ids, task, position``, position within the task."""
-    end = end_id.to_bytes(ID_BYTES, "little")
+    spec, end = read_tokenizer(tokenizer), end_id.to_bytes(ID_BYTES, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, position = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [x + end for x in batch.column("ids").to_pylist()]
+        for doc_ids, coded in encode_texts(batches, spec):
+            ids = [x + end for x in coded]
             starts = []
             for x in ids:
                 starts.append(position)
                 position += len(x) // ID_BYTES
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary()),
+                [doc_ids, pa.array(ids, pa.binary()),
                  pa.array([task] * len(ids), pa.int32()), pa.array(starts, pa.int64())],
                 ["doc_id", "ids", "task", "position"])
 
-    return coded.select("doc_id", "ids").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, ids binary, task int, position long")
 
 
@@ -74,15 +74,16 @@ def cut(start: int, length: int, width: int,
         at = stop
 
 
-def pack(coded: DataFrame, width: int = WIDTH, end_id: int = END_ID) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer: str, width: int = WIDTH,
+               end_id: int = END_ID) -> DataFrame:
     """The pieces of all documents: where each lies in its document and in which window.
 
-    ``coded`` has ``doc_id`` and ``ids`` (little-endian unsigned 32-bit). Each
-    row is a document of its own, also when its id repeats; one without ids
-    still has its end id. An empty table gives no pieces. Returns ``doc_id,
-    start, length, ids, doc_tokens, sequence_id, offset``.
+    ``docs`` has ``doc_id`` and ``text``. Each row is a document of its own, also
+    when its id repeats; a null or empty text still has its end id. An empty
+    table gives no pieces. Returns ``doc_id, start, length, ids, doc_tokens,
+    sequence_id, offset``, with ``ids`` as little-endian unsigned 32-bit integers.
     """
-    placed = stored(task_positions(coded, end_id), "packing")
+    placed = stored(task_positions(docs, tokenizer, end_id), "packing")
     totals = (placed.groupBy("task")
               .agg(F.max(F.col("position") + F.octet_length("ids") / ID_BYTES).cast("long")
                    .alias("total")).orderBy("task").collect())
@@ -112,11 +113,6 @@ NAMES = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offse
 TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, width: int = WIDTH) -> DataFrame:
-    """Encode the texts of ``docs`` and pack them; a null text is an empty document."""
-    return pack(encode_documents(docs, tokenizer, decode=False), width)
-
-
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces in sequences of up to 4096 ids, with a checksum of their ids."""
     return pack_texts(documents(spark, sf_dir), tokenizer_path()).select(
