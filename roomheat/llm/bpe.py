@@ -166,7 +166,7 @@ class Transducer:
         # Python would write a sigma at a word's end differently.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if SEPARATOR_CONTROLS.search(text):
-            pieces = regex.split(r"[^\S\x1c-\x1f]+", text)
+            pieces = filter(None, regex.split(r"[^\S\x1c-\x1f]+", text))
         else:
             pieces = text.split()
         known, ids = self.recent.get, self._ids

@@ -161,4 +161,5 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their columns."""
-    return judge(docs, *docs.columns).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text", "lang", "source")
+    return judge(rows, "document").where("kept").select("document.*")
