@@ -19,13 +19,16 @@ LISTING_URL = ("https://www.live.example/cache.php?m=LiveList&do=getLiveListByPa
 
 # Declared schema of a listing body. Every room field is read as a string so
 # that numbers and quoted numbers both survive; they are cast afterwards.
-LISTING_BODY_SCHEMA = (
-    "data struct<datas: array<struct<totalCount: string, nick: string, gameFullName: string, "
-    "roomName: string, profileRoom: string>>>"
-)
+# Elements are parsed one by one, so that an odd one does not lose the others.
+LISTING_BODY_SCHEMA = "data struct<datas: array<string>>"
+LISTING_ROOM_SCHEMA = ("totalCount string, nick string, gameFullName string, roomName string, "
+                       "profileRoom string")
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 SNAPSHOT_COLUMNS = ("day", "hour", "game_name", "page", "room_name", "room_id", "nick",
                     "room_hot")
+SNAPSHOT_SCHEMA = ("game_name string, page int, room_name string, room_id bigint, nick string, "
+                   "room_hot bigint, day date, hour int")
 
 
 def _integer(text):
@@ -57,8 +60,12 @@ def expand_listing_pages(category_ids: DataFrame, n_pages: int = 29,
 
 
 def listing_rooms(responses: DataFrame) -> DataFrame:
-    """Parsed ``data.datas`` array of each response; null when the body is unusable."""
-    body = F.from_json(F.col("body"), LISTING_BODY_SCHEMA)
+    """The ``data.datas`` array of each response, as JSON texts; null when the body is unusable.
+
+    A body that goes on behind its closing brace is no JSON.
+    """
+    body = F.from_json(F.when(F.col("body").rlike(r"\}\s*$"), F.col("body")),
+                       LISTING_BODY_SCHEMA, STRICT_JSON)
     return responses.withColumn("_datas", body["data"]["datas"])
 
 
@@ -70,7 +77,8 @@ def flatten_listings(responses: DataFrame) -> DataFrame:
     """
     parsed = listing_rooms(responses.where(F.col("status") == 200))
     rooms = parsed.select("response_id", "url", "fetched_at",
-                          F.posexplode("_datas").alias("elem", "r"))
+                          F.posexplode("_datas").alias("elem", "room"))
+    rooms = rooms.withColumn("r", F.from_json("room", LISTING_ROOM_SCHEMA, STRICT_JSON))
     r = F.col("r")
     return rooms.select(
         "response_id", F.col("elem").cast("int"), "url", "fetched_at",

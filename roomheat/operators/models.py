@@ -123,8 +123,8 @@ def select_setting(labelled: DataFrame, fit, choices):
     The weighted tables are bounded in size, so they are kept in a single
     partition: every optimiser step is then one small task.
     """
-    fit_table = training_table(labelled, "fit").coalesce(1).checkpoint()
-    validation = training_table(labelled, "validation").coalesce(1).checkpoint()
+    fit_table = training_table(labelled, "fit").repartition(1).checkpoint()
+    validation = training_table(labelled, "validation").repartition(1).checkpoint()
     scores = [weighted_accuracy(fit(fit_table, choice), validation) for choice in choices]
     top = max(scores)
     return next(c for c, a in zip(choices, scores) if a >= top - SELECTION_MARGIN)
@@ -133,7 +133,7 @@ def select_setting(labelled: DataFrame, fit, choices):
 def select_and_fit(labelled: DataFrame, fit, choices) -> PipelineModel:
     """Fit each setting on the fit rooms, pick one on validation, refit on all rooms."""
     best = select_setting(labelled, fit, choices)
-    return fit(training_table(labelled).coalesce(1).checkpoint(), best)
+    return fit(training_table(labelled).repartition(1).checkpoint(), best)
 
 
 def score_test_rooms(model: PipelineModel, labelled: DataFrame, run: str) -> DataFrame:

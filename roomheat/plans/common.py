@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomheat.operators import hourly as H
 from roomheat.operators import snapshots as S
@@ -26,14 +29,25 @@ def snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "snapshot_lines")
 
 
-def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed snapshot rows of every well-formed line of ``snapshot_lines``."""
-    return S.parse_snapshot_lines(snapshot_lines(spark, base_dir).select("value"))
+def snapshots(spark: SparkSession, base_dir: str, start: str | None = None,
+              end: str | None = None) -> DataFrame:
+    """Typed snapshot rows of every well-formed line of ``snapshot_lines``.
+
+    With the first and last day wanted, lines of other days are left out
+    before parsing: a well-formed line begins with its day, so the scan can
+    skip row groups by the text itself. Rows of those days are complete.
+    """
+    lines = snapshot_lines(spark, base_dir).select("value")
+    if start and end:
+        after = dt.date.fromisoformat(end) + dt.timedelta(days=1)
+        lines = lines.where((F.col("value") >= start) & (F.col("value") < after.isoformat()))
+    return S.parse_snapshot_lines(lines)
 
 
-def hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The hourly category rollup of all snapshots, computed on the fly."""
-    return H.hourly_category_stats(snapshots(spark, base_dir))
+def hourly(spark: SparkSession, base_dir: str, start: str | None = None,
+           end: str | None = None) -> DataFrame:
+    """The hourly category rollup of the snapshots of a range of days, or of all."""
+    return H.hourly_category_stats(snapshots(spark, base_dir, start, end))
 
 
 # DuckDB form of the snapshot parser, used by the SQL checks of the jobs.

@@ -24,7 +24,7 @@ def store_hourly_table(hourly_rows: DataFrame, path: str) -> DataFrame:
     A day holds at most 24 rows per category, so each day is written as one file.
     """
     write_partitions(cluster_by(hourly_rows, ["day"]), path, ["day"])
-    stored = hourly_rows.sparkSession.read.parquet(path)
+    stored = hourly_rows.sparkSession.read.schema(hourly_rows.schema).parquet(path)
     return stored.select(*H.HOURLY_COLUMNS)
 
 
@@ -62,7 +62,7 @@ def refresh_hourly_table(lines: DataFrame, table_path: str, known_paths: DataFra
 def category_day_summary(spark: SparkSession, base_dir: str, day: str = REPORT_DAY,
                          above: int = 250) -> DataFrame:
     """The daily category report for ``day`` over its busy category-hours."""
-    return H.category_day_summary(hourly(spark, base_dir), day, above)
+    return H.category_day_summary(hourly(spark, base_dir, day, day), day, above)
 
 
 CATEGORY_DAY_SUMMARY_SQL = "WITH" + HOURLY_SQL + """
@@ -78,7 +78,7 @@ ORDER BY room_count DESC, game_name""" % REPORT_DAY
 def category_daily_trend(spark: SparkSession, base_dir: str, game_name: str = MAIN_CATEGORY,
                          start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Daily statistics of one category over a day range."""
-    return H.category_daily_trend(hourly(spark, base_dir), game_name, start, end)
+    return H.category_daily_trend(hourly(spark, base_dir, start, end), game_name, start, end)
 
 
 CATEGORY_DAILY_TREND_SQL = "WITH" + HOURLY_SQL + """
@@ -92,7 +92,7 @@ GROUP BY day ORDER BY day""" % (MAIN_CATEGORY, PERIOD_START, PERIOD_END)
 def category_heat_by_day(spark: SparkSession, base_dir: str, categories=WATCH_LIST,
                          start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Total heat per day for the watch list of categories."""
-    return H.category_heat_by_day(hourly(spark, base_dir), categories, start, end)
+    return H.category_heat_by_day(hourly(spark, base_dir, start, end), categories, start, end)
 
 
 def _sql_list(names) -> str:
@@ -109,13 +109,13 @@ GROUP BY day, game_name""" % (_sql_list(WATCH_LIST), PERIOD_START, PERIOD_END)
 def category_heat_matrix(spark: SparkSession, base_dir: str, categories=WATCH_LIST,
                          start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """The watch-list totals as one row per category and one column per day."""
-    return H.category_heat_matrix(hourly(spark, base_dir), categories, start, end)
+    return H.category_heat_matrix(hourly(spark, base_dir, start, end), categories, start, end)
 
 
 def share_of_day_heat(spark: SparkSession, base_dir: str, day: str = REPORT_DAY,
                       above: int = 250) -> DataFrame:
     """Each category's share of the heat shown in the daily report."""
-    report = H.category_day_summary(hourly(spark, base_dir), day, above)
+    report = H.category_day_summary(hourly(spark, base_dir, day, day), day, above)
     return H.share_of_total(report.select("game_name", "sum_hot"), "sum_hot")
 
 
@@ -134,7 +134,7 @@ def rank_hour_categories(spark: SparkSession, base_dir: str, day: str = REPORT_D
                          hour: int = REPORT_HOUR, k: int = 100,
                          ascending: bool = True) -> DataFrame:
     """The categories with the lowest mean heat in one hour of one day."""
-    return H.rank_hour_categories(hourly(spark, base_dir), day, hour, k, ascending)
+    return H.rank_hour_categories(hourly(spark, base_dir, day, day), day, hour, k, ascending)
 
 
 RANK_HOUR_CATEGORIES_SQL = "WITH" + HOURLY_SQL + """
@@ -147,7 +147,7 @@ def slice_hourly(spark: SparkSession, base_dir: str, categories=WATCH_LIST,
                  start: str = PERIOD_START, end: str = PERIOD_END,
                  hour: int | None = REPORT_HOUR) -> DataFrame:
     """Hourly rows of the watch list in a day range, at one hour of the day."""
-    return H.slice_hourly(hourly(spark, base_dir), categories=categories, start=start,
+    return H.slice_hourly(hourly(spark, base_dir, start, end), categories=categories, start=start,
                           end=end, hour=hour)
 
 

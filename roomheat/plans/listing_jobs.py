@@ -18,7 +18,7 @@ from roomheat.sources.workspace import job_dir
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     # The directory is one page per fetch, a small table: parse it where it is read.
-    return read_table(spark, base_dir, "directory_pages", spread=False)
+    return read_table(spark, base_dir, "directory_pages")
 
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def store_round_snapshots(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*G.SNAPSHOT_COLUMNS)
+    """The stored rounds; a table without any row yet is empty."""
+    return spark.read.schema(G.SNAPSHOT_SCHEMA).parquet(path).select(*G.SNAPSHOT_COLUMNS)
 
 
 def ingest_listing_responses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def model_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     l2 = ML.select_setting(labelled, lambda t, r: ML.fit_logistic(t, 100, r), ML.L2_CHOICES)
     leaf = ML.select_setting(labelled, lambda t, w: ML.fit_forest(t, 10, 20, w),
                              ML.MIN_LEAF_WEIGHT_CHOICES)
-    train = ML.training_table(labelled).coalesce(1).checkpoint()
+    train = ML.training_table(labelled).repartition(1).checkpoint()
     scored = []
     for run, params in ML.grid_settings():
         if "max_iter" in params:

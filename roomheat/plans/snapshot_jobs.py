@@ -11,7 +11,7 @@ from roomheat.operators import snapshots as S
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshot_lines, snapshots
 from roomheat.sources.sinks import write_partitions, write_text_partitions
 from roomheat.sources.tables import read_line_files, read_table
-from roomheat.sources.workspace import job_dir
+from roomheat.sources.workspace import exists, job_dir, work_root
 
 
 def parse_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,9 +28,10 @@ def store_snapshot_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFr
     Both outputs come from one scan and one write: accepted rows land under
     ``kind=snapshot`` partitioned by the line's day, rejected lines under
     ``kind=quarantine`` partitioned by the day of their file, with the raw
-    line and the reason. Writing replaces only the days present, so loading
-    the same files again never duplicates rows. Returns the stored
-    ``(snapshots, quarantine)`` tables.
+    line and the reason. Writing replaces only the days present. Rows that
+    those days already hold from other files are kept, so a late line adds to
+    its day, and loading the same files again changes nothing. Returns the
+    stored ``(snapshots, quarantine)`` tables; either may be empty.
     """
     classified = S.classify_snapshot_lines(lines, keep=("file_path",))
     file_day, _ = file_day_hour(F.col("file_path"))
@@ -40,10 +41,18 @@ def store_snapshot_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFr
         F.when(ok, F.col("day")).otherwise(file_day).alias("day"),
         "file_path", F.when(~ok, F.col("value")).alias("value"),
         *[c for c in L.SNAPSHOT_COLUMNS if c != "day"], "reason")
-    write_partitions(stored, path, ["kind", "day"])
     spark = lines.sparkSession
-    table = spark.read.option("basePath", path).parquet(path + "/kind=snapshot")
-    quarantine = spark.read.option("basePath", path).parquet(path + "/kind=quarantine")
+    if exists(spark, path):
+        # Put aside first: Spark does not overwrite folders that it is reading.
+        earlier = (spark.read.schema(stored.schema).parquet(path)
+                   .join(stored.select("kind", "day").distinct(), ["kind", "day"], "left_semi")
+                   .join(lines.select("file_path").distinct(), "file_path", "left_anti")
+                   .select(*stored.columns))
+        work_root(spark)
+        stored = stored.unionByName(earlier.checkpoint())
+    write_partitions(stored, path, ["kind", "day"])
+    written = spark.read.schema(stored.schema).parquet(path)
+    table, quarantine = (written.where(F.col("kind") == kind) for kind in ("snapshot", "quarantine"))
     return (table.select("file_path", *L.SNAPSHOT_COLUMNS),
             quarantine.select("file_path", "value", "reason"))
 
@@ -55,7 +64,7 @@ def load_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     cover one round each, so a reading task holds few days and writes few
     files per day, with no shuffle of the largest table.
     """
-    lines = read_table(spark, base_dir, "snapshot_lines", spread=False)
+    lines = read_table(spark, base_dir, "snapshot_lines")
     table, _ = store_snapshot_lines(lines, job_dir(spark, "snapshots"))
     return table
 

@@ -35,3 +35,10 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job ``name``."""
     return "%s/%s-%s" % (work_root(spark).rstrip("/"), name, uuid.uuid4().hex[:12])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

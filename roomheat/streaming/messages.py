@@ -19,6 +19,7 @@ messages in their own hour without any streaming state or watermark.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
@@ -30,6 +31,7 @@ from roomheat.functions import lines as L
 from roomheat.operators import hourly as H
 from roomheat.operators import messages as M
 from roomheat.sources.tables import MESSAGE_SCHEMA
+from roomheat.sources.workspace import exists
 
 OUTPUTS = ("snapshots", "quarantine", "ledger", "raw", "hourly", "late")
 
@@ -69,24 +71,39 @@ def starting_offsets_json(topic: str, positions: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(positions.items())}})
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def recorded_topics(spark: SparkSession, out_dir: str) -> list[str]:
     """Topics named in the ledger of earlier runs (empty before the first batch)."""
     ledger = os.path.join(out_dir, "ledger")
-    if not _exists(spark, ledger):
+    if not exists(spark, ledger):
         return []
     return [r.topic for r in spark.read.parquet(ledger).select("topic").distinct().collect()]
 
 
-def handle_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def consumed(spark: SparkSession, out_dir: str, run: str) -> dict[tuple[str, int], int]:
+    """The end of what runs other than ``run`` have stored, by topic and partition."""
+    ledger = os.path.join(out_dir, "ledger")
+    if not exists(spark, ledger):
+        return {}
+    ends = (spark.read.parquet(ledger).where(F.col("run") != run).groupBy("topic", "partition")
+            .agg(F.max("until_offset").alias("end")))
+    return {(r["topic"], r["partition"]): r["end"] for r in ends.collect()}
+
+
+def unread(messages: DataFrame, ends: dict[tuple[str, int], int]) -> DataFrame:
+    """Messages behind the positions in ``ends``; all of a partition that has none."""
+    read = F.lit(False)
+    for (topic, partition), end in ends.items():
+        read = read | ((F.col("topic") == topic) & (F.col("partition") == partition)
+                       & (F.col("offset") < end))
+    return messages.where(~read)
+
+
+def handle_batch(batch: DataFrame, batch_id: int, out_dir: str, run: str = "run") -> None:
     """Write one micro-batch's outputs, replacing any earlier copy of the batch.
 
+    Batches are numbered from 0 for each checkpoint, so ``run`` names the
+    checkpoint and keeps their folders apart.
+
     The batch and its classification are each kept for the duration of the
     handler, so the source is read once and every line parsed once.
     """
@@ -105,7 +122,8 @@ def handle_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             "late": M.late_message_report(accepted),
         }
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet("%s/%s/batch_id=%d" % (out_dir, name, batch_id))
+            df.write.mode("overwrite").parquet(
+                "%s/%s/run=%s/batch_id=%d" % (out_dir, name, run, batch_id))
     finally:
         classified.unpersist()
         batch.unpersist()
@@ -132,7 +150,8 @@ def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: st
     """Start consuming ``stream`` into ``out_dir``.
 
     Runs five-second micro-batches, or with ``available_now`` everything
-    available in as many batches as the source allows, then stops. Refuses
+    available in as many batches as the source allows, then stops. With a new
+    checkpoint, messages that an earlier run has stored are passed over. Refuses
     to start when earlier runs recorded positions for another topic.
     """
     spark = stream.sparkSession
@@ -140,9 +159,11 @@ def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: st
     if others:
         raise ValueError("saved positions in %s belong to topic %s, not %s"
                          % (out_dir, ", ".join(sorted(others)), topic))
-    return process_batches(stream, lambda df, batch_id: handle_batch(df, batch_id, out_dir),
-                           checkpoint_dir or os.path.join(out_dir, "_checkpoint"), seconds,
-                           available_now)
+    checkpoint_dir = checkpoint_dir or os.path.join(out_dir, "_checkpoint")
+    run = "run-" + hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
+    stream = unread(stream, consumed(spark, out_dir, run))
+    return process_batches(stream, lambda df, batch_id: handle_batch(df, batch_id, out_dir, run),
+                           checkpoint_dir, seconds, available_now)
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
