@@ -4,7 +4,8 @@
 
 ``module`` is one of the ``roomheat.plans`` modules (for example
 ``hourly_reports``) and ``job`` a function in it; extra ``name=value`` pairs
-are passed as keyword arguments (integers are converted). Example:
+are passed as keyword arguments: integers, ``true`` and ``false`` are converted,
+and a value with commas is a list (``categories=X,`` for one). Example:
 
     python -m roomheat hourly_reports.category_day_summary /data/tables /out/day day=2020-01-15
 """
@@ -18,6 +19,10 @@ from roomheat.session import build_session
 
 
 def _value(text: str):
+    if "," in text:
+        return [_value(part) for part in text.split(",") if part]
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     try:
         return int(text)
     except ValueError:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomheat.functions.text import tagged_tokens, words
+from roomheat.sources.workspace import checkpointed
 
 # Positions generated by one task at most, for a title repeated very often.
 POSITION_CHUNK = 100_000
@@ -44,10 +45,9 @@ def batch_title_keys(keys: DataFrame, size: int = 200, skip: int = 1,
     category comes from a small table of per-task totals.
     """
     n = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.repartitionByRange(n, "game_name", "day", "room_name")
-              .select("game_name", "day", "room_name", "_c",
-                      F.spark_partition_id().alias("_p"))
-              .checkpoint())
+    ranged = checkpointed(
+        keys.repartitionByRange(n, "game_name", "day", "room_name")
+        .select("game_name", "day", "room_name", "_c", F.spark_partition_id().alias("_p")))
     runs = ranged.groupBy("_p", "game_name").agg(F.sum("_c").alias("_run_n"))
     earlier_runs = Window.partitionBy("game_name").orderBy("_p") \
         .rowsBetween(Window.unboundedPreceding, -1)

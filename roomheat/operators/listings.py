@@ -136,7 +136,7 @@ def category_directory_changes(category_ids: DataFrame) -> DataFrame:
 
 def retried_fetch_report(responses: DataFrame) -> DataFrame:
     """Listing requests stored more than once for one round, and whether copies agree."""
-    body = F.col("body")
+    body = F.sha2("body", 256)
     return (responses.groupBy("url", "fetched_at")
             .agg(F.count(F.lit(1)).alias("n_copies"),
                  F.countDistinct(body).alias("n_bodies"),

@@ -27,6 +27,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomheat.sources.workspace import checkpointed
+
 LOGISTIC_ITERATIONS = (5, 20, 100, 200, 2000, 8000)
 # Candidate settings, strongest regularisation first.
 L2_CHOICES = (10.0, 1.0, 0.1)
@@ -123,8 +125,8 @@ def select_setting(labelled: DataFrame, fit, choices):
     The weighted tables are bounded in size, so they are kept in a single
     partition: every optimiser step is then one small task.
     """
-    fit_table = training_table(labelled, "fit").repartition(1).checkpoint()
-    validation = training_table(labelled, "validation").repartition(1).checkpoint()
+    fit_table = checkpointed(training_table(labelled, "fit").repartition(1))
+    validation = checkpointed(training_table(labelled, "validation").repartition(1))
     scores = [weighted_accuracy(fit(fit_table, choice), validation) for choice in choices]
     top = max(scores)
     return next(c for c, a in zip(choices, scores) if a >= top - SELECTION_MARGIN)
@@ -133,7 +135,7 @@ def select_setting(labelled: DataFrame, fit, choices):
 def select_and_fit(labelled: DataFrame, fit, choices) -> PipelineModel:
     """Fit each setting on the fit rooms, pick one on validation, refit on all rooms."""
     best = select_setting(labelled, fit, choices)
-    return fit(training_table(labelled).repartition(1).checkpoint(), best)
+    return fit(checkpointed(training_table(labelled).repartition(1)), best)
 
 
 def score_test_rooms(model: PipelineModel, labelled: DataFrame, run: str) -> DataFrame:

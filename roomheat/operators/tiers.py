@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomheat.functions.tiers import COLDEST_TO_HOTTEST, tier_of_rank
+from roomheat.sources.workspace import checkpointed
 
 DEFAULT_SPLITS = (1, 5000, 50000, 300000, 2000000)
 
@@ -73,8 +75,10 @@ def kmeans_heat_tiers(snapshots: DataFrame, k: int = 6, bins: int = 4096) -> Dat
     1. Every positive heat value is collapsed to ``(x, weight)``; this small
        table is stored once, so the snapshots are scanned only twice in all
        (here and for the final labels).
-    2. ``x`` is summarised in a histogram of ``bins`` equal-width buckets
-       (count, sum and sum of squares per bucket), a result of fixed size.
+    2. ``x`` is summarised in a histogram (count, sum and sum of squares per
+       bucket), a result of fixed size. Its ``bins`` equal-width buckets are cut
+       again at quantiles of the distinct values, so that close values are told
+       apart however far away others lie.
     3. The buckets are split into ``k`` runs by exact dynamic programming on
        the within-group sum of squares. In one dimension optimal groups are
        intervals, so this is the k-means optimum up to where inside a bucket
@@ -86,25 +90,27 @@ def kmeans_heat_tiers(snapshots: DataFrame, k: int = 6, bins: int = 4096) -> Dat
     x = F.log(F.col("room_hot").cast("double"))
     points = (snapshots.where(F.col("room_hot") > 0).groupBy("room_hot")
               .agg(F.count(F.lit(1)).cast("double").alias("w"))
-              .select(x.alias("x"), "w").checkpoint())
+              .select(x.alias("x"), "w"))
+    points = checkpointed(points)
     lo, hi = points.agg(F.min("x"), F.max("x")).first()
     labels = F.array(*[F.lit(i) for i in COLDEST_TO_HOTTEST])
     if lo is None:
         group = F.lit(0)
     else:
         width = (hi - lo) / bins if hi > lo else 1.0
-
-        def bucket(col: Column) -> Column:
-            return F.least(F.floor((col - lo) / width), F.lit(bins - 1)).cast("int")
-
-        hist = (points.groupBy(bucket(F.col("x")).alias("b"))
-                .agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("x")).alias("s"),
+        parts = bins // 2
+        cuts = points.approxQuantile("x", [i / parts for i in range(1, parts)], 0.1 / parts)
+        splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+        points = Bucketizer(splits=splits, inputCol="x", outputCol="part").transform(points)
+        bucket = F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1))
+        hist = (points.groupBy(bucket.alias("b"), "part")
+                .agg(F.min("x").alias("x"), F.sum("w").alias("w"), F.sum(F.col("w") * F.col("x")).alias("s"),
                      F.sum(F.col("w") * F.col("x") * F.col("x")).alias("q"))
-                .orderBy("b").collect())
-        starts = [hist[i].b for i in optimal_groups(np.array([r.w for r in hist]),
+                .orderBy("x").collect())
+        starts = [hist[i].x for i in optimal_groups(np.array([r.w for r in hist]),
                                                     np.array([r.s for r in hist]),
                                                     np.array([r.q for r in hist]), k)]
-        group = sum((F.when(bucket(x) >= b, 1).otherwise(0) for b in starts), F.lit(0))
+        group = sum((F.when(x >= start, 1).otherwise(0) for start in starts), F.lit(0))
     label = F.when(F.col("room_hot") > 0, F.get(labels, group)).otherwise(F.lit(0))
     return snapshots.select("room_id", "day", "hour", "room_hot",
                             F.when(F.col("room_hot") > 0, x).alias("x"),

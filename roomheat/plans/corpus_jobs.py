@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomheat.operators import corpus as C
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshots
 from roomheat.sources.sinks import write_text_partitions
-from roomheat.sources.workspace import job_dir
+from roomheat.sources.workspace import checkpointed, job_dir
 
 
 def title_counts(spark: SparkSession, base_dir: str, size: int = 200) -> DataFrame:
@@ -121,7 +121,7 @@ def build_title_corpus(spark: SparkSession, base_dir: str, out_dir: str | None =
     The corpus lines are checkpointed once, then written as text partitioned
     by category and returned.
     """
-    lines = C.corpus_lines(C.title_corpus(title_keys(spark, base_dir))).checkpoint()
+    lines = checkpointed(C.corpus_lines(C.title_corpus(title_keys(spark, base_dir))))
     write_title_corpus(lines, out_dir or job_dir(spark, "corpus"))
     return lines
 
@@ -135,7 +135,7 @@ def title_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     The documents feed the term counts, the document frequencies and the
     document count, so they are stored once.
     """
-    return C.title_tfidf(C.title_corpus(title_keys(spark, base_dir)).checkpoint())
+    return C.title_tfidf(checkpointed(C.title_corpus(title_keys(spark, base_dir))))
 
 
 TFIDF_SQL = WORDS_SQL + """,
@@ -154,7 +154,7 @@ TITLE_TFIDF_SQL = "WITH" + TFIDF_SQL + "\nSELECT * FROM tfidf"
 
 def top_tfidf_terms_per_category(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The most characteristic title terms of each category."""
-    docs = C.title_corpus(title_keys(spark, base_dir)).checkpoint()
+    docs = checkpointed(C.title_corpus(title_keys(spark, base_dir)))
     return C.top_tfidf_terms_per_category(C.title_tfidf(docs), k)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roomheat.operators import models as ML
 from roomheat.operators import tiers as T
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshots
+from roomheat.sources.workspace import checkpointed
 
 
 def assign_heat_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,11 +52,11 @@ def model_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     Each family's regularisation is chosen once on the validation rooms (at
     100 iterations, and at depth 10 with 20 trees) and used for all its runs.
     """
-    labelled = _labelled(spark, base_dir).checkpoint()
+    labelled = checkpointed(_labelled(spark, base_dir))
     l2 = ML.select_setting(labelled, lambda t, r: ML.fit_logistic(t, 100, r), ML.L2_CHOICES)
     leaf = ML.select_setting(labelled, lambda t, w: ML.fit_forest(t, 10, 20, w),
                              ML.MIN_LEAF_WEIGHT_CHOICES)
-    train = ML.training_table(labelled).repartition(1).checkpoint()
+    train = checkpointed(ML.training_table(labelled).repartition(1))
     scored = []
     for run, params in ML.grid_settings():
         if "max_iter" in params:

@@ -11,7 +11,7 @@ from roomheat.operators import snapshots as S
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshot_lines, snapshots
 from roomheat.sources.sinks import write_partitions, write_text_partitions
 from roomheat.sources.tables import read_line_files, read_table
-from roomheat.sources.workspace import exists, job_dir, work_root
+from roomheat.sources.workspace import checkpointed, exists, job_dir
 
 
 def parse_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def store_snapshot_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFr
                    .join(stored.select("kind", "day").distinct(), ["kind", "day"], "left_semi")
                    .join(lines.select("file_path").distinct(), "file_path", "left_anti")
                    .select(*stored.columns))
-        work_root(spark)
-        stored = stored.unionByName(earlier.checkpoint())
+        stored = stored.unionByName(checkpointed(earlier))
     write_partitions(stored, path, ["kind", "day"])
     written = spark.read.schema(stored.schema).parquet(path)
     table, quarantine = (written.where(F.col("kind") == kind) for kind in ("snapshot", "quarantine"))

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roomheat.operators import listings as G
+from roomheat.operators.tiers import kmeans_heat_tiers
 from roomheat.plans.common import snapshots
 from roomheat.plans.listing_jobs import store_round_snapshots
 from roomheat.plans.snapshot_jobs import store_snapshot_lines
@@ -73,3 +74,11 @@ def test_a_new_checkpoint_repeats_and_loses_nothing(spark, sf001, tmp_path):
     stored = spark.read.parquet(out + "/raw")
     assert stored.count() == spark.read.parquet(source).count()
     assert stored.select("partition", "offset").distinct().count() == stored.count()
+
+
+def test_close_heats_are_told_apart_beside_a_far_one(spark):
+    heats = [100000, 100001, 100002, 100003, 100004, 9 * 10 ** 17]
+    rows = spark.createDataFrame([(n, dt.date(2020, 1, 5), 1, h) for n, h in enumerate(heats)],
+                                 "room_id long, day date, hour int, room_hot long")
+    labels = {r.room_hot: r.label for r in kmeans_heat_tiers(rows).collect()}
+    assert [labels[h] for h in heats] == [0, 4, 3, 1, 5, 2]
