@@ -35,7 +35,7 @@ WORD_END = "</w>"
 SEPARATOR_CONTROLS = regex.compile("[\x1c-\x1f]")
 MARKS = ".,;:!?"
 #: Encoded pieces of text kept for reuse, in each of two generations.
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 19
 LONGEST_REMEMBERED = 64
 SLICE_CHARS = 1 << 20
 
