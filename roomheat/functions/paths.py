@@ -30,6 +30,13 @@ def file_day_hour(file_path: Column) -> tuple[Column, Column]:
                         F.regexp_extract(file_path, HOURLY_FILE, 2))
 
 
+def crawler_node(file_path: Column) -> Column:
+    """The folder of the crawler node that wrote an hourly file, for either layout."""
+    return F.regexp_replace(
+        file_path, r"(/flat)?/[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}\.txt\z"
+                   r"|/[0-9]{4}-[0-9]{2}-[0-9]{2}/[0-9]{2}\.txt\z", "")
+
+
 def tree_root_day(file_path: Column) -> tuple[Column, Column]:
     """Root folder and day of a file in the hourly tree layout.
 

@@ -23,6 +23,22 @@ TOKEN = "|".join((HAN_RUN, WORD_RUN, OTHER_CHAR))
 
 ITEM_TYPE = "array<struct<item:string,pos:string>>"
 
+# Unicode White_Space characters, trimmed when names are compared loosely.
+UNICODE_WHITE_SPACE = (
+    r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+
+
+def canonical_name(name: Column) -> Column:
+    """A category name trimmed of Unicode white space and lower-cased letter by letter.
+
+    ``lower`` looks at the neighbours of a capital sigma and turns a dotted
+    capital I into two characters, so these two letters are replaced first.
+    """
+    trimmed = F.regexp_replace(
+        name, r"^[%s]+|[%s]+\z" % (UNICODE_WHITE_SPACE, UNICODE_WHITE_SPACE), "")
+    return F.lower(F.translate(trimmed, "\u03a3\u0130", "\u03c3i"))
 
 
 def tagged_tokens(text: Column) -> Column:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomheat.functions import lines as L
-from roomheat.functions.paths import file_day_hour, tree_root_day
+from roomheat.functions.paths import crawler_node, file_day_hour, tree_root_day
+from roomheat.functions.text import canonical_name
 
 
 def evaluate_once(df: DataFrame, keep: Sequence[str], columns: dict) -> DataFrame:
@@ -76,6 +77,26 @@ def late_line_report(lines: DataFrame) -> DataFrame:
             .select("file_day", "file_hour", "day", "hour", lag.alias("lag_hours"), "n_lines"))
 
 
+def missing_crawl_rounds(lines: DataFrame) -> DataFrame:
+    """Runs of hours for which a crawler node has no file, between its first and last one.
+
+    Only the paths are read. A node's tree and flat files count together.
+    """
+    path = F.col("file_path")
+    day, hour = file_day_hour(path)
+    start = day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
+    rounds = (lines.select("file_path").distinct()
+              .select(crawler_node(path).alias("node"), start.alias("_at"))
+              .where(F.col("_at").isNotNull()).distinct())
+    before = F.lag("_at").over(Window.partitionBy("node").orderBy("_at"))
+    one_hour = F.make_dt_interval(hours=F.lit(1))
+    return (rounds.withColumn("_before", before)
+            .select("node", (F.col("_before") + one_hour).alias("gap_start"),
+                    (F.col("_at") - one_hour).alias("gap_end"),
+                    (F.timestamp_diff("HOUR", F.col("_before"), F.col("_at")) - 1).alias("n_hours"))
+            .where(F.col("n_hours") > 0))
+
+
 def hourly_tree_lines(lines: DataFrame) -> DataFrame:
     """Lines of files in the hourly tree layout with their ``root`` and ``day``."""
     root, day = tree_root_day(F.col("file_path"))
@@ -109,20 +130,6 @@ def duplicate_sightings_report(snapshots: DataFrame) -> DataFrame:
                     (F.col("n_rows") > F.col("n_distinct_rows")).alias("exact_repeat")))
 
 
-# Unicode White_Space characters, trimmed when names are compared loosely.
-UNICODE_WHITE_SPACE = (
-    r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-
-
-def canonical_name(name: Column) -> Column:
-    """A category name trimmed of Unicode white space and lower-cased."""
-    trimmed = F.regexp_replace(
-        name, r"^[%s]+|[%s]+\z" % (UNICODE_WHITE_SPACE, UNICODE_WHITE_SPACE), "")
-    return F.lower(trimmed)
-
-
 def category_name_variants(snapshots: DataFrame) -> DataFrame:
     """Spellings of one category that differ only in surrounding space or case."""
     counts = (snapshots.groupBy("game_name").agg(F.count(F.lit(1)).alias("n_rows"))

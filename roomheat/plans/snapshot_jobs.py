@@ -128,6 +128,24 @@ WHERE day <> file_day OR hour <> file_hour
 GROUP BY file_day, file_hour, day, hour"""
 
 
+def missing_crawl_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of hours in which a crawler node wrote no file."""
+    return S.missing_crawl_rounds(snapshot_lines(spark, base_dir))
+
+
+MISSING_CRAWL_ROUNDS_SQL = "WITH" + STAMP_SQL + r""",
+rounds AS (
+    SELECT DISTINCT CASE WHEN file_path LIKE '%/____-__-__/__.txt' THEN left(file_path, -18)
+                         ELSE regexp_replace(left(file_path, -18), '/flat$', '') END AS node,
+           CAST(file_day AS TIMESTAMP) + to_hours(file_hour) AS t
+    FROM stamps WHERE file_day IS NOT NULL
+),
+steps AS (SELECT node, t, lag(t) OVER (PARTITION BY node ORDER BY t) AS p FROM rounds)
+SELECT node, p + INTERVAL 1 HOUR AS gap_start, t - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', p, t) - 1 AS n_hours
+FROM steps WHERE date_diff('hour', p, t) > 1"""
+
+
 def export_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write snapshots back as eight-field text lines, one file per day and hour.
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("directory_pages", "listing_responses", "snapshot_lines", "uploaded_lines",
-          "messages", "offset_log", "model_scores")
+          "messages", "offset_log", "model_scores", "stored_snapshots")
 
 
 def duck_rows(base_dir: str, sql: str):

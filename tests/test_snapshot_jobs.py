@@ -6,12 +6,14 @@ from tests.oracle import assert_matches
 
 CASES = [(J, n) for n in ["parse_snapshot_lines", "load_snapshot_lines", "stamp_from_path",
                           "late_line_report", "export_snapshot_lines", "compact_daily_files",
-                          "duplicate_sightings_report", "category_name_variants"]]
+                          "duplicate_sightings_report", "category_name_variants",
+                          "missing_crawl_rounds"]]
 CASES += [(R, n) for n in ["room_heat_history", "room_hour_over_hour_change",
                            "room_first_last_seen", "top_rooms_by_category_day",
                            "category_room_concentration", "distinct_rooms_by_category_day",
                            "category_hour_of_day_profile", "category_daily_rank",
-                           "peak_hour_per_category_day"]]
+                           "peak_hour_per_category_day", "category_new_rooms_by_day",
+                           "room_live_sessions", "room_category_switches"]]
 
 
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
