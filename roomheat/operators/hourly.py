@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOURLY_COLUMNS = ("day", "hour", "game_name", "max_hot", "avg_hot", "sum_hot", "room_count")
+HOURLY_SCHEMA = ("day date, hour int, game_name string, max_hot bigint, avg_hot double, "
+                 "sum_hot bigint, room_count bigint")
 
 
 def rollup_columns(max_hot: Column, sum_hot: Column, room_count: Column) -> list[Column]:
@@ -94,6 +96,18 @@ def category_daily_trend(hourly: DataFrame, game_name: str, start: str, end: str
     return rows.groupBy("day").agg(*_daily_measures(weighted)).orderBy("day")
 
 
+def weekly_category_report(hourly: DataFrame) -> DataFrame:
+    """Each category's statistics per week from Monday, and the change from the week before."""
+    week = F.date_sub("day", F.weekday("day"))
+    weeks = hourly.groupBy(week.alias("week_start"), "game_name").agg(*_daily_measures())
+    earlier = Window.partitionBy("game_name").orderBy("week_start")
+    follows = F.lag("week_start").over(earlier) == F.date_sub("week_start", 7)
+    previous = F.col("prev_sum_hot")
+    return (weeks.withColumn("prev_sum_hot", F.when(follows, F.lag("sum_hot").over(earlier)))
+            .withColumn("change_pct", F.try_divide(
+                100.0 * (F.col("sum_hot") - previous), previous.cast("double"))))
+
+
 def category_heat_by_day(hourly: DataFrame, categories: Iterable[str], start: str,
                          end: str) -> DataFrame:
     """Total heat per day for a watch list of categories."""

@@ -8,7 +8,9 @@ or on a stored table of messages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomheat.functions import lines as L
@@ -73,30 +75,39 @@ def retry_duplicates(messages: DataFrame, window_seconds: int = 60) -> DataFrame
 
     A message is a retry of the largest earlier offset of its topic partition
     holding an equal key (nulls equal) and byte-equal value whose timestamp
-    is at most ``window_seconds`` before its own. Messages are matched only
-    against the same and the previous time bucket of ``window_seconds``, so
-    the join never pairs copies that lie further apart than the window.
+    is at most ``window_seconds`` before its own. Copies meet within a time
+    bucket of ``window_seconds`` that also holds those of the bucket before.
+    Nearly always the copy just before is the original; only where its time
+    doesn't fit are all earlier copies of the bucket compared.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col("timestamp")) / window_seconds)
-    base = messages.select(*POSITION, "key", "value", "timestamp", bucket.alias("_bucket"))
-    origins = base.select(
-        *[F.col(c).alias("o_" + c) for c in ("topic", "partition", "offset", "key", "value",
-                                             "timestamp")],
-        F.explode(F.array(F.col("_bucket"), F.col("_bucket") + 1)).alias("o_bucket"))
-    gap = F.timestamp_diff("MICROSECOND", F.col("o_timestamp"), F.col("timestamp"))
-    pairs = base.join(
-        origins,
-        (F.col("topic") == F.col("o_topic")) & (F.col("partition") == F.col("o_partition"))
-        & F.col("key").eqNullSafe(F.col("o_key")) & (F.col("value") == F.col("o_value"))
-        & (F.col("_bucket") == F.col("o_bucket")) & (F.col("o_offset") < F.col("offset"))
-        & (gap >= 0) & (gap <= window_seconds * 1_000_000))
-    best = F.max(F.struct(F.col("o_offset"), F.col("o_timestamp")))
-    return (pairs.groupBy(*POSITION, "timestamp").agg(best.alias("_o"))
-            .select(*POSITION, F.col("_o.o_offset").alias("original_offset"),
-                    F.floor(F.timestamp_diff("MICROSECOND", F.col("_o.o_timestamp"),
-                                             F.col("timestamp")) / 1_000_000)
-                    .cast("bigint").alias("seconds_after")))
+    same = ["topic", "partition", "key", "value", "_bucket"]
+    copies = (messages.select(*POSITION, "key", "value", "timestamp", bucket.alias("_own"))
+              .select("*", F.explode(F.array("_own", F.col("_own") + 1)).alias("_bucket")))
+    before = F.lag(F.struct("offset", "timestamp")).over(Window.partitionBy(*same).orderBy("offset"))
+    followers = (copies.withColumn("_before", before)
+                 .where((F.col("_own") == F.col("_bucket")) & F.col("_before").isNotNull()))
+
+    def gap(earlier: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col("timestamp"))
+
+    def fits(earlier: str) -> Column:
+        return gap(earlier).between(0, window_seconds * 1_000_000)
+
+    def retries(rows: DataFrame, offset: str, timestamp: str) -> DataFrame:
+        return rows.select(*POSITION, F.col(offset).alias("original_offset"),
+                           F.floor(gap(timestamp) / 1_000_000).cast("bigint").alias("seconds_after"))
+
+    near = retries(followers.where(fits("_before.timestamp")), "_before.offset", "_before.timestamp")
+    earlier = copies.select(*[F.col(c).alias("e_" + c) for c in (*same, "offset", "timestamp")])
+    match = [F.col(c).eqNullSafe(F.col("e_" + c)) for c in same]
+    pairs = followers.where(~fits("_before.timestamp")).join(
+        earlier, reduce(Column.__and__, match) & (F.col("e_offset") < F.col("offset"))
+        & fits("e_timestamp"))
+    best = (pairs.groupBy(*POSITION, "timestamp")
+            .agg(F.max(F.struct("e_offset", "e_timestamp")).alias("_e")))
+    return near.unionByName(retries(best, "_e.e_offset", "_e.e_timestamp"))
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:

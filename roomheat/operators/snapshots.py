@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,18 @@ def stamp_from_path(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "value", day.alias("file_day"), hour.alias("file_hour"))
 
 
+def merge_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct sighting of several snapshot feeds, whatever its page.
+
+    Each feed gives a column of its name: how many of its rows are that sighting.
+    """
+    sighting = [c for c in L.SNAPSHOT_COLUMNS if c != "page"]
+    rows = reduce(DataFrame.unionByName,
+                  [df.select(*sighting, F.lit(name).alias("_feed")) for name, df in feeds.items()])
+    return rows.groupBy(*sighting).agg(
+        *[F.count_if(F.col("_feed") == name).alias(name) for name in feeds])
+
+
 def late_line_report(lines: DataFrame) -> DataFrame:
     """Counts lines whose own round differs from the round of the file holding them.
 

@@ -8,6 +8,8 @@ holding ``&``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,18 @@ from roomheat.functions import lines as L
 from roomheat.operators.snapshots import evaluate_once
 
 
-def classify_upload_lines(uploads: DataFrame, n_fields: int = L.UPLOAD_FIELDS) -> DataFrame:
-    """Every uploaded line with ``game_name``, ``room_hot`` and a ``reason``.
+def classify_upload_lines(uploads: DataFrame, n_fields: int = L.UPLOAD_FIELDS,
+                          keep: Sequence[str] = ("upload_id", "line_no")) -> DataFrame:
+    """Every uploaded line with the ``keep`` columns, ``game_name``, ``room_hot`` and a ``reason``.
 
     ``reason`` is ``wrong_fields`` for a field count other than ``n_fields``,
     ``bad_heat`` for a last field that is not an integer, null otherwise.
     """
-    fields = uploads.select("upload_id", "line_no",
-                            L.split_fields(F.col("value")).alias("_f"))
+    fields = uploads.select(*keep, L.split_fields(F.col("value")).alias("_f"))
     heat = L.signed_integer(F.element_at(F.col("_f"), -1))
     reason = (F.when(F.size("_f") != n_fields, F.lit("wrong_fields"))
               .when(heat.isNull(), F.lit("bad_heat")))
-    return evaluate_once(fields, ("upload_id", "line_no"), {
+    return evaluate_once(fields, keep, {
         "game_name": F.get(F.col("_f"), 2), "room_hot": heat, "reason": reason})
 
 
@@ -43,14 +45,16 @@ def filter_min_heat(rows: DataFrame, above: int = 100000) -> DataFrame:
 
 
 def hot_category_summary(rows: DataFrame, above: int = 100000, min_rows: int = 350,
-                         by_file: bool = True) -> DataFrame:
+                         file: str | None = "upload_id") -> DataFrame:
     """Count, total and mean heat of hot lines per file and category.
 
+    ``file`` names the column that tells files apart; without it, all count together.
+
     Only rows with heat above ``above`` count, and only groups with at least
     ``min_rows`` of them are kept. Each group is aggregated by its own key,
     so equal counts or sums in different categories never mix.
     """
-    keys = ["upload_id", "game_name"] if by_file else ["game_name"]
+    keys = [file, "game_name"] if file else ["game_name"]
     return (filter_min_heat(rows, above).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("room_count"), F.sum("room_hot").alias("sum_hot"))
             .where(F.col("room_count") >= F.lit(min_rows))

@@ -45,8 +45,13 @@ def snapshots(spark: SparkSession, base_dir: str, start: str | None = None,
 
 
 def hourly(spark: SparkSession, base_dir: str, start: str | None = None,
-           end: str | None = None) -> DataFrame:
-    """The hourly category rollup of the snapshots of a range of days, or of all."""
+           end: str | None = None, stored: str | None = None) -> DataFrame:
+    """The hourly category rollup of the snapshots of a range of days, or of all.
+
+    With ``stored``, the path of an hourly table, its rows are read instead of the lines.
+    """
+    if stored:
+        return spark.read.schema(H.HOURLY_SCHEMA).parquet(stored).select(*H.HOURLY_COLUMNS)
     return H.hourly_category_stats(snapshots(spark, base_dir, start, end))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomheat.operators import corpus as C
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshots
-from roomheat.sources.sinks import write_text_partitions
+from roomheat.sources.sinks import write_partitions
 from roomheat.sources.workspace import checkpointed, job_dir
 
 
@@ -111,8 +111,13 @@ def write_title_corpus(lines: DataFrame, path: str) -> None:
     """Write corpus lines as text, one output per category, in batch order.
 
     Categories present in ``lines`` replace their earlier output; others stay.
+    Lines are split into ranges, so a large category is several files, which
+    hold its batches in the order of their names.
     """
-    write_text_partitions(lines.sortWithinPartitions("game_name", "batch"), path, ["game_name"])
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (lines.repartitionByRange(n, "game_name", "batch")
+               .sortWithinPartitions("game_name", "batch"))
+    write_partitions(ordered.select("game_name", "value"), path, ["game_name"], "text")
 
 
 def build_title_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

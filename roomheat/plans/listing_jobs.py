@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from roomheat.operators import listings as G
 from roomheat.plans.common import REPORT_DAY
-from roomheat.sources.sinks import cluster_by, write_partitions
+from roomheat.sources.sinks import spread_by, write_partitions
 from roomheat.sources.tables import read_table
-from roomheat.sources.workspace import job_dir
+from roomheat.sources.workspace import checkpointed, job_dir
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,11 +101,10 @@ DROP_ZERO_HEAT_SQL = "WITH" + LISTINGS_SQL + "\nSELECT * FROM kept"
 def store_round_snapshots(rows: DataFrame, path: str) -> DataFrame:
     """Store snapshot rows partitioned by day and hour, replacing those rounds.
 
-    Rows are grouped by round first, so each round is one file. A round is
-    bounded by the crawl itself (29 listing pages per category), so one
-    task per round stays small however long the history grows.
+    Rows are grouped by round first, so a round is few files; a very large one
+    is written by several tasks.
     """
-    write_partitions(cluster_by(rows, ["day", "hour"]), path, ["day", "hour"])
+    write_partitions(spread_by(rows, ["day", "hour"]), path, ["day", "hour"])
     return read_snapshot_table(rows.sparkSession, path)
 
 
@@ -134,10 +133,14 @@ def reload_rounds(responses: DataFrame, table_path: str,
     """
     spark = responses.sparkSession
     chosen = sorted({(dt.date.fromisoformat(d), int(h)) for d, h in rounds})
+    if not chosen:
+        return read_snapshot_table(spark, table_path)
     keys = spark.createDataFrame(chosen, "day date, hour int")
-    fresh = G.listing_snapshots(responses).join(F.broadcast(keys), ["day", "hour"], "left_semi")
+    days = F.to_date("fetched_at").between(chosen[0][0], chosen[-1][0])
+    fresh = checkpointed(G.listing_snapshots(responses.where(days))
+                         .join(F.broadcast(keys), ["day", "hour"], "left_semi"))
     present = {(r.day, r.hour) for r in fresh.select("day", "hour").distinct().collect()}
-    write_partitions(cluster_by(fresh, ["day", "hour"]), table_path, ["day", "hour"])
+    write_partitions(spread_by(fresh, ["day", "hour"]), table_path, ["day", "hour"])
     empty = [r for r in chosen if r not in present]
     if empty:
         view = "snapshot_rounds_%s" % uuid.uuid4().hex[:8]

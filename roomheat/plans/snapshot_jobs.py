@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomheat.functions import lines as L
-from roomheat.functions.paths import file_day_hour
+from roomheat.functions.paths import file_day_hour, tree_root_day
 from roomheat.operators import snapshots as S
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshot_lines, snapshots
 from roomheat.sources.sinks import write_partitions, write_text_partitions
@@ -146,12 +146,14 @@ SELECT node, p + INTERVAL 1 HOUR AS gap_start, t - INTERVAL 1 HOUR AS gap_end,
 FROM steps WHERE date_diff('hour', p, t) > 1"""
 
 
-def export_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_snapshot_lines(spark: SparkSession, base_dir: str,
+                          destination: str | None = None) -> DataFrame:
     """Write snapshots back as eight-field text lines, one file per day and hour.
 
-    Returns the lines as read back from the written files.
+    A rerun to the same ``destination`` replaces the rounds it writes. Returns
+    the lines as read back from the written files.
     """
-    out = job_dir(spark, "export")
+    out = destination or job_dir(spark, "export")
     lines = S.export_snapshot_lines(snapshots(spark, base_dir))
     write_text_partitions(lines, out, ["day", "hour"])
     written = spark.read.option("lineSep", "\n").text(out)
@@ -165,17 +167,42 @@ SELECT day, hour, concat_ws('&', strftime(day, '%Y-%m-%d'), lpad(CAST(hour AS VA
 FROM snapshots"""
 
 
-def compact_daily_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_daily_files(spark: SparkSession, path: str) -> DataFrame:
+    """``root, day, value`` of every line in the daily files below ``path``."""
+    files = spark.read.schema("value string, root string, day date").option("lineSep", "\n")
+    return files.text(path).select("root", "day", "value")
+
+
+def compact_daily_files(spark: SparkSession, base_dir: str,
+                        destination: str | None = None) -> DataFrame:
     """Merge each day's hourly files of the tree layout into one daily file.
 
-    Every line is kept, repeats included. Rerunning replaces the daily files
-    it wrote. Returns ``root, day, value`` as read back from the daily files.
+    Every line is kept, repeats included. A rerun to the same ``destination``
+    replaces the daily files it writes. Returns ``root, day, value`` as read
+    back from the daily files.
     """
-    out = job_dir(spark, "daily")
-    rows = S.hourly_tree_lines(snapshot_lines(spark, base_dir))
-    write_text_partitions(rows, out, ["root", "day"])
-    written = spark.read.option("lineSep", "\n").text(out)
-    return written.select(F.col("root").cast("string"), F.col("day").cast("date"), "value")
+    out = destination or job_dir(spark, "daily")
+    write_text_partitions(S.hourly_tree_lines(snapshot_lines(spark, base_dir)), out, ["root", "day"])
+    return read_daily_files(spark, out)
+
+
+def archive_hourly_files(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Merge the text files ``<root>/<day>/<HH>.txt`` below ``source`` into daily files.
+
+    Each root and day becomes one file at ``destination``, replacing what an
+    earlier run wrote for it; other days stay, and so does the source. Returns
+    per daily file written its ``root`` and ``day``, the hourly files merged
+    and the lines it now holds.
+    """
+    lines = read_line_files(spark, source)
+    write_text_partitions(S.hourly_tree_lines(lines), destination, ["root", "day"])
+    root, day = tree_root_day(F.col("file_path"))
+    merged = (lines.select(root.alias("root"), day.alias("day"), "file_path")
+              .where(F.col("day").isNotNull()).groupBy("root", "day")
+              .agg(F.countDistinct("file_path").alias("n_files")))
+    held = read_daily_files(spark, destination).groupBy("root", "day").agg(
+        F.count(F.lit(1)).alias("n_lines"))
+    return merged.join(held, ["root", "day"])
 
 
 COMPACT_DAILY_FILES_SQL = r"""

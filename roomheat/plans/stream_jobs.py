@@ -15,6 +15,7 @@ from roomheat.operators import messages as M
 from roomheat.operators import offsets as O
 from roomheat.sources.tables import read_table
 from roomheat.sources.workspace import job_dir
+from roomheat.streaming import board as B
 from roomheat.streaming import messages as S
 
 TOPIC = "room-heat"
@@ -60,6 +61,14 @@ def stream_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.retry_duplicates(S.stream_raw(spark, run_message_stream(spark, base_dir)))
 
 
+def stream_room_board(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every room's newest known state after consuming all stored messages."""
+    out = out_dir or job_dir(spark, "board")
+    source = S.message_source(spark, TOPIC, path=base_dir, file_glob="messages.parquet")
+    B.start_board(source, out, available_now=True).awaitTermination()
+    return B.read_board(spark, out)
+
+
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message keys and values as UTF-8 text."""
     return M.decode_messages(read_table(spark, base_dir, "messages"))
@@ -189,6 +198,16 @@ STREAM_SNAPSHOT_INGEST_SQL = "WITH" + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", day, hour, game_name, page, room_name, room_id, nick, room_hot
 FROM msg_snapshots"""
 
+STREAM_ROOM_BOARD_SQL = "WITH" + MESSAGES_SQL + """,
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY room_id) AS n_messages,
+           row_number() OVER (PARTITION BY room_id
+                              ORDER BY day DESC, hour DESC, timestamp DESC, topic DESC,
+                                       "partition" DESC, "offset" DESC) AS age
+    FROM msg_snapshots
+)
+SELECT room_id, day, hour, game_name, room_name, nick, room_hot, n_messages FROM ranked WHERE age = 1"""
+
 STREAM_MALFORMED_MESSAGE_QUARANTINE_SQL = "WITH" + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", timestamp, reason, text FROM msg_classified
 WHERE reason IS NOT NULL"""

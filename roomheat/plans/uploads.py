@@ -1,11 +1,14 @@
-"""Jobs over uploaded line files (``uploaded_lines``)."""
+"""Jobs over uploaded line files: the table ``uploaded_lines``, or the files themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomheat.operators import uploads as U
+from roomheat.sources.sinks import write_partitions
 from roomheat.sources.tables import read_table
+from roomheat.sources.workspace import job_dir
 
 
 def _uploads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +72,31 @@ SELECT upload_id, count(*) AS n_lines,
        count(*) FILTER (WHERE n_fields <> 7) AS n_wrong_fields,
        count(*) FILTER (WHERE n_fields = 7 AND room_hot IS NULL) AS n_bad_heat
 FROM up_typed GROUP BY upload_id"""
+
+
+STORED_UPLOAD_SCHEMA = ("value string, game_name string, room_hot bigint, reason string, "
+                        "file_name string")
+
+
+def store_uploaded_files(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Take in one text file, or all files below a folder, and return the stored lines.
+
+    Accepted lines are stored as category and heat, rejected ones as text with
+    a ``reason``, all under their file's name. Taking in a file again replaces
+    its lines.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    rows = U.classify_upload_lines(lines, keep=("file_name", "value")).select(
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "game_name", "room_hot", "reason", "file_name")
+    write_partitions(rows, table_path, ["file_name"])
+    return spark.read.schema(STORED_UPLOAD_SCHEMA).parquet(table_path)
+
+
+def report_uploaded_files(spark: SparkSession, path: str, table_path: str | None = None,
+                          above: int = 100000, min_rows: int = 350) -> DataFrame:
+    """The upload report straight from text files: hot categories of each stored file."""
+    stored = store_uploaded_files(spark, path, table_path or job_dir(spark, "uploads"))
+    accepted = stored.where(F.col("reason").isNull())
+    return U.hot_category_summary(accepted, above, min_rows, file="file_name")

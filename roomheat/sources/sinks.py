@@ -23,6 +23,11 @@ def cluster_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartition(n, *columns)
 
 
+def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring rows with equal ``columns`` together, but split those too many for one task."""
+    return df.hint("rebalance", *columns)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                      fmt: str = "parquet") -> None:
     """Store ``df`` under ``path``, replacing only the partitions it holds."""

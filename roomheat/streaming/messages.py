@@ -39,10 +39,12 @@ OUTPUTS = ("snapshots", "quarantine", "ledger", "raw", "hourly", "late")
 def message_source(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
                    path: str | None = None, file_glob: str | None = None,
                    starting_offsets: str = "earliest",
-                   max_files_per_trigger: int | None = None,
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int = 1000,
+                   max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
     """A streaming DataFrame of the topic with the Kafka source's columns.
 
+    A backlog is read in batches of at most so many files or messages.
+
     With ``bootstrap_servers`` it subscribes to Kafka (the connector must be
     on the classpath). Otherwise it reads Parquet files of messages with the
     same columns as they land in ``path``.
@@ -51,18 +53,16 @@ def message_source(spark: SparkSession, topic: str, *, bootstrap_servers: str |
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("subscribe", topic)
-                  .option("startingOffsets", starting_offsets))
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+                  .option("startingOffsets", starting_offsets)
+                  .option("maxOffsetsPerTrigger", max_offsets_per_trigger))
         raw = reader.load()
         return raw.select("key", "value", "topic", "partition", "offset",
                           F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
                           F.col("timestampType").alias("timestamp_type"))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = (spark.readStream.schema(MESSAGE_SCHEMA)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path).where(F.col("topic") == F.lit(topic))
 
 
@@ -130,7 +130,8 @@ def handle_batch(batch: DataFrame, batch_id: int, out_dir: str, run: str = "run"
 
 
 def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: int = 5,
-                    available_now: bool = False) -> StreamingQuery:
+                    available_now: bool = False,
+                    output_mode: str = "append") -> StreamingQuery:
     """Hand every micro-batch of ``stream`` to ``handler(batch_df, batch_id)``.
 
     Batches run every ``seconds`` seconds, or with ``available_now`` over
@@ -138,7 +139,7 @@ def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: in
     in ``checkpoint_dir``; a handler that overwrites per batch id makes a
     replayed batch harmless.
     """
-    writer = stream.writeStream.foreachBatch(handler) \
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="%d seconds" % seconds)

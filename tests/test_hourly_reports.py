@@ -8,6 +8,7 @@ CASES = [
     ("category_day_summary", True),
     ("category_daily_trend", True),
     ("category_heat_by_day", False),
+    ("weekly_category_report", False),
     ("share_of_day_heat", False),
     ("rank_hour_categories", True),
     ("slice_hourly", False),

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roomheat.operators import models as ML
 from roomheat.operators import tiers as T
 from roomheat.plans import model_jobs as J
 from tests.oracle import assert_matches
@@ -44,9 +45,11 @@ def test_kmeans_close_to_exact_optimum(spark, sf001):
     assert cost <= 1.02 * _exact_cost([x for x, _ in pos], 6) + 1e-9
 
 
-def _majority_share(df):
+def _lowest_accuracy(df):
+    """The share of the commonest label, less what the choice of rooms may change."""
     counts = [r["count"] for r in df.groupBy("label").count().collect()]
-    return max(counts) / sum(counts)
+    rooms = df.select("room_id").distinct().count()
+    return max(counts) / sum(counts) - 0.01 - 1.5 / rooms ** 0.5
 
 
 @pytest.mark.parametrize("kind", ["logistic", "forest"])
@@ -62,10 +65,17 @@ def test_classifiers_beat_majority(spark, sf01, kind):
     assert df.count() == n_test
     assert df.where("prediction NOT BETWEEN 0 AND 5").count() == 0
     acc = df.select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-    if acc < _majority_share(df) - 0.01:
-        pytest.xfail("tiers 3 and 4 split about evenly and the held-out rooms' majority "
-                     "differs from the training rooms'; accuracy %.3f vs majority %.3f"
-                     % (acc, _majority_share(df)))
+    assert acc >= _lowest_accuracy(df)
+
+
+def test_grid_scores_every_setting(spark, sf001):
+    runs = J.model_grid_search(spark, sf001).collect()
+    assert sorted(r.run for r in runs) == sorted(run for run, _ in ML.grid_settings())
+    best = min(runs, key=lambda r: (-r.accuracy, r.run))
+    assert [r.run for r in runs if r.best] == [best.run]
+    assert len({r.n_test for r in runs}) == 1
+    held_out = J._labelled(spark, sf001).where(F.pmod("room_id", F.lit(5)) == 0)
+    assert min(r.accuracy for r in runs) >= _lowest_accuracy(held_out)
 
 
 def test_trained_predictions_feed_the_evaluation(spark, sf001):

@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from roomheat.plans import (corpus_jobs, evaluation, hourly_reports, listing_jobs, model_jobs,
+from roomheat.plans import (corpus_jobs, evaluation, history, hourly_reports, listing_jobs, model_jobs,
                             room_reports, snapshot_jobs, stream_jobs, uploads)
 from tests.oracle import assert_matches
 
-MODULES = (corpus_jobs, evaluation, hourly_reports, listing_jobs, model_jobs, room_reports,
+MODULES = (corpus_jobs, evaluation, history, hourly_reports, listing_jobs, model_jobs, room_reports,
            snapshot_jobs, stream_jobs, uploads)
 JOBS = sorted((m.__name__.rsplit(".", 1)[1], name) for m in MODULES
               for name, fn in inspect.getmembers(m, inspect.isfunction)

@@ -8,7 +8,7 @@ from tests.oracle import assert_matches, duck_rows
 CASES = ["stream_snapshot_ingest", "stream_malformed_message_quarantine",
          "stream_hourly_category_stats", "stream_late_message_report", "stream_retry_duplicates",
          "decode_messages", "parse_offset_log", "offset_log_coverage_check",
-         "resume_stream_from_offsets"]
+         "resume_stream_from_offsets", "stream_room_board"]
 
 
 @pytest.mark.parametrize("name", CASES)
