@@ -57,14 +57,24 @@ def vector() -> list[Column]:
 
 
 def with_groups(rows: DataFrame) -> DataFrame:
-    """Adds ``estimate``, the group whose estimate judges a row: source, language or all."""
-    sizes = (rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")))
-    langs = sizes.groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("in_lang"))
-    chosen = (sizes.join(langs, F.col("lang").eqNullSafe(F.col("l")))
+    """Adds ``estimate``, the group whose estimate judges a row: source, language or all.
+
+    ``part_of`` has every group in use that a row belongs to. A small source's
+    language is thereby estimated from all documents of the language.
+    """
+    source, lang, everything = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), "[]"
+    sizes = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
+    langs = sizes.groupBy(F.col("lang").alias("l")).agg(
+        F.sum("n").alias("in_lang"), F.min("n").alias("least_source"))
+    least = langs.agg(F.min("in_lang").alias("least_lang"))
+    own, large = F.col("n") >= LEAST_GROUP, F.col("in_lang") >= LEAST_GROUP
+    chosen = (sizes.join(langs, F.col("lang").eqNullSafe(F.col("l"))).crossJoin(least)
               .select(F.col("lang").alias("l"), F.col("source").alias("s"),
-                      F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.array("lang", "source")))
-                      .when(F.col("in_lang") >= LEAST_GROUP, F.to_json(F.array("lang")))
-                      .otherwise("[]").alias("estimate")))
+                      F.when(own, source).when(large, lang).otherwise(everything).alias("estimate"),
+                      F.array_compact(F.array(
+                          F.when(own, source),
+                          F.when(large & (F.col("least_source") < LEAST_GROUP), lang),
+                          F.when(F.col("least_lang") < LEAST_GROUP, everything))).alias("part_of")))
     return rows.join(chosen, F.col("lang").eqNullSafe(F.col("l"))
                      & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
 
@@ -144,7 +154,8 @@ def judge(docs: DataFrame, *keep: str) -> DataFrame:
         F.struct(*keep).alias("row"), "text", "lang", "source"), "row", "lang", "source")
     rows = stored(counted.select("*", base_failed().alias("base_failed"), *vector()), "quality")
     rows = stored(with_groups(rows), "quality")
-    passing = rows.where("not base_failed")
+    passing = rows.where("not base_failed").select(
+        F.explode("part_of").alias("estimate"), *("x%d" % n for n in range(SIZE)))
     estimate = stored(first_estimate(passing), "quality")
     for _ in range(CONCENTRATION_STEPS):
         estimate = stored(concentrate(passing, estimate), "quality")

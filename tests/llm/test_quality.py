@@ -39,6 +39,20 @@ def test_rules_keep_prose_and_drop_noise(docs):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_small_groups_are_judged_by_larger_ones(spark, docs):
+    prose = [r.text for r in docs.where("doc_id < 60").collect() if len(r.text.split()) >= 80]
+    # Noise made up for the test.
+    noisy = [text.upper().replace(" ", "%%% ") for text in prose]
+    rows = [(prose[n % len(prose)], "en", "large", True) for n in range(300)]
+    rows += [(noisy[0], "en", "lone", False), (noisy[1], "xx", "lone", False)]
+    rows += [(text, "en", "mixed", False) for text in noisy[:9]] + [(prose[0], "en", "mixed", True)]
+    rows += [(text, "yy", "mixed", False) for text in noisy[:9]] + [(prose[0], "yy", "mixed", True)]
+    made = spark.createDataFrame(rows, "text string, lang string, source string, good boolean")
+    verdicts = quality_rules.judge(made, "lang", "source", "good").collect()
+    assert len(verdicts) == len(rows)
+    assert [v for v in verdicts if v.kept != v.good] == []
+
+
 def test_licences(spark, docs):
     rows, spans = licences.scan(docs)
     labels = {r.doc_id: set(r.labels) for r in rows.join(spans, "row").groupBy("doc_id").agg(
