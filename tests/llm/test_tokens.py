@@ -66,3 +66,38 @@ def test_counting_goes_on_over_files(spark, tmp_path):
     assert [(r.document, r.n_tokens, r.complete) for r in found] == [
         (0, 2, True), (1, 4, True), (2, 0, True), (3, 1, False)]
     assert token_counts.separators(np.array([2, 1, 2, 2]), 2, block=3).tolist() == [0, 2, 3]
+
+
+@pytest.mark.parametrize("dtype, separator", [
+    ("<u2", 2), ("<u2", 0), ("<u4", 0x0202), ("<u2", 0xEF02)])
+def test_large_files_are_counted_in_blocks(spark, tmp_path, dtype, separator):
+    rng = np.random.default_rng(7)
+    files = {}
+    for name in ["a b", "b", "c"]:
+        files[name] = rng.choice([separator, 2, 0, 0x0200, 0x0202, 0xBBEF, 0x01BF, 300, 9, 513], 3000)
+        files[name][:2] = 0xBBEF, 0x02BF
+        (tmp_path / name).write_bytes(files[name].astype(dtype).tobytes() + b"\x02")
+    expected, length = [], 0
+    for name, ids in files.items():
+        start = 0
+        for n, token in enumerate(ids.tolist()):
+            if token == separator:
+                expected.append((len(expected), name, start, length, True))
+                start, length = n + 1, 0
+            else:
+                length += 1
+    if length:
+        expected.append((len(expected), name, start, length, False))
+    # No file may be read as a whole.
+    limits = {"spark.sql.files.maxPartitionBytes": "501",
+              "spark.sql.sources.binaryFile.maxLength": "501"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        found = token_counts.count_tokens(spark, str(tmp_path), separator, dtype).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.document, r.path.rsplit("/", 1)[1], r.start, r.n_tokens, r.complete)
+                  for r in found) == expected
