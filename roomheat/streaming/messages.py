@@ -79,35 +79,36 @@ def recorded_topics(spark: SparkSession, out_dir: str) -> list[str]:
     return [r.topic for r in spark.read.parquet(ledger).select("topic").distinct().collect()]
 
 
-def consumed(spark: SparkSession, out_dir: str, run: str) -> dict[tuple[str, int], int]:
-    """The end of what runs other than ``run`` have stored, by topic and partition."""
-    ledger = os.path.join(out_dir, "ledger")
-    if not exists(spark, ledger):
-        return {}
-    ends = (spark.read.parquet(ledger).where(F.col("run") != run).groupBy("topic", "partition")
-            .agg(F.max("until_offset").alias("end")))
-    return {(r["topic"], r["partition"]): r["end"] for r in ends.collect()}
+def stored_positions(spark: SparkSession, out_dir: str, run: str) -> DataFrame | None:
+    """Positions of the messages that runs other than ``run`` have stored, if there are any."""
+    raw = os.path.join(out_dir, "raw")
+    if not exists(spark, raw):
+        return None
+    found = spark.read.parquet(raw).where(F.col("run") != run).select(*M.POSITION)
+    return None if found.isEmpty() else found
 
 
-def unread(messages: DataFrame, ends: dict[tuple[str, int], int]) -> DataFrame:
-    """Messages behind the positions in ``ends``; all of a partition that has none."""
-    read = F.lit(False)
-    for (topic, partition), end in ends.items():
-        read = read | ((F.col("topic") == topic) & (F.col("partition") == partition)
-                       & (F.col("offset") < end))
-    return messages.where(~read)
+def unread(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Messages whose position is not in ``stored``, of which only their offset range is read."""
+    low, high = messages.agg(F.min("offset"), F.max("offset")).first()
+    return messages.join(stored.where(F.col("offset").between(low, high)), list(M.POSITION),
+                         "left_anti")
 
 
-def handle_batch(batch: DataFrame, batch_id: int, out_dir: str, run: str = "run") -> None:
+def handle_batch(batch: DataFrame, batch_id: int, out_dir: str, run: str = "run",
+                 stored: DataFrame | None = None) -> None:
     """Write one micro-batch's outputs, replacing any earlier copy of the batch.
 
     Batches are numbered from 0 for each checkpoint, so ``run`` names the
-    checkpoint and keeps their folders apart.
+    checkpoint and keeps their folders apart. Messages at positions in
+    ``stored`` are passed over. As other runs go by the raw messages, these are
+    written last, when everything made from them is there.
 
     The batch and its classification are each kept for the duration of the
     handler, so the source is read once and every line parsed once.
     """
-    batch = batch.persist()
+    received = batch.persist()
+    batch = received if stored is None else unread(received, stored).persist()
     classified = M.classify_messages(batch).persist()
     try:
         accepted = M.accepted_snapshots(classified)
@@ -115,11 +116,11 @@ def handle_batch(batch: DataFrame, batch_id: int, out_dir: str, run: str = "run"
             "snapshots": accepted,
             "quarantine": M.quarantined(classified),
             "ledger": M.offset_ranges(batch),
-            "raw": batch.select("topic", "partition", "offset", "key", "value", "timestamp"),
             "hourly": accepted.groupBy("day", "hour", "game_name").agg(
                 F.max("room_hot").alias("max_hot"), F.sum("room_hot").alias("sum_hot"),
                 F.count(F.lit(1)).alias("room_count")),
             "late": M.late_message_report(accepted),
+            "raw": batch.select("topic", "partition", "offset", "key", "value", "timestamp"),
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(
@@ -127,6 +128,7 @@ def handle_batch(batch: DataFrame, batch_id: int, out_dir: str, run: str = "run"
     finally:
         classified.unpersist()
         batch.unpersist()
+        received.unpersist()
 
 
 def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: int = 5,
@@ -162,9 +164,10 @@ def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: st
                          % (out_dir, ", ".join(sorted(others)), topic))
     checkpoint_dir = checkpoint_dir or os.path.join(out_dir, "_checkpoint")
     run = "run-" + hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
-    stream = unread(stream, consumed(spark, out_dir, run))
-    return process_batches(stream, lambda df, batch_id: handle_batch(df, batch_id, out_dir, run),
-                           checkpoint_dir, seconds, available_now)
+    stored = stored_positions(spark, out_dir, run)
+    return process_batches(
+        stream, lambda df, batch_id: handle_batch(df, batch_id, out_dir, run, stored),
+        checkpoint_dir, seconds, available_now)
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

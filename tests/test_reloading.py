@@ -76,6 +76,20 @@ def test_a_new_checkpoint_repeats_and_loses_nothing(spark, sf001, tmp_path):
     assert stored.select("partition", "offset").distinct().count() == stored.count()
 
 
+def test_a_new_checkpoint_stores_what_an_earlier_run_began_behind(spark, sf001, tmp_path):
+    out, source = str(tmp_path / "out"), str(tmp_path / "source")
+    read_table(spark, sf001, "messages").repartition(1).write.parquet(source)
+    messages = spark.read.parquet(source)
+    topic, middle = messages.first().topic, messages.agg(F.median("offset")).first()[0]
+    for name, start in (("first", middle), ("second", 0)):
+        stream = M.message_source(spark, topic, path=source).where(F.col("offset") >= start)
+        M.start_ingest(stream, topic, out, str(tmp_path / name), available_now=True
+                       ).awaitTermination()
+    position = ["topic", "partition", "offset"]
+    stored, expected = M.stream_raw(spark, out).select(position), messages.select(position)
+    assert stored.exceptAll(expected).count() == expected.exceptAll(stored).count() == 0
+
+
 def test_close_heats_are_told_apart_beside_a_far_one(spark):
     heats = [100000, 100001, 100002, 100003, 100004, 9 * 10 ** 17]
     rows = spark.createDataFrame([(n, dt.date(2020, 1, 5), 1, h) for n, h in enumerate(heats)],
