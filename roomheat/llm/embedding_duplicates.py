@@ -2,10 +2,12 @@
 
 Spherical k-means, fitted on a bounded sample, divides the vectors into cells.
 Every vector is compared with the other vectors of its own cell, and with those
-of cells of lower number whose centre is nearly as close; the margin makes up
-for close vectors on either side of a border. Cells are compared in blocks of
-matrix products, so a crowded cell is spread over many tasks, and only counts
-and one edge a vector leave a task, never the pairs.
+of cells of lower number whose centre is nearly as close. With a linked vector
+in another cell, a vector's similarities to the two centres differ by at most
+the distance of the vectors times that of the centres, so no link is missed.
+Cells are compared in blocks of matrix products, so a crowded cell is spread
+over many tasks, and only counts and one edge a vector leave a task, never the
+pairs.
 
 Equal vectors are compared once, with their number as weight.
 """
@@ -28,8 +30,9 @@ LEAST_COSINE = 0.93
 SAMPLE = 20_000
 PER_CELL = 2_000
 MOST_CELLS = 1_024
-#: How much less similar than the nearest centre another one may be for its cell to be searched.
-MARGIN = 0.3
+#: The greatest distance of linked unit vectors.
+REACH = (2 - 2 * LEAST_COSINE) ** 0.5
+ROUNDING = 1e-6
 SEED = 5
 
 
@@ -71,7 +74,8 @@ def in_cells(vectors: DataFrame) -> DataFrame:
         for size, rows in embedding.groupby(embedding.map(len)):
             close = unit(rows) @ known[size].T
             home = close.argmax(axis=1)
-            near = close >= close.max(axis=1, keepdims=True) - MARGIN
+            apart = np.sqrt(np.maximum(0, 2 - 2 * known[size] @ known[size].T))
+            near = close.max(axis=1, keepdims=True) - close <= REACH * apart[home] + ROUNDING
             for index, own, others in zip(rows.index, home, near):
                 out[index] = [own, *np.flatnonzero(others[:own])]
         return out

@@ -77,6 +77,16 @@ def test_embeddings_match_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_links_across_cells_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "centres", lambda vectors: {2: np.eye(2)})
+    angles = np.radians([44.8, 65.6])
+    table = spark.createDataFrame(
+        [(n, [float(np.cos(a)), float(np.sin(a))], 1) for n, a in enumerate(angles)],
+        "vec_id long, embedding array<double>, label int")
+    found = embedding_duplicates.linked_vectors(table).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(0, 1, 0), (1, 1, 0)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(n, n + 1) for n in range(5, 40)] + [(50, 51), (60, 60)],
                                   "a long, b long")
