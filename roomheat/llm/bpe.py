@@ -98,6 +98,8 @@ class Transducer:
             regex.escape(t) for t in sorted(self.special, key=len, reverse=True)))
         self.strings = {i: s for s, i in (vocab | self.special).items()}
         self.byte_of = {s: b for b, s in enumerate(symbols)}
+        #: Bytes of the tokens read so far, filled in as they come up.
+        self.bytes_read = {}
         self.raw = [i.to_bytes(4, "little") for i in range(max(self.strings) + 1)]
         self.marks = {m: self.raw[vocab[m + WORD_END]] for m in MARKS}
         self.recent: dict[str, bytes] = {}
@@ -189,15 +191,16 @@ class Transducer:
         """Readable text: bytes put together to characters, word ends as blanks."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
         for i in ids:
-            token = self.strings[i]
-            if token in self.special:
-                yield state.decode(b"", final=True) + token
-                state.reset()
-                continue
-            ends = token.endswith(WORD_END)
-            yield state.decode(bytes(self.byte_of[s] for s in token.removesuffix(WORD_END)))
-            if ends:
-                yield state.decode(b" ")
+            raw = self.bytes_read.get(i)
+            if raw is None:
+                token = self.strings[i]
+                if token in self.special:
+                    yield state.decode(b"", final=True) + token
+                    state.reset()
+                    continue
+                raw = bytes(self.byte_of[s] for s in token.removesuffix(WORD_END))
+                self.bytes_read[i] = raw = raw + b" " * token.endswith(WORD_END)
+            yield state.decode(raw)
         yield state.decode(b"", final=True)
 
 
@@ -241,11 +244,12 @@ def encode_texts(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[tuple
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids of every text, and the text they decode to: ``doc_id, ids, decoded``.
+    """Token ids of every text, and the text they decode to: ``doc_id, ids, decoded, readable``.
 
     ``tokenizer`` is the path of a tokenizer file on the submitting machine.
     ``ids`` holds little-endian unsigned 32-bit integers, and ``decoded`` is made
-    from the ids alone. Repeated rows give repeated results; a null text gives
+    from the ids alone: the tokens as the tokenizer spells them. ``readable`` has
+    the characters that they stand for. Repeated rows give repeated results; a null text gives
     empty ones; other columns are ignored.
     """
     spec = read_tokenizer(tokenizer)
@@ -253,13 +257,15 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = transducer(spec)
         for doc_ids, ids in encode_texts(batches, spec):
-            text = [code.spell(np.frombuffer(x, "<u4")) for x in ids]
+            numbers = [np.frombuffer(x, "<u4") for x in ids]
+            text = [code.spell(x) for x in numbers]
+            readable = ["".join(code.read(x.tolist())) for x in numbers]
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(ids, pa.binary()), pa.array(text, pa.string())],
-                ["doc_id", "ids", "decoded"])
+                [doc_ids, pa.array(ids, pa.binary()), pa.array(text, pa.string()),
+                 pa.array(readable, pa.string())], ["doc_id", "ids", "decoded", "readable"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, ids binary, decoded string")
+        run, "doc_id long, ids binary, decoded string, readable string")
 
 
 def small_batches(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:

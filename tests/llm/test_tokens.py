@@ -42,6 +42,12 @@ def test_reading_puts_characters_together(code):
     assert "".join(code.read(ids.tolist())) == "é漢字 🎉 word "
 
 
+def test_documents_are_decoded_to_readable_text(spark):
+    rows = spark.createDataFrame([(1, "é漢字 🎉 word"), (2, None)], "doc_id long, text string")
+    found = bpe.encode_documents(rows, bpe.tokenizer_path()).select("doc_id", "readable").collect()
+    assert sorted(found) == [(1, "é漢字 🎉 word "), (2, "")]
+
+
 def test_pieces_cover_every_id_once(docs, library):
     pieces = packing.pack_texts(docs, bpe.tokenizer_path(), 256).collect()
     windows = {}
