@@ -1,8 +1,8 @@
 """The room board: every room's newest known state, kept by a streaming aggregation.
 
-The query's state holds one row per room. Each micro-batch writes the rooms it
-changed, with their whole new state, to a folder of its own, so a replayed
-batch overwrites itself and the latest row of a room is its current state.
+The query's state holds one row per room. Each micro-batch stores the rooms it
+changed, with their whole new state, so the latest row of a room is its current
+state. Every so many batches these are merged into one row per room.
 State, progress and folders live below one path: a restart goes on from there.
 """
 
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomheat.operators import messages as M
-from roomheat.streaming.messages import process_batches
+from roomheat.streaming.messages import MERGE_EVERY, process_batches
+from roomheat.streaming.store import StreamStore
 
 SHOWN = ("day", "hour", "game_name", "room_name", "nick", "room_hot")
-BOARD_SCHEMA = ("room_id bigint, day date, hour int, game_name string, room_name string, "
-                "nick string, room_hot bigint, n_messages bigint")
+RUN = "board"
 
 
 def newest_sightings(messages: DataFrame) -> DataFrame:
@@ -31,11 +31,26 @@ def newest_sightings(messages: DataFrame) -> DataFrame:
             .select("room_id", "_newest.*", "n_messages"))
 
 
-def start_board(stream: DataFrame, out_dir: str, seconds: int = 5,
-                available_now: bool = False) -> StreamingQuery:
+def newest_states(changes: DataFrame) -> DataFrame:
+    """One row per room: the state that the latest batch gave it."""
+    state = F.max_by(F.struct(*SHOWN, "n_messages", "batch"), "batch")
+    return changes.groupBy("room_id").agg(state.alias("_s")).select("room_id", "_s.*")
+
+
+def start_board(stream: DataFrame, out_dir: str, seconds: int = 5, available_now: bool = False,
+                merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep the board below ``out_dir`` up to date with ``stream``."""
+    board = StreamStore(stream.sparkSession, out_dir)
+
     def store(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet("%s/rooms/batch_id=%d" % (out_dir, batch_id))
+        index = board.index()
+        if batch_id > index["runs"].get(RUN, -1):
+            number = index["batches"]
+            rooms = board.write(changed.withColumn("batch", F.lit(number).cast("bigint")), "rooms")
+            board.finish(number, RUN, batch_id, {"rooms": rooms})
+        if (batch_id + 1) % merge_every == 0:
+            board.remove_replaced()
+            board.merge(everything=True, combine={"rooms": newest_states})
 
     return process_batches(newest_sightings(stream), store, out_dir + "/_checkpoint", seconds,
                            available_now, output_mode="update")
@@ -43,6 +58,4 @@ def start_board(stream: DataFrame, out_dir: str, seconds: int = 5,
 
 def read_board(spark: SparkSession, out_dir: str) -> DataFrame:
     """The board as of the last finished batch, one row per room."""
-    changes = (spark.read.schema(BOARD_SCHEMA + ", batch_id bigint").parquet(out_dir + "/rooms"))
-    state = F.max_by(F.struct(*SHOWN, "n_messages"), "batch_id")
-    return changes.groupBy("room_id").agg(state.alias("_s")).select("room_id", "_s.*")
+    return newest_states(StreamStore(spark, out_dir).read("rooms")).drop("batch")

@@ -1,8 +1,7 @@
 """The message stream: source, micro-batch handler and the tables it keeps.
 
-One streaming query consumes the topic and, for every micro-batch, writes
-five small outputs below its output folder, each in a ``batch_id=<n>``
-partition that a replayed batch simply overwrites:
+One streaming query consumes the topic and, for every micro-batch, writes six small
+tables below its output folder:
 
 * ``snapshots``  accepted snapshot rows with their topic position;
 * ``quarantine`` rejected messages with a reason;
@@ -11,10 +10,11 @@ partition that a replayed batch simply overwrites:
 * ``hourly``     partial hourly rollups (max, sum, count per day, hour, category);
 * ``late``       partial counts of messages arriving two hours or more after their round.
 
-Progress lives in the query's checkpoint, so a restart resumes after the
-last committed batch and every offset ends up in exactly one batch. The
-hourly table is the merge of all partial rollups, which counts late
-messages in their own hour without any streaming state or watermark.
+A batch counts once the store's index names all of its folders, so a crash leaves
+either all of it or nothing. Progress lives in the query's checkpoint; a batch that
+is handed over again after it was finished is passed over. The hourly table is the
+merge of all partial rollups, which counts late messages in their own hour without
+any streaming state or watermark.
 """
 
 from __future__ import annotations
@@ -31,9 +31,12 @@ from roomheat.functions import lines as L
 from roomheat.operators import hourly as H
 from roomheat.operators import messages as M
 from roomheat.sources.tables import MESSAGE_SCHEMA
-from roomheat.sources.workspace import exists
+from roomheat.streaming.store import FILE_BYTES, StreamStore
 
-OUTPUTS = ("snapshots", "quarantine", "ledger", "raw", "hourly", "late")
+#: Tables whose merged files are kept by day.
+DAILY = ("snapshots",)
+#: Batches between two merges: an hour of five-second batches.
+MERGE_EVERY = 720
 
 
 def message_source(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
@@ -71,23 +74,6 @@ def starting_offsets_json(topic: str, positions: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(positions.items())}})
 
 
-def recorded_topics(spark: SparkSession, out_dir: str) -> list[str]:
-    """Topics named in the ledger of earlier runs (empty before the first batch)."""
-    ledger = os.path.join(out_dir, "ledger")
-    if not exists(spark, ledger):
-        return []
-    return [r.topic for r in spark.read.parquet(ledger).select("topic").distinct().collect()]
-
-
-def stored_positions(spark: SparkSession, out_dir: str, run: str) -> DataFrame | None:
-    """Positions of the messages that runs other than ``run`` have stored, if there are any."""
-    raw = os.path.join(out_dir, "raw")
-    if not exists(spark, raw):
-        return None
-    found = spark.read.parquet(raw).where(F.col("run") != run).select(*M.POSITION)
-    return None if found.isEmpty() else found
-
-
 def unread(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Messages whose position is not in ``stored``, of which only their offset range is read."""
     low, high = messages.agg(F.min("offset"), F.max("offset")).first()
@@ -95,41 +81,48 @@ def unread(messages: DataFrame, stored: DataFrame) -> DataFrame:
                          "left_anti")
 
 
-def handle_batch(batch: DataFrame, batch_id: int, out_dir: str, run: str = "run",
-                 stored: DataFrame | None = None) -> None:
-    """Write one micro-batch's outputs, replacing any earlier copy of the batch.
+def handle_batch(batch: DataFrame, batch_id: int, store: StreamStore, topic: str,
+                 run: str = "run") -> None:
+    """Store one micro-batch's outputs, all of them or none.
 
-    Batches are numbered from 0 for each checkpoint, so ``run`` names the
-    checkpoint and keeps their folders apart. Messages at positions in
-    ``stored`` are passed over. As other runs go by the raw messages, these are
-    written last, when everything made from them is there.
+    ``run`` names the checkpoint, for which batches are numbered from 0. Over all
+    checkpoints, the ledger numbers finished batches in turn. Messages that other
+    runs have stored are passed over.
 
     The batch and its classification are each kept for the duration of the
     handler, so the source is read once and every line parsed once.
     """
+    index = store.index()
+    if batch_id <= index["runs"].get(run, -1):
+        return
+    number = index["batches"]
     received = batch.persist()
-    batch = received if stored is None else unread(received, stored).persist()
+    batch = received
+    if set(index["runs"]) - {run}:
+        others = store.read("raw").where(F.col("run") != run).select(*M.POSITION)
+        batch = unread(received, others).persist()
     classified = M.classify_messages(batch).persist()
     try:
         accepted = M.accepted_snapshots(classified)
         outputs = {
             "snapshots": accepted,
             "quarantine": M.quarantined(classified),
-            "ledger": M.offset_ranges(batch),
+            "ledger": M.offset_ranges(batch).withColumn("batch_id", F.lit(number).cast("bigint")),
             "hourly": accepted.groupBy("day", "hour", "game_name").agg(
                 F.max("room_hot").alias("max_hot"), F.sum("room_hot").alias("sum_hot"),
                 F.count(F.lit(1)).alias("room_count")),
             "late": M.late_message_report(accepted),
-            "raw": batch.select("topic", "partition", "offset", "key", "value", "timestamp"),
+            "raw": batch.select("topic", "partition", "offset", "key", "value", "timestamp",
+                                F.lit(run).alias("run")),
         }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(
-                "%s/%s/run=%s/batch_id=%d" % (out_dir, name, run, batch_id))
+        folders = {name: store.write(df, name) for name, df in outputs.items()}
     finally:
         classified.unpersist()
         batch.unpersist()
         received.unpersist()
 
+    store.finish(number, run, batch_id, folders, topic)
+
 
 def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: int = 5,
                     available_now: bool = False,
@@ -149,29 +142,53 @@ def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: in
 
 
 def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: str | None = None,
-                 seconds: int = 5, available_now: bool = False) -> StreamingQuery:
+                 seconds: int = 5, available_now: bool = False,
+                 merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Start consuming ``stream`` into ``out_dir``.
 
     Runs five-second micro-batches, or with ``available_now`` everything
     available in as many batches as the source allows, then stops. With a new
-    checkpoint, messages that an earlier run has stored are passed over. Refuses
-    to start when earlier runs recorded positions for another topic.
+    checkpoint, messages that an earlier run has stored are passed over. After every
+    ``merge_every`` batches their files are merged; the small ones stay until the
+    next merge, for readers that have them open. Refuses to start when earlier runs
+    recorded positions for another topic.
     """
-    spark = stream.sparkSession
-    others = [t for t in recorded_topics(spark, out_dir) if t != topic]
+    store = StreamStore(stream.sparkSession, out_dir)
+    others = [t for t in store.index()["topics"] if t != topic]
     if others:
         raise ValueError("saved positions in %s belong to topic %s, not %s"
-                         % (out_dir, ", ".join(sorted(others)), topic))
+                         % (out_dir, ", ".join(others), topic))
     checkpoint_dir = checkpoint_dir or os.path.join(out_dir, "_checkpoint")
     run = "run-" + hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
-    stored = stored_positions(spark, out_dir, run)
-    return process_batches(
-        stream, lambda df, batch_id: handle_batch(df, batch_id, out_dir, run, stored),
-        checkpoint_dir, seconds, available_now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handle_batch(batch, batch_id, store, topic, run)
+        if (batch_id + 1) % merge_every == 0:
+            store.remove_replaced()
+            store.merge(DAILY, combine=COMBINED)
+
+    return process_batches(stream, handle, checkpoint_dir, seconds, available_now)
+
+
+def merge_stream_history(spark: SparkSession, out_dir: str, file_bytes: int = FILE_BYTES) -> None:
+    """Merge all finished batches below ``out_dir`` into few files, one a day for snapshots.
+
+    Small files that this process wrote are removed; those of others stay unread.
+    """
+    store = StreamStore(spark, out_dir)
+    store.merge(DAILY, everything=True, file_bytes=file_bytes, combine=COMBINED)
+    store.remove_replaced()
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name))
+    return StreamStore(spark, out_dir).read(name)
+
+
+def stream_files_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored snapshots per day and the data files that hold them."""
+    return (_read(spark, out_dir, "snapshots")
+            .groupBy("day", F.input_file_name().alias("file")).agg(F.count("*").alias("n"))
+            .groupBy("day").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_files")))
 
 
 def stream_snapshots(spark: SparkSession, out_dir: str, with_timestamp: bool = False) -> DataFrame:
@@ -186,7 +203,7 @@ def stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read(spark, out_dir, "ledger").select(
-        F.col("batch_id").cast("bigint"), "topic", "partition", "from_offset", "until_offset")
+        "batch_id", "topic", "partition", "from_offset", "until_offset")
 
 
 def stream_raw(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -194,18 +211,28 @@ def stream_raw(spark: SparkSession, out_dir: str) -> DataFrame:
                                                "timestamp")
 
 
+def merged_late(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "hour").agg(
+        F.sum("n_late").alias("n_late"), F.max("max_late_minutes").alias("max_late_minutes"))
+
+
+def merged_hourly(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "hour", "game_name").agg(
+        F.max("max_hot").alias("max_hot"), F.sum("sum_hot").alias("sum_hot"),
+        F.sum("room_count").alias("room_count"))
+
+
+#: Partial results that merges add up.
+COMBINED = {"late": merged_late, "hourly": merged_hourly}
+
+
 def stream_late_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Late messages per round, merged from every batch's partial counts."""
-    return (_read(spark, out_dir, "late").groupBy("day", "hour")
-            .agg(F.sum("n_late").alias("n_late"),
-                 F.max("max_late_minutes").alias("max_late_minutes")))
+    return merged_late(_read(spark, out_dir, "late"))
 
 
 def stream_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly category table merged from every batch's partial rollup."""
-    parts = _read(spark, out_dir, "hourly")
-    merged = parts.groupBy("day", "hour", "game_name").agg(
-        F.max("max_hot").alias("_max"), F.sum("sum_hot").alias("_sum"),
-        F.sum("room_count").alias("_n"))
-    return merged.select("day", "hour", "game_name",
-                         *H.rollup_columns(F.col("_max"), F.col("_sum"), F.col("_n")))
+    merged = merged_hourly(_read(spark, out_dir, "hourly"))
+    return merged.select("day", "hour", "game_name", *H.rollup_columns(
+        F.col("max_hot"), F.col("sum_hot"), F.col("room_count")))

@@ -71,7 +71,7 @@ def test_a_new_checkpoint_repeats_and_loses_nothing(spark, sf001, tmp_path):
         stream = M.message_source(spark, topic, path=source)
         M.start_ingest(stream, topic, out, str(tmp_path / name), available_now=True
                        ).awaitTermination()
-    stored = spark.read.parquet(out + "/raw")
+    stored = M.stream_raw(spark, out)
     assert stored.count() == spark.read.parquet(source).count()
     assert stored.select("partition", "offset").distinct().count() == stored.count()
 
