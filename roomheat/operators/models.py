@@ -21,6 +21,8 @@ resampling individual rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -37,6 +39,8 @@ MIN_LEAF_WEIGHT_CHOICES = (0.2, 0.05, 0.0)
 SELECTION_MARGIN = 0.01
 FOREST_DEPTHS = (10, 30)
 FOREST_TREES = (10, 20, 30, 50)
+# Fits that run at a time; each is a row of small tasks.
+PARALLEL_FITS = 8
 
 
 def with_features(labelled: DataFrame) -> DataFrame:
@@ -49,9 +53,10 @@ def training_table(labelled: DataFrame, part: str = "all") -> DataFrame:
     """Distinct (category, hour, weekday, label) of the training rooms, with weights.
 
     ``part`` is ``all`` for every training room, ``fit`` without the
-    validation rooms, or ``validation`` for those alone.
+    validation rooms, ``validation`` for those alone, or ``test`` for the rooms
+    held out.
     """
-    rows = with_features(labelled).where(~F.col("is_test"))
+    rows = with_features(labelled).where(F.col("is_test") == (part == "test"))
     is_validation = F.pmod(F.col("room_id"), F.lit(5)) == 1
     if part == "fit":
         rows = rows.where(~is_validation)
@@ -127,7 +132,9 @@ def select_setting(labelled: DataFrame, fit, choices):
     """
     fit_table = checkpointed(training_table(labelled, "fit").repartition(1))
     validation = checkpointed(training_table(labelled, "validation").repartition(1))
-    scores = [weighted_accuracy(fit(fit_table, choice), validation) for choice in choices]
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        scores = list(pool.map(
+            lambda choice: weighted_accuracy(fit(fit_table, choice), validation), choices))
     top = max(scores)
     return next(c for c, a in zip(choices, scores) if a >= top - SELECTION_MARGIN)
 
@@ -168,8 +175,26 @@ def grid_settings() -> list[tuple[str, dict]]:
     return runs
 
 
-def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """Per run: test rows and the share predicted correctly."""
-    return (predictions.groupBy("run")
-            .agg(F.count(F.lit(1)).alias("n_test"),
-                 F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")))
+def fit_grid(train: DataFrame, l2: float, leaf: dict[int, float]) -> dict[str, PipelineModel]:
+    """A model for each of the ``grid_settings``, fitted side by side.
+
+    ``leaf`` has the minimum leaf weight for each depth. A regression that stops before
+    its limit is also the model for every higher limit, so it is fitted once.
+    """
+    def regressions() -> dict[str, PipelineModel]:
+        models, model, done = {}, None, False
+        for run, params in grid_settings():
+            if "max_iter" in params:
+                if not done:
+                    model = fit_logistic(train, params["max_iter"], l2)
+                    done = model.stages[-1].summary.totalIterations < params["max_iter"]
+                models[run] = model
+        return models
+
+    # The largest forests first, as they take longest.
+    forests = [(run, params) for run, params in reversed(grid_settings()) if "num_trees" in params]
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        linear = pool.submit(regressions)
+        fits = {run: pool.submit(fit_forest, train, params["max_depth"], params["num_trees"],
+                                 leaf[params["max_depth"]]) for run, params in forests}
+        return linear.result() | {run: fit.result() for run, fit in fits.items()}

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomheat.operators import models as ML
@@ -48,23 +46,20 @@ def train_forest_tiers(spark: SparkSession, base_dir: str, max_depth: int = 10,
 def model_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test accuracy of all fourteen model settings and the best run.
 
-    The labelled snapshots are checkpointed once and shared by every fit.
-    Each family's regularisation is chosen once on the validation rooms (at
-    100 iterations, and at depth 10 with 20 trees) and used for all its runs.
+    The labelled snapshots are checkpointed once and shared by every fit. The
+    regularisation is chosen on the validation rooms, once for the regressions (at 100
+    iterations) and once for each depth of the forests (with 20 trees). Models are
+    scored on the distinct, weighted test rows, whose number is bounded.
     """
     labelled = checkpointed(_labelled(spark, base_dir))
     l2 = ML.select_setting(labelled, lambda t, r: ML.fit_logistic(t, 100, r), ML.L2_CHOICES)
-    leaf = ML.select_setting(labelled, lambda t, w: ML.fit_forest(t, 10, 20, w),
-                             ML.MIN_LEAF_WEIGHT_CHOICES)
-    train = checkpointed(ML.training_table(labelled).repartition(1))
-    scored = []
-    for run, params in ML.grid_settings():
-        if "max_iter" in params:
-            model = ML.fit_logistic(train, params["max_iter"], l2)
-        else:
-            model = ML.fit_forest(train, params["max_depth"], params["num_trees"], leaf)
-        scored.append(ML.score_test_rooms(model, labelled, run))
-    acc = ML.held_out_accuracy(reduce(DataFrame.unionByName, scored))
-    order = Window.orderBy(F.desc("accuracy"), F.asc("run"))
-    return acc.withColumn("best", F.row_number().over(order) == 1) \
-        .select("run", "n_test", "accuracy", "best")
+    leaf = {depth: ML.select_setting(labelled, lambda t, w: ML.fit_forest(t, depth, 20, w),
+                                     ML.MIN_LEAF_WEIGHT_CHOICES) for depth in ML.FOREST_DEPTHS}
+    models = ML.fit_grid(checkpointed(ML.training_table(labelled).repartition(1)), l2, leaf)
+    test = checkpointed(ML.training_table(labelled, "test").repartition(1))
+    n_test = int(test.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
+    scores = {run: ML.weighted_accuracy(model, test) for run, model in models.items()}
+    best = min(scores, key=lambda run: (-scores[run], run))
+    return spark.createDataFrame(
+        [(run, n_test, accuracy, run == best) for run, accuracy in scores.items()],
+        "run string, n_test bigint, accuracy double, best boolean")
