@@ -70,6 +70,13 @@ class _GidCollector(HTMLParser):
         if self._matches(tag) and self.attr in first:
             self.found.append(first[self.attr] or "")
 
+    def parse_marked_section(self, i, report=1):
+        """Read over sections with a keyword that HTML doesn't know, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
@@ -88,11 +95,8 @@ def find_attribute_values(html: str | None, path: tuple[str, ...] = ("div", "ul"
     if html is None:
         return []
     parser = _GidCollector(tuple(path), attr, container_class)
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:
-        pass
+    parser.feed(html)
+    parser.close()
     return parser.found
 
 

@@ -20,7 +20,7 @@ from roomheat.functions.text import tagged_tokens, words
 from roomheat.sources.workspace import checkpointed
 
 # Positions generated by one task at most, for a title repeated very often.
-POSITION_CHUNK = 100_000
+POSITION_CHUNK = 10_000
 
 
 def title_counts(snapshots: DataFrame, size: int = 200) -> DataFrame:
@@ -65,18 +65,22 @@ def batch_title_keys(keys: DataFrame, size: int = 200, skip: int = 1,
     hi = first + F.col("_c") - 1
     if not keep_tail:
         hi = F.least(hi, n_batches * size + skip - 1)
-    ranges = starts.where(lo <= hi).select("game_name", "day", "room_name",
+    ranges = starts.where(lo <= hi).select("game_name", "day", "room_name", "_c",
                                            lo.alias("_lo"), hi.alias("_hi"))
-    # A title repeated very often would otherwise be expanded by one task:
-    # cut each position range into chunks and spread the chunks first.
-    chunk = F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(POSITION_CHUNK)))
-    chunks = (ranges.select("game_name", "day", "room_name", "_hi", chunk.alias("_from"))
-              .repartition(n))
-    positions = chunks.select(
-        "game_name", "day", "room_name",
-        F.explode(F.sequence(F.col("_from"),
-                             F.least(F.col("_hi"), F.col("_from") + POSITION_CHUNK - 1)))
-        .alias("pos"))
+    often = F.col("_c") > POSITION_CHUNK
+    positions = ranges.where(~often).select(
+        "game_name", "day", "room_name", F.explode(F.sequence("_lo", "_hi")).alias("pos"))
+    if not ranged.where(often).isEmpty():
+        # A title repeated very often would otherwise be expanded by one task:
+        # cut its positions into chunks and spread the chunks first.
+        chunk = F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(POSITION_CHUNK)))
+        chunks = (ranges.where(often)
+                  .select("game_name", "day", "room_name", "_hi", chunk.alias("_from"))
+                  .repartition(n))
+        positions = positions.union(chunks.select(
+            "game_name", "day", "room_name",
+            F.explode(F.sequence(F.col("_from"),
+                                 F.least(F.col("_hi"), F.col("_from") + POSITION_CHUNK - 1)))))
     return positions.select(
         "game_name", F.floor((F.col("pos") - skip) / size).cast("int").alias("batch"),
         F.col("pos").cast("bigint"), "day", "room_name")

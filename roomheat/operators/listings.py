@@ -20,7 +20,9 @@ LISTING_URL = ("https://www.live.example/cache.php?m=LiveList&do=getLiveListByPa
 # Declared schema of a listing body. Every room field is read as a string so
 # that numbers and quoted numbers both survive; they are cast afterwards.
 # Elements are parsed one by one, so that an odd one does not lose the others.
-LISTING_BODY_SCHEMA = "data struct<datas: array<string>>"
+# A body is read as the first of two elements: one that ends early, or goes on
+# behind its end, does not leave the second in its place.
+LISTING_BODY_SCHEMA = "array<struct<data: struct<datas: array<string>>, end: int>>"
 LISTING_ROOM_SCHEMA = ("totalCount string, nick string, gameFullName string, roomName string, "
                        "profileRoom string")
 STRICT_JSON = {"allowSingleQuotes": "false"}
@@ -64,9 +66,10 @@ def listing_rooms(responses: DataFrame) -> DataFrame:
 
     A body that goes on behind its closing brace is no JSON.
     """
-    body = F.from_json(F.when(F.col("body").rlike(r"\}\s*$"), F.col("body")),
-                       LISTING_BODY_SCHEMA, STRICT_JSON)
-    return responses.withColumn("_datas", body["data"]["datas"])
+    read = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"end":1}]')), LISTING_BODY_SCHEMA,
+                       STRICT_JSON)
+    whole = (F.size(read) == 2) & (F.get(read, F.lit(1))["end"] == 1)
+    return responses.withColumn("_datas", F.when(whole, F.get(read, F.lit(0))["data"]["datas"]))
 
 
 def flatten_listings(responses: DataFrame) -> DataFrame:

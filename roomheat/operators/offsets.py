@@ -15,7 +15,11 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def classify_offset_records(log: DataFrame) -> DataFrame:
     """Every record with its parsed fields and a ``valid`` flag."""
-    v = F.try_parse_json(F.col("record"))
+    # Parsed as the first of two elements: text behind the record would leave one or three.
+    pair = F.try_parse_json(F.concat(F.lit("["), "record", F.lit(",1]")))
+    two = (F.try_variant_get(pair, "$[1]", "variant").isNotNull()
+           & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    v = F.when(two, F.try_variant_get(pair, "$[0]", "variant"))
 
     def kind(path: str):
         return F.schema_of_variant(F.try_variant_get(v, path, "variant"))

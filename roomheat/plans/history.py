@@ -10,7 +10,8 @@ from roomheat.plans.common import snapshots
 from roomheat.plans.listing_jobs import INGEST_LISTING_RESPONSES_SQL
 from roomheat.plans.snapshot_jobs import PARSE_SNAPSHOT_LINES_SQL
 from roomheat.plans.stream_jobs import STREAM_SNAPSHOT_INGEST_SQL, stream_snapshot_ingest
-from roomheat.sources.sinks import spread_by, write_partitions
+from roomheat.sources.sinks import spread_by
+from roomheat.sources.store import TableStore
 from roomheat.sources.tables import read_table
 from roomheat.sources.workspace import job_dir
 
@@ -18,15 +19,16 @@ from roomheat.sources.workspace import job_dir
 def merge_snapshot_feeds(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Every distinct sighting with its number of rows in each feed, stored by day.
 
-    A rerun to the same ``path`` replaces the days it writes.
+    A rerun to the same ``path`` replaces the whole history at once.
     """
     merged = merge_feeds({
         "n_responses": listing_snapshots(read_table(spark, base_dir, "listing_responses")),
         "n_lines": snapshots(spark, base_dir),
         "n_messages": stream_snapshot_ingest(spark, base_dir)})
-    path = path or job_dir(spark, "history")
-    write_partitions(spread_by(merged, ["day"]), path, ["day"])
-    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
+    store = TableStore(spark, path or job_dir(spark, "history"))
+    days = store.write_days(spread_by(merged, ["day"]), "history")
+    store.replace("history", days)
+    return store.read("history", days) if days else merged.limit(0)
 
 
 _SIGHTING = "day, hour, game_name, room_name, room_id, nick, room_hot"

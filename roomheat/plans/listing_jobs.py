@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from roomheat.operators import listings as G
 from roomheat.plans.common import REPORT_DAY
-from roomheat.sources.sinks import spread_by, write_partitions
+from roomheat.sources.sinks import cluster_by, spread_by, write_partitions
 from roomheat.sources.tables import read_table
 from roomheat.sources.workspace import checkpointed, job_dir
 
+#: A round of more responses is stored as several files.
+RESPONSES_PER_FILE = 20_000
+
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     # The directory is one page per fetch, a small table: parse it where it is read.
@@ -98,14 +101,20 @@ def drop_zero_heat(spark: SparkSession, base_dir: str) -> DataFrame:
 DROP_ZERO_HEAT_SQL = "WITH" + LISTINGS_SQL + "\nSELECT * FROM kept"
 
 
-def store_round_snapshots(rows: DataFrame, path: str) -> DataFrame:
-    """Store snapshot rows partitioned by day and hour, replacing those rounds.
+def store_rounds(responses: DataFrame, path: str) -> DataFrame:
+    """Store the responses' snapshots by day and hour, replacing those rounds.
 
-    Rows are grouped by round first, so a round is few files; a very large one
-    is written by several tasks.
+    A round is one file, or several where it has very many responses. Counting them
+    reads one column; their bodies are parsed once.
     """
-    write_partitions(spread_by(rows, ["day", "hour"]), path, ["day", "hour"])
-    return read_snapshot_table(rows.sparkSession, path)
+    pieces = (responses.groupBy(F.to_date("fetched_at").alias("day"),
+                                F.hour("fetched_at").cast("int").alias("hour"))
+              .agg(F.ceil(F.count("*") / RESPONSES_PER_FILE).alias("_pieces")))
+    rows = G.listing_snapshots(responses).join(F.broadcast(pieces), ["day", "hour"])
+    piece = F.pmod(F.xxhash64("room_id", "page"), F.col("_pieces"))
+    rows = cluster_by(rows.withColumn("_piece", piece), ["day", "hour", "_piece"])
+    write_partitions(rows.select(*G.SNAPSHOT_COLUMNS), path, ["day", "hour"])
+    return read_snapshot_table(responses.sparkSession, path)
 
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
@@ -115,8 +124,7 @@ def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_listing_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly ingest: listing responses into the snapshot table by day and hour."""
-    rows = G.listing_snapshots(_responses(spark, base_dir))
-    return store_round_snapshots(rows, job_dir(spark, "rounds"))
+    return store_rounds(_responses(spark, base_dir), job_dir(spark, "rounds"))
 
 
 INGEST_LISTING_RESPONSES_SQL = "WITH" + LISTINGS_SQL + """
@@ -166,7 +174,7 @@ def reload_round_overwrite(spark: SparkSession, base_dir: str, day: str = REPORT
     """
     responses = _responses(spark, base_dir)
     path = job_dir(spark, "rounds")
-    store_round_snapshots(G.listing_snapshots(responses), path)
+    store_rounds(responses, path)
     rounds = [(day, h) for h in range(24)]
     reload_rounds(responses, path, rounds)
     return reload_rounds(responses, path, rounds)

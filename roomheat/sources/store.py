@@ -1,6 +1,6 @@
-"""The folders a stream writes, and an index of those that count.
+"""Tables whose rows are replaced or added all at once.
 
-A batch writes its rows to new folders first. Then one small file, the next version
+A table is a set of folders, and an index names those that count. A batch writes its rows to new folders first. Then one small file, the next version
 of the index, names them all at once. What a crash leaves half done is in no index,
 so readers never see it and the batch is simply written again. Merging works the
 same way: rows are copied to new folders, and one version puts these in place of
@@ -30,7 +30,7 @@ _made: set[str] = set()
 _replaced: dict[str, list[str]] = {}
 
 
-class StreamStore:
+class TableStore:
     """Tables below ``path``, each a set of folders named in the index."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -135,6 +135,18 @@ class StreamStore:
 
         self.change(add)
 
+    def replace(self, table: str, folders: list[str]) -> None:
+        """Let ``folders`` be all of ``table``; what it was before is removed the next time."""
+        self.remove_replaced()
+        before: list[str] = []
+
+        def swap(index: dict) -> None:
+            before[:] = index["folders"].get(table, [])
+            index["folders"][table] = folders
+
+        self.change(swap)
+        _replaced.setdefault(self.path, []).extend("%s/%s" % (self.path, f) for f in before)
+
     def merge(self, daily: tuple[str, ...] = (), everything: bool = False,
               file_bytes: int = FILE_BYTES,
               combine: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:

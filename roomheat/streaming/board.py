@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomheat.operators import messages as M
 from roomheat.streaming.messages import MERGE_EVERY, process_batches
-from roomheat.streaming.store import StreamStore
+from roomheat.sources.store import TableStore
 
 SHOWN = ("day", "hour", "game_name", "room_name", "nick", "room_hot")
 RUN = "board"
@@ -40,7 +40,7 @@ def newest_states(changes: DataFrame) -> DataFrame:
 def start_board(stream: DataFrame, out_dir: str, seconds: int = 5, available_now: bool = False,
                 merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep the board below ``out_dir`` up to date with ``stream``."""
-    board = StreamStore(stream.sparkSession, out_dir)
+    board = TableStore(stream.sparkSession, out_dir)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         index = board.index()
@@ -58,4 +58,4 @@ def start_board(stream: DataFrame, out_dir: str, seconds: int = 5, available_now
 
 def read_board(spark: SparkSession, out_dir: str) -> DataFrame:
     """The board as of the last finished batch, one row per room."""
-    return newest_states(StreamStore(spark, out_dir).read("rooms")).drop("batch")
+    return newest_states(TableStore(spark, out_dir).read("rooms")).drop("batch")

@@ -31,7 +31,7 @@ from roomheat.functions import lines as L
 from roomheat.operators import hourly as H
 from roomheat.operators import messages as M
 from roomheat.sources.tables import MESSAGE_SCHEMA
-from roomheat.streaming.store import FILE_BYTES, StreamStore
+from roomheat.sources.store import FILE_BYTES, TableStore
 
 #: Tables whose merged files are kept by day.
 DAILY = ("snapshots",)
@@ -81,7 +81,7 @@ def unread(messages: DataFrame, stored: DataFrame) -> DataFrame:
                          "left_anti")
 
 
-def handle_batch(batch: DataFrame, batch_id: int, store: StreamStore, topic: str,
+def handle_batch(batch: DataFrame, batch_id: int, store: TableStore, topic: str,
                  run: str = "run") -> None:
     """Store one micro-batch's outputs, all of them or none.
 
@@ -153,7 +153,7 @@ def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: st
     next merge, for readers that have them open. Refuses to start when earlier runs
     recorded positions for another topic.
     """
-    store = StreamStore(stream.sparkSession, out_dir)
+    store = TableStore(stream.sparkSession, out_dir)
     others = [t for t in store.index()["topics"] if t != topic]
     if others:
         raise ValueError("saved positions in %s belong to topic %s, not %s"
@@ -175,13 +175,13 @@ def merge_stream_history(spark: SparkSession, out_dir: str, file_bytes: int = FI
 
     Small files that this process wrote are removed; those of others stay unread.
     """
-    store = StreamStore(spark, out_dir)
+    store = TableStore(spark, out_dir)
     store.merge(DAILY, everything=True, file_bytes=file_bytes, combine=COMBINED)
     store.remove_replaced()
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return StreamStore(spark, out_dir).read(name)
+    return TableStore(spark, out_dir).read(name)
 
 
 def stream_files_by_day(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -104,3 +104,9 @@ def test_unclosed_items_close_at_the_next_item():
     # Made-up directory markup with list items and links left open.
     page = '<div class="box-bd"><ul><li><a data-gid="1">A<li><a data-gid="2">B<a data-gid="3">C</ul></div>'
     assert find_attribute_values(page) == ["1", "2", "3"]
+
+
+def test_a_page_is_read_past_unknown_sections():
+    page = ('<div class="box-bd"><ul><li><a data-gid="1"></a></li></ul></div><![odd[ x ]]>'
+            '<div class="box-bd"><ul><li><a data-gid="2"></a></li></ul></div>')
+    assert find_attribute_values(page) == ["1", "2"]

@@ -30,7 +30,7 @@ def test_reload_replaces_chosen_rounds_only(spark, tmp_path):
     before = spark.createDataFrame([response(1, 7, 10), response(2, 8, 20), response(3, 9, 30)],
                                    schema)
     path = str(tmp_path / "rounds")
-    J.store_round_snapshots(G.listing_snapshots(before), path)
+    J.store_rounds(before, path)
     # round 7 now has new heat, round 8 lost its rows, round 9 is not reloaded
     now = spark.createDataFrame([response(1, 7, 11), response(3, 9, 31)], schema)
     rounds = [("2020-01-01", 7), ("2020-01-01", 8)]

@@ -1,13 +1,17 @@
 """Stored tables keep what earlier runs put there."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from roomheat.operators import listings as G
+from roomheat.operators.offsets import classify_offset_records
 from roomheat.operators.tiers import kmeans_heat_tiers
+from roomheat.plans import listing_jobs
 from roomheat.plans.common import snapshots
-from roomheat.plans.listing_jobs import store_round_snapshots
+from roomheat.plans.history import merge_snapshot_feeds
+from roomheat.plans.listing_jobs import store_rounds
 from roomheat.plans.snapshot_jobs import store_snapshot_lines
 from roomheat.sources.tables import read_table
 from roomheat.streaming import messages as M
@@ -36,12 +40,13 @@ def test_a_first_round_without_rows(spark, tmp_path):
     failed = spark.createDataFrame(
         [(1, "u?gameId=1&page=1", 500, dt.datetime(2020, 1, 5, 21), None)],
         "response_id long, url string, status int, fetched_at timestamp_ntz, body string")
-    assert store_round_snapshots(G.listing_snapshots(failed), str(tmp_path / "rounds")).count() == 0
+    assert store_rounds(failed, str(tmp_path / "rounds")).count() == 0
 
 
 def test_listing_elements_are_parsed_one_by_one(spark):
     # Bodies made up for the test, two of them deliberately broken.
-    bodies = ['{"data":{"datas":[1,{"nick":"a","totalCount":5}]}}',
+    good = '{"data":{"datas":[1,{"nick":"a","totalCount":5}]}}'
+    bodies = [good, good + '{"x":1}', good + " junk }", good + ',{"end":1}', good + "]", "",
               "{'data':{'datas':[{'nick':'b'}]}}", '{"data":{"datas":[{"nick":"c"}]}}<html>']
     rows = spark.createDataFrame(
         [(n, "u?gameId=1&page=1", 200, dt.datetime(2020, 1, 5, 21), b)
@@ -51,7 +56,7 @@ def test_listing_elements_are_parsed_one_by_one(spark):
     assert [(r.response_id, r.elem, r.nick, r.room_hot) for r in found] == [
         (0, 0, None, None), (0, 1, "a", 5)]
     health = G.listing_fetch_health(rows).first()
-    assert (health.n_bad_body, health.n_rooms) == (2, 2)
+    assert (health.n_bad_body, health.n_rooms) == (7, 2)
 
 
 def test_a_day_range_reaches_the_scan(spark, sf001):
@@ -96,3 +101,41 @@ def test_close_heats_are_told_apart_beside_a_far_one(spark):
                                  "room_id long, day date, hour int, room_hot long")
     labels = {r.room_hot: r.label for r in kmeans_heat_tiers(rows).collect()}
     assert [labels[h] for h in heats] == [0, 4, 3, 1, 5, 2]
+
+
+def test_a_rerun_replaces_the_whole_history(spark, sf001, tmp_path):
+    fewer, path = str(tmp_path / "fewer"), str(tmp_path / "history")
+    os.mkdir(fewer)
+    for name in ("listing_responses", "messages"):
+        os.symlink("%s/%s.parquet" % (sf001, name), "%s/%s.parquet" % (fewer, name))
+    lines = read_table(spark, sf001, "snapshot_lines").where(F.col("value") < "2020-02")
+    lines.write.parquet(fewer + "/snapshot_lines.parquet")
+    first = merge_snapshot_feeds(spark, sf001, path)
+    assert first.agg(F.sum("n_lines")).first()[0] == snapshots(spark, sf001).count()
+    again = merge_snapshot_feeds(spark, fewer, path)
+    assert again.agg(F.sum("n_lines")).first()[0] == snapshots(spark, fewer).count() > 0
+    # What the first run returned can still be read until the next one.
+    assert first.count() > again.count()
+
+
+def test_a_large_round_is_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
+    responses = read_table(spark, sf001, "listing_responses").withColumn(
+        "fetched_at", F.lit(dt.datetime(2020, 1, 5, 21)).cast("timestamp_ntz"))
+    whole = store_rounds(responses, str(tmp_path / "whole"))
+    monkeypatch.setattr(listing_jobs, "RESPONSES_PER_FILE", 1)
+    split = store_rounds(responses, str(tmp_path / "split"))
+    assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0
+    files = [rows.select("day", "hour", F.input_file_name()).distinct().groupBy("day", "hour")
+             .count().agg(F.max("count")).first()[0] for rows in (whole, split)]
+    assert files[0] == 1 < files[1]
+
+
+def test_offset_records_end_with_the_record(spark):
+    # Records made up for the test, all but the first and the last deliberately broken.
+    good = '{"topic":"t","partition":0,"fromOffset":0,"untilOffset":5}'
+    records = [good, good + " junk", good + "{}", good + ",1", good + "]", "", None,
+               " %s\n" % good]
+    log = spark.createDataFrame(list(enumerate(records)), "record_id long, record string").withColumn(
+        "saved_at", F.lit(dt.datetime(2020, 1, 5)))
+    found = classify_offset_records(log).where("valid").select("record_id").collect()
+    assert [r.record_id for r in found] == [0, len(records) - 1]

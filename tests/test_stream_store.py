@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomheat.sources.tables import read_table
 from roomheat.streaming import board as B
 from roomheat.streaming import messages as M
-from roomheat.streaming.store import StreamStore
+from roomheat.sources.store import TableStore
 
 TOPIC = "room-heat"
 POSITION = ["topic", "partition", "offset"]
@@ -55,8 +55,8 @@ def test_a_crash_and_a_new_checkpoint_repeat_and_lose_nothing(spark, landing, tm
                                                               lost):
     """The third batch breaks off at its first, fourth or last table, or before it is finished."""
     out, written = str(tmp_path / "out"), []
-    whole = StreamStore.write
-    finish = StreamStore.finish
+    whole = TableStore.write
+    finish = TableStore.finish
 
     def write(self, rows, table, *kind):
         written.append(table)
@@ -69,8 +69,8 @@ def test_a_crash_and_a_new_checkpoint_repeat_and_lose_nothing(spark, landing, tm
             raise OSError("made up for the test")
         finish(self, number, *others)
 
-    monkeypatch.setattr(StreamStore, "write", write)
-    monkeypatch.setattr(StreamStore, "finish", finish_or_fail)
+    monkeypatch.setattr(TableStore, "write", write)
+    monkeypatch.setattr(TableStore, "finish", finish_or_fail)
     with pytest.raises(Exception, match="made up"):
         consume(spark, landing, out, str(tmp_path / "first"))
     monkeypatch.undo()
@@ -84,16 +84,16 @@ def test_merging_changes_nothing_for_readers(spark, landing, tmp_path):
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     consume(spark, landing, out, checkpoint)
     before = contents(spark, out)
-    small = StreamStore(spark, out).index()["folders"]
+    small = TableStore(spark, out).index()["folders"]
     M.merge_stream_history(spark, out)
     assert contents(spark, out) == before
     days = M.stream_files_by_day(spark, out)
     assert days.where("n_files > 1").count() == 0
     assert days.agg(F.sum("n_rows")).first()[0] == len(before[0])
-    merged = StreamStore(spark, out).index()
+    merged = TableStore(spark, out).index()
     assert not any(os.path.exists(os.path.join(out, f)) for fs in small.values() for f in fs)
     M.merge_stream_history(spark, out)
-    assert StreamStore(spark, out).index() == merged
+    assert TableStore(spark, out).index() == merged
     consume(spark, landing, out, checkpoint)
     consume(spark, landing, out, str(tmp_path / "other"))
     assert contents(spark, out)[0] == before[0]
@@ -113,13 +113,13 @@ def test_the_stream_merges_its_own_batches(spark, landing, tmp_path):
     consume(spark, landing, plain, None)
     consume(spark, landing, merging, None, merge_every=2)
     assert contents(spark, merging) == contents(spark, plain)
-    assert len(StreamStore(spark, merging).index()["folders"]["raw"]) == 3
+    assert len(TableStore(spark, merging).index()["folders"]["raw"]) == 3
 
 
 def test_an_unfinished_index_is_passed_over(spark, landing, tmp_path):
     out = str(tmp_path / "out")
     consume(spark, landing, out, None)
-    store = StreamStore(spark, out)
+    store = TableStore(spark, out)
     before, version = store.index(), store._versions()[-1]
     with open("%s/_index/%010d.json" % (out, version + 1), "w") as torn:
         torn.write('{"batches": 1')
@@ -137,4 +137,4 @@ def test_the_board_is_merged_to_one_row_a_room(spark, landing, tmp_path):
     merged = str(tmp_path / "merged")
     rooms = board(merged, 6)
     assert rooms == board(str(tmp_path / "plain"), 100)
-    assert StreamStore(spark, merged).read("rooms").count() == len(rooms)
+    assert TableStore(spark, merged).read("rooms").count() == len(rooms)
