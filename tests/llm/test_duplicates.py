@@ -83,8 +83,29 @@ def test_links_across_cells_are_found(spark, monkeypatch):
     table = spark.createDataFrame(
         [(n, [float(np.cos(a)), float(np.sin(a))], 1) for n, a in enumerate(angles)],
         "vec_id long, embedding array<double>, label int")
-    found = embedding_duplicates.linked_vectors(table).collect()
-    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(0, 1, 0), (1, 1, 0)]
+    for nearest in (2, None):
+        found = embedding_duplicates.linked_vectors(table, nearest).collect()
+        assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+            (0, 1, 0), (1, 1, 0)]
+
+
+def test_nearest_cells_find_planted_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "PER_CELL", 60)
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(1200, 16))
+    near = base[::4] + rng.normal(size=(300, 16)) * 0.25
+    vectors = np.concatenate([base, near])
+    table = spark.createDataFrame([(n, v.tolist(), 1) for n, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    exact = {r.vec_id: r.n_links for r in embedding_duplicates.linked_vectors(table, None).collect()}
+    assert [exact[n] for n in range(len(vectors))] == expected.tolist()
+    found = {r.vec_id: r.n_links for r in embedding_duplicates.linked_vectors(table).collect()}
+    assert all(found[n] <= links for n, links in exact.items())
+    asked = [n for n in exact if n % 100 == 0]
+    assert sum(found[n] for n in asked) >= 0.9 * sum(exact[n] for n in asked) > 0
+    assert sum(found.values()) >= 0.95 * expected.sum() > 200
 
 
 def test_components_of_a_long_chain(spark):
