@@ -123,9 +123,12 @@ def compare(rows: pd.DataFrame) -> pd.DataFrame:
     np.fill_diagonal(linked, False)
     if left != right:
         linked &= block[:, None] != block[None, :]
+    searched, by = np.concatenate(rows["searched"]), np.repeat(
+        np.arange(len(rows)), rows["searched"].map(len))
     for lower in np.unique(own[own < cell]):
-        there, visits = own == lower, np.array([lower in s for s in rows["searched"]])
-        counted = (own == cell) & visits
+        there, counted = own == lower, np.zeros(len(rows), bool)
+        counted[by[searched == lower]] = True
+        counted &= own == cell
         linked[np.ix_(counted, there)] = linked[np.ix_(there, counted)] = False
     names = rows["vector"].to_numpy()
     found = pd.DataFrame({"vector": names, "links": linked @ rows["copies"].to_numpy(),
