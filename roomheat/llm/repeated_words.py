@@ -108,10 +108,11 @@ def repeated_places(docs: DataFrame, width: int) -> DataFrame:
     texts = (docs.where(may_hold(suspects)).withColumn("text_key", text_key())
              .select("text", "text_key", F.col("doc_id").cast("long"))
              .join(suspects, ["text_key", "doc_id"]))
-    windows = chosen_windows(texts, width)
-    firsts = (windows.groupBy("window")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("window", "first"))
+    windows = stored(chosen_windows(texts, width), "repeated-words")
+    # Stored, so that the join may split a window that very many texts share.
+    firsts = stored(windows.groupBy("window")
+                    .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").select("window", "first"), "repeated-words")
     return windows.join(firsts, "window").where("doc_id > first").select("text_key", "place")
 
 
