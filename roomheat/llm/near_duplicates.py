@@ -198,7 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     it is its own component; repeated rows are linked with each other.
     """
     sets = stored(prefixes(docs, frequent_shingles(docs)), "shingles")
-    families = components(candidate_links(sets.where("class is not null")))
+    # Copies of a set would only repeat its prefix.
+    classes = sets.where("class is not null").dropDuplicates(["class"])
+    families = components(candidate_links(classes.select("class", "n_shingles", "prefix")))
     families = families.select(F.col("node").alias("class"), F.col("component").alias("family"))
     firsts = sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     members = firsts.join(families, "class")
