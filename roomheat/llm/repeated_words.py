@@ -29,6 +29,8 @@ from roomheat.llm.words import hashed_words
 WIDTH = 50
 #: Words of the short runs that anchor a window.
 RUN = 8
+#: Texts that are read together.
+TEXTS = 64
 SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 
@@ -55,7 +57,7 @@ def text_anchors(docs: DataFrame, width: int) -> DataFrame:
     run = min(RUN, width)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in small_batches(b)):
+        for batch in (part for b in batches for part in small_batches(b, TEXTS)):
             prints, at, first = windows_of(batch.column("text").to_pylist(), width)
             if not len(at):
                 continue
@@ -79,7 +81,7 @@ def text_anchors(docs: DataFrame, width: int) -> DataFrame:
 def chosen_windows(texts: DataFrame, width: int) -> DataFrame:
     """``window, text_key, doc_id, place`` for the windows listed in ``places``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in small_batches(b)):
+        for batch in (part for b in batches for part in small_batches(b, TEXTS)):
             prints, _, begin = windows_of(batch.column("text").to_pylist(), width)
             places = batch.column("places")
             text = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy())
