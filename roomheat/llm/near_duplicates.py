@@ -6,9 +6,12 @@ joined:
 
 1. Documents with the same set form a class, which is compared once.
 2. A class whose prefix shares too few shingles with others can have no link.
-3. Of the rest, two classes are candidates if their prefixes share enough. A
-   shingle in many prefixes makes no pairs; it ties those classes together that
-   might share nothing else, so that no large group is written out as pairs.
+3. Of the rest, two classes are candidates if their sizes allow a link, their
+   prefixes share enough, what follows the last shared shingle is long enough
+   (positional filter), and the two sets are spread alike over ranges of shingles
+   (suffix filter). A shingle in many prefixes makes no pairs; it ties those
+   classes together that might share nothing else, so that no large group is
+   written out as pairs.
 4. Candidates connected with each other form a family. Inside a family every
    pair of sets is compared exactly, once, in blocks.
 
@@ -40,6 +43,8 @@ NOTED_FROM = 3
 FREQUENT_SHARE = 1e-6
 FREQUENT_FROM = 30
 COLUMNS_AT_ONCE = 4096
+#: Equal ranges of shingles whose sizes the suffix filter compares, as a power of two.
+RANGE_BITS = 6
 
 
 def least_overlap(n: int) -> int:
@@ -87,7 +92,11 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, class, prefix``: each set's size, its own hash and its first shingles."""
+    """``doc_id, n_shingles, class, prefix, ranges`` of each set.
+
+    ``class`` is the hash of the whole set, ``prefix`` its first shingles in their
+    order, and ``ranges`` how many of all its shingles lie in each range of values.
+    """
     by_value = np.argsort(frequent.view(np.uint64))
     values = frequent.view(np.uint64)[by_value]
 
@@ -108,11 +117,18 @@ def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([set_hash(s) for s in sets], pa.int64()),
-                     pa.array([prefix(s) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "class", "prefix"])
+                     pa.array([prefix(s) for s in sets], pa.list_(pa.int64())),
+                     pa.array([range_sizes(s) for s in sets], pa.list_(pa.int32()))],
+                    ["doc_id", "n_shingles", "class", "prefix", "ranges"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, class long, prefix array<long>")
+        run, "doc_id long, n_shingles long, class long, prefix array<long>, ranges array<int>")
+
+
+def range_sizes(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles have each value of their first ``RANGE_BITS`` bits."""
+    first_bits = (shingles >> np.uint64(64 - RANGE_BITS)).astype(np.int64)
+    return np.bincount(first_bits, minlength=1 << RANGE_BITS).astype(np.int32)
 
 
 def set_hash(shingles: np.ndarray) -> int | None:
@@ -128,16 +144,22 @@ def seen(n: Column) -> Column:
     return F.least(F.ceil(n * LEAST / OF), 3 + F.floor(n / 12))
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that connect any two classes which may be linked."""
+def may_link(overlap: Column, n: Column, m: Column) -> Column:
+    """Whether sets of ``n`` and ``m`` are linked if they share ``overlap`` shingles."""
+    return overlap * (OF + LEAST) >= (n + m) * LEAST
+
+
+def candidate_links(classes: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that connect any two classes which may be linked.
+
+    ``classes`` has one row of ``class, n_shingles, prefix, ranges`` for each class.
+    """
     by_shingle, by_class = Window.partitionBy("shingle"), Window.partitionBy("class")
-    rows = sets.select("class", "n_shingles", F.explode("prefix").alias("shingle"))
+    rows = classes.select("class", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
     shared = (rows.withColumn("low", F.min("class").over(by_shingle))
               .withColumn("high", F.max("class").over(by_shingle)).where("low != high"))
     enough = seen(F.ceil(F.col("n_shingles") * LEAST / OF))
-    able = stored(shared.select("class", "n_shingles", "shingle").repartition("class")
-                  .dropDuplicates(["class", "shingle"])
-                  .withColumn("common", F.count("*").over(by_class))
+    able = stored(shared.drop("low", "high").withColumn("common", F.count("*").over(by_class))
                   .where(F.col("common") >= enough).drop("common"), "prefixes")
     spread = stored(able.withColumn("classes", F.count("*").over(by_shingle)).withColumn(
         "low", F.min("class").over(by_shingle)), "prefixes")
@@ -148,18 +170,27 @@ def candidate_links(sets: DataFrame) -> DataFrame:
                                     F.col("class") == F.col("of"))
             .where(F.col("common") >= enough)
             .select(F.col("class").alias("a"), F.col("low").alias("b")).distinct())
-    member = F.struct("class", "n_shingles", F.coalesce("common", F.lit(0)).alias("common"))
+    member = F.struct("class", "n_shingles", F.coalesce("common", F.lit(0)).alias("common"), "at")
     lists = (spread.where(F.col("classes").between(2, PAIRED_CLASSES))
              .join(common, "class", "left").groupBy("shingle")
              .agg(F.sort_array(F.collect_list(member)).alias("of")))
-    pairs = (lists.select(F.posexplode("of").alias("at", "x"), "of")
-             .select("x", F.explode(F.expr("slice(of, at + 2, size(of))")).alias("y"))
+    pairs = (lists.select(F.posexplode("of").alias("place", "x"), "of")
+             .select("x", F.explode(F.expr("slice(of, place + 2, size(of))")).alias("y"))
              .where(F.least("x.n_shingles", "y.n_shingles") * OF
                     >= F.greatest("x.n_shingles", "y.n_shingles") * LEAST)
              .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"),
-                      (seen(F.least("x.n_shingles", "y.n_shingles"))
-                       - F.least("x.common", "y.common")).alias("least"))
-             .count().where("count >= least"))
+                      F.col("x.n_shingles").alias("n"), F.col("y.n_shingles").alias("m"),
+                      F.least("x.common", "y.common").alias("unpaired"))
+             .agg(F.count("*").alias("paired"),
+                  F.min(F.least(F.col("x.n_shingles") - F.col("x.at"),
+                                F.col("y.n_shingles") - F.col("y.at")) - 1).alias("after")))
+    shares = F.col("paired") + F.col("unpaired")
+    pairs = pairs.where((shares >= seen(F.least("n", "m")))
+                        & may_link(shares + F.col("after"), F.col("n"), F.col("m")))
+    ranges = classes.select("class", "ranges")
+    pairs = (pairs.join(ranges.toDF("a", "of_a"), "a").join(ranges.toDF("b", "of_b"), "b")
+             .where(may_link(F.expr("aggregate(zip_with(of_a, of_b, (i, j) -> least(i, j)), 0, "
+                                    "(total, i) -> total + i)"), F.col("n"), F.col("m"))))
     return tied.union(pairs.select("a", "b"))
 
 
@@ -198,9 +229,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     it is its own component; repeated rows are linked with each other.
     """
     sets = stored(prefixes(docs, frequent_shingles(docs)), "shingles")
-    families = components(candidate_links(sets.where("class is not null")))
+    # Copies of a set would only repeat its prefix.
+    classes = stored(sets.where("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in
+                                           ("n_shingles", "prefix", "ranges"))), "classes")
+    families = components(candidate_links(classes))
     families = families.select(F.col("node").alias("class"), F.col("component").alias("family"))
-    firsts = sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    firsts = classes.select("class", "doc_id")
     members = firsts.join(families, "class")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
     # Other texts under the same id come along, and are told apart in compare().

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -39,6 +40,28 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.where("doc_id = 0").count() == 1
 
 
+@pytest.mark.parametrize("paired", [2, 32])
+def test_links_at_the_least_similarity_are_found(spark, monkeypatch, paired):
+    monkeypatch.setattr(near_duplicates, "PAIRED_CLASSES", paired)
+    rng, texts = random.Random(8), []
+    for n in range(40):
+        words = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([12, 40, 110, 300]))]
+        texts.append(" ".join(words))
+        for edits in range(1, 2 + len(words) // 20):
+            edited = words + ["more"] * (edits % 3)
+            for at in rng.sample(range(len(words)), edits):
+                edited[at] = "x"
+            texts.append(" ".join(edited))
+    sets = [shingles(text) for text in texts]
+    linked = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+              if 4 * len(a & b) >= 3 * len(a | b)}
+    assert len(texts) + 50 < len(linked) < len(texts) ** 2 / 10
+    least = least_linked(range(len(texts)), lambda i, j: (i, j) in linked)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(table).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
+
+
 @pytest.mark.parametrize("length", [60, 400])
 def test_repeats_match_every_window(docs, length):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
