@@ -17,7 +17,7 @@ import codecs
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,6 +38,8 @@ MARKS = ".,;:!?"
 REMEMBERED_PIECES = 1 << 19
 LONGEST_REMEMBERED = 64
 SLICE_CHARS = 1 << 20
+#: Tokens whose bytes are decoded at once.
+READ_TOGETHER = 4096
 
 
 def byte_symbols() -> list[str]:
@@ -97,9 +99,12 @@ class Transducer:
         self.specials = regex.compile("(%s)" % "|".join(
             regex.escape(t) for t in sorted(self.special, key=len, reverse=True)))
         self.strings = {i: s for s, i in (vocab | self.special).items()}
-        self.byte_of = {s: b for b, s in enumerate(symbols)}
-        #: Bytes of the tokens read so far, filled in as they come up.
-        self.bytes_read = {}
+        byte_of = {s: b for b, s in enumerate(symbols)}
+        self.is_special = np.zeros(max(self.strings) + 1, bool)
+        self.is_special[list(self.special.values())] = True
+        self.bytes_of = {
+            i: bytes(byte_of[c] for c in s.removesuffix(WORD_END)) + b" " * s.endswith(WORD_END)
+            for i, s in self.strings.items() if not self.is_special[i]}
         self.raw = [i.to_bytes(4, "little") for i in range(max(self.strings) + 1)]
         self.marks = {m: self.raw[vocab[m + WORD_END]] for m in MARKS}
         self.recent: dict[str, bytes] = {}
@@ -187,21 +192,17 @@ class Transducer:
         """The decoded text: this tokenizer has no decoder, so tokens are set apart by blanks."""
         return " ".join(map(self.strings.__getitem__, ids.tolist()))
 
-    def read(self, ids: Iterable[int]) -> Iterator[str]:
+    def read(self, ids: np.ndarray) -> Iterator[str]:
         """Readable text: bytes put together to characters, word ends as blanks."""
-        state = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            raw = self.bytes_read.get(i)
-            if raw is None:
-                token = self.strings[i]
-                if token in self.special:
-                    yield state.decode(b"", final=True) + token
-                    state.reset()
-                    continue
-                raw = bytes(self.byte_of[s] for s in token.removesuffix(WORD_END))
-                self.bytes_read[i] = raw = raw + b" " * token.endswith(WORD_END)
-            yield state.decode(raw)
-        yield state.decode(b"", final=True)
+        state, start = codecs.getincrementaldecoder("utf-8")("replace"), 0
+        for end in [*np.flatnonzero(self.is_special[ids]).tolist(), len(ids)]:
+            for at in range(start, end, READ_TOGETHER):
+                run = ids[at:min(at + READ_TOGETHER, end)].tolist()
+                yield state.decode(b"".join(map(self.bytes_of.__getitem__, run)))
+            yield state.decode(b"", final=True)
+            if end < len(ids):
+                yield self.strings[int(ids[end])]
+            start = end + 1
 
 
 def slices(text: str) -> Iterator[str]:
@@ -259,7 +260,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         for doc_ids, ids in encode_texts(batches, spec):
             numbers = [np.frombuffer(x, "<u4") for x in ids]
             text = [code.spell(x) for x in numbers]
-            readable = ["".join(code.read(x.tolist())) for x in numbers]
+            readable = ["".join(code.read(x)) for x in numbers]
             yield pa.RecordBatch.from_arrays(
                 [doc_ids, pa.array(ids, pa.binary()), pa.array(text, pa.string()),
                  pa.array(readable, pa.string())], ["doc_id", "ids", "decoded", "readable"])
@@ -279,9 +280,10 @@ def n_ids(ids: str | Column) -> Column:
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many tokens each document has, with digests of its ids and of their decoding."""
+    """How many tokens each document has, with digests of its ids, their decoding and their readable text."""
     coded = encode_documents(documents(spark, sf_dir), tokenizer_path())
     return coded.select(
         "doc_id", n_ids("ids").cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("readable").cast("binary"), 256).alias("readable_sha256"))

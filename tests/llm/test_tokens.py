@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,7 +40,19 @@ def test_words_longer_than_the_window(code, library, letters):
 
 def test_reading_puts_characters_together(code):
     ids = np.frombuffer(b"".join(code.encode("é漢字 🎉 word")), "<u4")
-    assert "".join(code.read(ids.tolist())) == "é漢字 🎉 word "
+    assert "".join(code.read(ids)) == "é漢字 🎉 word "
+
+
+def test_reading_in_runs(code, monkeypatch):
+    text = "é漢字 🎉<|endoftext|>word é<|endoftext|>"
+    ids = np.frombuffer(b"".join(code.encode(text)), "<u4")
+    whole = "".join(code.read(ids))
+    monkeypatch.setattr(bpe, "READ_TOGETHER", 1)
+    assert "".join(code.read(ids)) == whole == "é漢字 🎉 <|endoftext|>word é <|endoftext|>"
+    # Half a character before a special token is not carried over it.
+    broken = np.array([code.inner[0xC3], code.special["<|endoftext|>"], code.final[0xA9]], "<u4")
+    assert "".join(code.read(broken)) == "\ufffd<|endoftext|>\ufffd "
+    assert "".join(code.read(ids[:0])) == ""
 
 
 def test_documents_are_decoded_to_readable_text(spark):
@@ -58,9 +71,24 @@ def test_pieces_cover_every_id_once(docs, library):
         assert [at for at, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
     sizes = [sum(n for _, n in parts) for parts in windows.values()]
     assert all(n == 256 or n & (n - 1) == 0 for n in sizes)
-    texts = [r.text or "" for r in docs.collect()]
-    assert sum(sizes) == sum(len(e.ids) + 1 for e in library.encode_batch(
-        texts, add_special_tokens=False))
+    found, document = Counter(), []
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.start == len(document)
+        document += np.frombuffer(p.ids, "<u4").tolist()
+        assert len(p.ids) == 4 * p.length and len(document) <= p.doc_tokens
+        if len(document) == p.doc_tokens:
+            found[p.doc_id, tuple(document)] += 1
+            document = []
+    assert not document
+    assert found == Counter(
+        (r.doc_id, (*library.encode(r.text or "", add_special_tokens=False).ids, packing.END_ID))
+        for r in docs.collect())
+
+
+def test_no_documents(docs):
+    nothing = docs.limit(0)
+    assert packing.pack_texts(nothing, bpe.tokenizer_path()).count() == 0
+    assert bpe.encode_documents(nothing, bpe.tokenizer_path()).count() == 0
 
 
 def test_counting_goes_on_over_files(spark, tmp_path):
