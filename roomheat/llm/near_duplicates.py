@@ -230,9 +230,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sets = stored(prefixes(docs, frequent_shingles(docs)), "shingles")
     # Copies of a set would only repeat its prefix.
-    classes = stored(sets.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in
-                                           ("n_shingles", "prefix", "ranges"))), "classes")
+    classes = sets.where("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"),
+        *(F.first(c).alias(c) for c in ("n_shingles", "prefix", "ranges")))
     families = components(candidate_links(classes))
     families = families.select(F.col("node").alias("class"), F.col("component").alias("family"))
     firsts = classes.select("class", "doc_id")
