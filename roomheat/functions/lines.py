@@ -41,6 +41,18 @@ def split_fields(value: Column) -> Column:
     return F.split(strip_one_cr(value), "&", -1)
 
 
+def rejoin_title(fields: Column) -> Column:
+    """The fields of a snapshot line whose title holds ``&``, with the title whole again.
+
+    Only titles are free text with separators in them, so the first four and the last
+    three fields are what they seem and all others belong to the title.
+    """
+    n = F.size(fields)
+    title = F.array(F.array_join(F.slice(fields, F.lit(5), n - 7), "&"))
+    return F.when(n > SNAPSHOT_FIELDS, F.concat(F.slice(fields, 1, 4), title, F.slice(fields, -3, 3))) \
+        .otherwise(fields)
+
+
 def digits_as(field: Column, type_name: str) -> Column:
     """A field of plain decimal digits cast to ``type_name``; null otherwise."""
     return F.when(field.rlike(DIGITS), field.try_cast(type_name))

@@ -30,15 +30,19 @@ UNICODE_WHITE_SPACE = (
 )
 
 
+def trimmed_name(name: Column) -> Column:
+    """A category name without the Unicode white space around it."""
+    return F.regexp_replace(
+        name, r"^[%s]+|[%s]+\z" % (UNICODE_WHITE_SPACE, UNICODE_WHITE_SPACE), "")
+
+
 def canonical_name(name: Column) -> Column:
     """A category name trimmed of Unicode white space and lower-cased letter by letter.
 
     ``lower`` looks at the neighbours of a capital sigma and turns a dotted
     capital I into two characters, so these two letters are replaced first.
     """
-    trimmed = F.regexp_replace(
-        name, r"^[%s]+|[%s]+\z" % (UNICODE_WHITE_SPACE, UNICODE_WHITE_SPACE), "")
-    return F.lower(F.translate(trimmed, "\u03a3\u0130", "\u03c3i"))
+    return F.lower(F.translate(trimmed_name(name), "\u03a3\u0130", "\u03c3i"))
 
 
 def tagged_tokens(text: Column) -> Column:

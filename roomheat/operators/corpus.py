@@ -173,3 +173,25 @@ def term_frequency_by_category(snapshots: DataFrame) -> DataFrame:
     return (per_title.groupBy("game_name", "term")
             .agg(F.sum(F.col("_occ") * F.col("_c")).cast("bigint").alias("n"),
                  F.sum("_c").cast("bigint").alias("n_titles")))
+
+
+def title_word_lift(snapshots: DataFrame) -> DataFrame:
+    """How much hotter rooms are under titles with a term than under their other titles.
+
+    Each room is compared with itself only, so a term isn't credited with the rooms
+    that like to use it. ``lift`` is the mean, over the ``n_rooms`` that were seen both
+    with the term and without it, of mean heat with it by mean heat without it.
+
+    Titles are collapsed to one row a room first. The heat without a term is what
+    remains of the room's total, so no room is paired with its other titles.
+    """
+    titles = (snapshots.where(F.col("room_hot") > 0).groupBy("room_id", "room_name")
+              .agg(F.sum("room_hot").alias("hot"), F.count(F.lit(1)).alias("n")))
+    rooms = titles.groupBy("room_id").agg(F.sum("hot").alias("all_hot"), F.sum("n").alias("all_n"))
+    terms = F.array_distinct(words(tagged_tokens(F.col("room_name"))))
+    with_term = (titles.select("room_id", "hot", "n", F.explode(terms).alias("term"))
+                 .groupBy("room_id", "term").agg(F.sum("hot").alias("hot"), F.sum("n").alias("n")))
+    without_hot, without_n = F.col("all_hot") - F.col("hot"), F.col("all_n") - F.col("n")
+    own_lift = (F.col("hot") / F.col("n")) / (without_hot / without_n)
+    return (with_term.join(rooms, "room_id").where(without_n > 0)
+            .groupBy("term").agg(F.count(F.lit(1)).alias("n_rooms"), F.avg(own_lift).alias("lift")))

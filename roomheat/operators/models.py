@@ -145,18 +145,28 @@ def select_and_fit(labelled: DataFrame, fit, choices) -> PipelineModel:
     return fit(checkpointed(training_table(labelled).repartition(1)), best)
 
 
+def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Labelled rows with the tier that ``model`` predicts, unseen categories included."""
+    return (model.transform(with_crosses(with_features(rows)))
+            .withColumn("prediction", F.col("prediction").cast("int")))
+
+
 def score_test_rooms(model: PipelineModel, labelled: DataFrame, run: str) -> DataFrame:
     """Predictions for every held-out snapshot, as ``run, room_id, day, hour, label, prediction``."""
-    test = with_crosses(with_features(labelled).where(F.col("is_test")))
-    scored = model.transform(test)
+    scored = score_rows(model, labelled.where(F.pmod(F.col("room_id"), F.lit(5)) == 0))
     return scored.select(F.lit(run).alias("run"), "room_id", "day", "hour",
-                         F.col("label").cast("int"), F.col("prediction").cast("int"))
+                         F.col("label").cast("int"), "prediction")
+
+
+def fit_logistic_tiers(labelled: DataFrame, max_iter: int = 100) -> PipelineModel:
+    """Logistic regression on the training rooms, its penalty chosen on the validation rooms."""
+    return select_and_fit(labelled, lambda t, reg: fit_logistic(t, max_iter, reg), L2_CHOICES)
 
 
 def train_logistic_tiers(labelled: DataFrame, max_iter: int = 100) -> DataFrame:
     """Fit logistic regression on training rooms and score the held-out rooms."""
-    model = select_and_fit(labelled, lambda t, reg: fit_logistic(t, max_iter, reg), L2_CHOICES)
-    return score_test_rooms(model, labelled, "lrmlres%d" % max_iter)
+    return score_test_rooms(fit_logistic_tiers(labelled, max_iter), labelled,
+                            "lrmlres%d" % max_iter)
 
 
 def train_forest_tiers(labelled: DataFrame, max_depth: int = 10,

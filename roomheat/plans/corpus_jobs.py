@@ -182,3 +182,20 @@ u AS (SELECT game_name, tokens, unnest(list_distinct(tokens)) AS term FROM t)
 SELECT game_name, term,
        CAST(sum(len(list_filter(tokens, lambda x: x = term))) AS BIGINT) AS n, count(*) AS n_titles
 FROM u GROUP BY game_name, term""" % _words_sql(_tokens_sql("room_name"))
+
+
+def title_word_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title words that go with more or less heat than the same rooms have without them."""
+    return C.title_word_lift(snapshots(spark, base_dir))
+
+
+TITLE_WORD_LIFT_SQL = "WITH" + SNAPSHOTS_SQL + """,
+seen AS (SELECT room_id, room_hot, list_distinct(%s) AS terms FROM snapshots WHERE room_hot > 0),
+pairs AS (SELECT DISTINCT room_id, unnest(terms) AS term FROM seen),
+own AS (
+    SELECT term, avg(room_hot) FILTER (WHERE list_contains(terms, term)) AS with_term,
+           avg(room_hot) FILTER (WHERE NOT list_contains(terms, term)) AS without_term
+    FROM pairs JOIN seen USING (room_id) GROUP BY room_id, term
+)
+SELECT term, count(*) AS n_rooms, avg(with_term / without_term) AS lift
+FROM own WHERE without_term IS NOT NULL GROUP BY term""" % _words_sql(_tokens_sql("room_name"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomheat.operators import forecast as N
 from roomheat.operators import models as ML
 from roomheat.operators import tiers as T
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshots
-from roomheat.sources.workspace import checkpointed
+from roomheat.sources.tables import read_table
+from roomheat.sources.workspace import checkpointed, job_dir
 
 
 def assign_heat_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,3 +66,30 @@ def model_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(run, n_test, accuracy, run == best) for run, accuracy in scores.items()],
         "run string, n_test bigint, accuracy double, best boolean")
+
+
+def store_logistic_tiers(spark: SparkSession, base_dir: str, path: str | None = None) -> str:
+    """Train the regression of ``train_logistic_tiers`` and store it; returns its path."""
+    path = path or job_dir(spark, "tier-model")
+    ML.fit_logistic_tiers(_labelled(spark, base_dir)).save(path)
+    return path
+
+
+def forecast_next_hour_tier(spark: SparkSession, base_dir: str, test_from: str = "2020-03-16",
+                            model_path: str | None = None) -> DataFrame:
+    """Forecasts of rooms' tiers an hour ahead, from ``test_from`` on, beside the true ones.
+
+    The model learns from hours before that day only. It is stored at ``model_path``, which
+    must be new, from where ``forecast_coming_hour`` can use it.
+    """
+    cases = N.next_hour_cases(read_table(spark, base_dir, "stored_snapshots"))
+    path = model_path or job_dir(spark, "forecaster")
+    N.fit_forecaster(cases.where(F.col("next_day") < test_from)).save(path)
+    tested = cases.where((F.col("next_day") >= test_from) & F.col("label").isNotNull())
+    return N.forecast(PipelineModel.load(path), tested)
+
+
+def forecast_coming_hour(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
+    """The tier each room of the newest round will have in the hour after it."""
+    return N.forecast_coming_hour(PipelineModel.load(model_path),
+                                  read_table(spark, base_dir, "stored_snapshots"))

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from roomheat.operators import messages as M
 from roomheat.operators import offsets as O
+from roomheat.operators.alerts import usual_heat
+from roomheat.plans.common import SNAPSHOTS_SQL, snapshots
+from roomheat.plans.model_jobs import store_logistic_tiers
 from roomheat.sources.tables import read_table
 from roomheat.sources.workspace import job_dir
 from roomheat.streaming import board as B
+from roomheat.streaming import live
 from roomheat.streaming import messages as S
 
 TOPIC = "room-heat"
@@ -69,6 +73,33 @@ def stream_room_board(spark: SparkSession, base_dir: str, out_dir: str | None =
     return B.read_board(spark, out)
 
 
+def stream_heat_alerts(spark: SparkSession, base_dir: str, factor: float = 2,
+                       out_dir: str | None = None) -> DataFrame:
+    """Rooms and hours in the stream with far more heat than the room's earlier days had.
+
+    What is usual comes from the crawler's lines and is stored before the stream starts.
+    """
+    usual = job_dir(spark, "usual-heat")
+    usual_heat(snapshots(spark, base_dir)).write.parquet(usual)
+    out = out_dir or job_dir(spark, "alerts")
+    source = S.message_source(spark, TOPIC, path=base_dir, file_glob="messages.parquet")
+    live.start_alerts(source, usual, out, factor, available_now=True).awaitTermination()
+    return live.read_alerts(spark, out)
+
+
+def stream_tier_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Every accepted message with its heat tier and the one that a stored model predicts.
+
+    Without ``model_path``, a regression is first trained on the crawler's lines and stored.
+    """
+    model_path = model_path or store_logistic_tiers(spark, base_dir)
+    out = out_dir or job_dir(spark, "scores")
+    source = S.message_source(spark, TOPIC, path=base_dir, file_glob="messages.parquet")
+    live.start_scoring(source, model_path, out, available_now=True).awaitTermination()
+    return live.read_scores(spark, out)
+
+
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message keys and values as UTF-8 text."""
     return M.decode_messages(read_table(spark, base_dir, "messages"))
@@ -208,6 +239,20 @@ ranked AS (
 )
 SELECT room_id, day, hour, game_name, room_name, nick, room_hot, n_messages FROM ranked WHERE age = 1"""
 
+# The lines' own steps have the names of the messages' steps, so they stay in a subquery.
+STREAM_HEAT_ALERTS_SQL = "WITH" + MESSAGES_SQL + """,
+history AS (SELECT * FROM (WITH""" + SNAPSHOTS_SQL + """ SELECT room_id, day, room_hot FROM snapshots)),
+compared AS (
+    SELECT m.room_id, m.day, m.hour, m."partition", m."offset", m.room_hot,
+           sum(h.room_hot) AS past_hot, count(*) AS past_n
+    FROM msg_snapshots m JOIN history h ON h.room_id = m.room_id AND h.day < m.day
+    GROUP BY ALL
+)
+SELECT room_id, day, hour, max(room_hot) AS room_hot,
+       CAST(any_value(past_hot) AS DOUBLE) / any_value(past_n) AS usual_hot
+FROM compared WHERE past_hot > 0 AND CAST(room_hot AS HUGEINT) * past_n > 2 * past_hot
+GROUP BY room_id, day, hour"""
+
 STREAM_MALFORMED_MESSAGE_QUARANTINE_SQL = "WITH" + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", timestamp, reason, text FROM msg_classified
 WHERE reason IS NOT NULL"""

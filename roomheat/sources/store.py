@@ -135,14 +135,17 @@ class TableStore:
 
         self.change(add)
 
-    def replace(self, table: str, folders: list[str]) -> None:
-        """Let ``folders`` be all of ``table``; what it was before is removed the next time."""
+    def replace(self, tables: dict[str, list[str]]) -> None:
+        """Let each table be the folders given for it, all at once.
+
+        What the tables were before is removed the next time.
+        """
         self.remove_replaced()
         before: list[str] = []
 
         def swap(index: dict) -> None:
-            before[:] = index["folders"].get(table, [])
-            index["folders"][table] = folders
+            before[:] = [f for table in tables for f in index["folders"].get(table, [])]
+            index["folders"].update(tables)
 
         self.change(swap)
         _replaced.setdefault(self.path, []).extend("%s/%s" % (self.path, f) for f in before)

@@ -141,6 +141,11 @@ def process_batches(stream: DataFrame, handler, checkpoint_dir: str, seconds: in
     return writer.start()
 
 
+def run_name(checkpoint_dir: str) -> str:
+    """The name under which a store's index knows the checkpoint."""
+    return "run-" + hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
+
+
 def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: str | None = None,
                  seconds: int = 5, available_now: bool = False,
                  merge_every: int = MERGE_EVERY) -> StreamingQuery:
@@ -159,7 +164,7 @@ def start_ingest(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: st
         raise ValueError("saved positions in %s belong to topic %s, not %s"
                          % (out_dir, ", ".join(others), topic))
     checkpoint_dir = checkpoint_dir or os.path.join(out_dir, "_checkpoint")
-    run = "run-" + hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
+    run = run_name(checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         handle_batch(batch, batch_id, store, topic, run)
