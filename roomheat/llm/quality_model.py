@@ -91,16 +91,18 @@ def pool_violators(score: np.ndarray, label: np.ndarray, weight: np.ndarray) ->
     return sums[:, 0] / sums[:, 2], sums[:, 1] / sums[:, 2]
 
 
+def usable(labels: DataFrame) -> DataFrame:
+    """The labels to learn from: none of fold 0, and one a document, the mean of its labels."""
+    return (labels.where(F.col("quality").isNotNull() & (fold() != 0))
+            .groupBy("doc_id").agg(F.avg("quality").alias("label")))
+
+
 def fit(counted: DataFrame, labels: DataFrame) -> Model:
     """Learn from the statistics in ``counted`` and ``labels`` (``doc_id, quality``).
 
-    Rows of fold 0 and null labels are left out; several labels of one
-    document count as their mean. Without any usable label the model gives
-    every document the same score.
+    Without any usable label the model gives every document the same score.
     """
-    known = (labels.where(F.col("quality").isNotNull() & (fold() != 0))
-             .groupBy("doc_id").agg(F.avg("quality").alias("label")))
-    rows = stored(counted.join(known, "doc_id").withColumn("fold", fold()), "quality-labels")
+    rows = stored(counted.join(usable(labels), "doc_id").withColumn("fold", fold()), "quality-labels")
     cells = (rows.where(F.col("fold") != CALIBRATION_FOLD).drop("doc_id", "fold")
              .mapInPandas(normal_equations, "i int, j int, value double")
              .groupBy("i", "j").agg(F.sum("value").alias("value")).toPandas())
@@ -142,8 +144,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_accepted(docs: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model learnt from ``examples`` and ``labels`` accepts."""
-    model = fit(stored(with_statistics(examples, "doc_id"), "quality-counts"), labels)
+    """The rows of ``docs`` that a model learnt from ``examples`` and ``labels`` accepts.
+
+    Repeated rows are judged alike, and extra columns stay. An empty table stays empty.
+    Of the examples, only the texts of labelled ones are looked at.
+    """
+    labelled = examples.join(usable(labels).select("doc_id"), "doc_id", "left_semi")
+    model = fit(with_statistics(labelled, "doc_id"), labels)
     counted = with_statistics(docs.select(F.struct(*docs.columns).alias("row"), "text"), "row")
 
     def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
