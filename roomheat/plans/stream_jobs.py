@@ -16,7 +16,7 @@ from roomheat.operators import offsets as O
 from roomheat.operators.alerts import usual_heat
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshots
 from roomheat.plans.model_jobs import store_logistic_tiers
-from roomheat.sources.tables import read_table
+from roomheat.sources.tables import read_table, table_path
 from roomheat.sources.workspace import job_dir
 from roomheat.streaming import board as B
 from roomheat.streaming import live
@@ -25,11 +25,17 @@ from roomheat.streaming import messages as S
 TOPIC = "room-heat"
 
 
+def stored_messages(spark: SparkSession, base_dir: str, topic: str = TOPIC) -> DataFrame:
+    """The ``messages`` table as a stream, whether it is one file or a folder of files."""
+    # Braces make the path a pattern; a stream takes a plain path for a folder only.
+    return S.message_source(spark, topic, path=table_path(base_dir, "{messages}"))
+
+
 def run_message_stream(spark: SparkSession, base_dir: str, topic: str = TOPIC,
                        out_dir: str | None = None) -> str:
     """Consume every stored message of ``topic`` through the streaming handler."""
     out = out_dir or job_dir(spark, "stream")
-    source = S.message_source(spark, topic, path=base_dir, file_glob="messages.parquet")
+    source = stored_messages(spark, base_dir, topic)
     query = S.start_ingest(source, topic, out, available_now=True)
     query.awaitTermination()
     return out
@@ -68,7 +74,7 @@ def stream_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_room_board(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every room's newest known state after consuming all stored messages."""
     out = out_dir or job_dir(spark, "board")
-    source = S.message_source(spark, TOPIC, path=base_dir, file_glob="messages.parquet")
+    source = stored_messages(spark, base_dir)
     B.start_board(source, out, available_now=True).awaitTermination()
     return B.read_board(spark, out)
 
@@ -82,7 +88,7 @@ def stream_heat_alerts(spark: SparkSession, base_dir: str, factor: float = 2,
     usual = job_dir(spark, "usual-heat")
     usual_heat(snapshots(spark, base_dir)).write.parquet(usual)
     out = out_dir or job_dir(spark, "alerts")
-    source = S.message_source(spark, TOPIC, path=base_dir, file_glob="messages.parquet")
+    source = stored_messages(spark, base_dir)
     live.start_alerts(source, usual, out, factor, available_now=True).awaitTermination()
     return live.read_alerts(spark, out)
 
@@ -95,7 +101,7 @@ def stream_tier_scoring(spark: SparkSession, base_dir: str, model_path: str | No
     """
     model_path = model_path or store_logistic_tiers(spark, base_dir)
     out = out_dir or job_dir(spark, "scores")
-    source = S.message_source(spark, TOPIC, path=base_dir, file_glob="messages.parquet")
+    source = stored_messages(spark, base_dir)
     live.start_scoring(source, model_path, out, available_now=True).awaitTermination()
     return live.read_scores(spark, out)
 
