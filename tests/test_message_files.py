@@ -12,6 +12,7 @@ from roomheat.plans import stream_jobs as J
 JOBS = [
     history.merge_snapshot_feeds,
     J.offset_ledger,
+    J.stream_heat_alerts,
 ]
 
 
