@@ -13,6 +13,7 @@ JOBS = [
     history.merge_snapshot_feeds,
     J.offset_ledger,
     J.stream_heat_alerts,
+    J.stream_hourly_category_stats,
 ]
 
 
