@@ -14,6 +14,7 @@ JOBS = [
     J.offset_ledger,
     J.stream_heat_alerts,
     J.stream_hourly_category_stats,
+    J.stream_late_message_report,
 ]
 
 
