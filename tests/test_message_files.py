@@ -15,6 +15,7 @@ JOBS = [
     J.stream_heat_alerts,
     J.stream_hourly_category_stats,
     J.stream_late_message_report,
+    J.stream_malformed_message_quarantine,
 ]
 
 
