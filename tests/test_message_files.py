@@ -16,6 +16,7 @@ JOBS = [
     J.stream_hourly_category_stats,
     J.stream_late_message_report,
     J.stream_malformed_message_quarantine,
+    J.stream_retry_duplicates,
 ]
 
 
