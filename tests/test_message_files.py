@@ -17,6 +17,7 @@ JOBS = [
     J.stream_late_message_report,
     J.stream_malformed_message_quarantine,
     J.stream_retry_duplicates,
+    J.stream_snapshot_ingest,
 ]
 
 
