@@ -18,6 +18,7 @@ JOBS = [
     J.stream_malformed_message_quarantine,
     J.stream_retry_duplicates,
     J.stream_snapshot_ingest,
+    J.stream_room_board,
 ]
 
 
