@@ -19,6 +19,7 @@ JOBS = [
     J.stream_retry_duplicates,
     J.stream_snapshot_ingest,
     J.stream_room_board,
+    J.stream_tier_scoring,
 ]
 
 
