@@ -10,8 +10,9 @@ joined:
    prefixes share enough, what follows the last shared shingle is long enough
    (positional filter), and the two sets are spread alike over ranges of shingles
    (suffix filter). A shingle in many prefixes makes no pairs; it ties those
-   classes together that might share nothing else, so that no large group is
-   written out as pairs.
+   classes together that might share nothing else. Tied classes are compared in
+   blocks by such shingles alone, so that a passage found in many documents
+   doesn't bring all of these into one family.
 4. Candidates connected with each other form a family. Inside a family every
    pair of sets is compared exactly, once, in blocks.
 
@@ -166,10 +167,12 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     # Classes that share no rarer shingle share that many common ones, so only these are tied.
     many = F.col("classes") > PAIRED_CLASSES
     common = spread.where(many).groupBy("class").agg(F.count("*").alias("common"))
-    tied = (spread.where(many).join(common.withColumnRenamed("class", "of"),
-                                    F.col("class") == F.col("of"))
-            .where(F.col("common") >= enough)
-            .select(F.col("class").alias("a"), F.col("low").alias("b")).distinct())
+    able = spread.where(many).join(common, "class").where(F.col("common") >= enough)
+    tied = components(able.select(F.col("class").alias("a"), F.col("low").alias("b")))
+    tied = (able.groupBy("class", "n_shingles").agg(F.collect_list("shingle").alias("shingles"))
+            .join(tied.select(F.col("node").alias("class"), F.col("component").alias("tie")), "class"))
+    alike = (in_block_pairs(tied, "tie", "class").groupBy("tie", "left", "right")
+             .applyInPandas(share_enough, "a long, b long"))
     member = F.struct("class", "n_shingles", F.coalesce("common", F.lit(0)).alias("common"), "at")
     lists = (spread.where(F.col("classes").between(2, PAIRED_CLASSES))
              .join(common, "class", "left").groupBy("shingle")
@@ -191,18 +194,12 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     pairs = (pairs.join(ranges.toDF("a", "of_a"), "a").join(ranges.toDF("b", "of_b"), "b")
              .where(may_link(F.expr("aggregate(zip_with(of_a, of_b, (i, j) -> least(i, j)), 0, "
                                     "(total, i) -> total + i)"), F.col("n"), F.col("m"))))
-    return tied.union(pairs.select("a", "b"))
+    return alike.union(pairs.select("a", "b"))
 
 
-def compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Exact links inside one pair of blocks, as edges to the least class each is connected to."""
-    sets = [shingle_set(t) for t in rows["text"]]
-    own = np.array([set_hash(s) == c for s, c in zip(sets, rows["class"])])
-    rows, sets = rows[own], [s for s, o in zip(sets, own) if o]
-    if not sets:
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of ``sets`` have in common, 0 for those in one set only."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = found[column] > 1
     owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
@@ -214,13 +211,37 @@ def compare(rows: pd.DataFrame) -> pd.DataFrame:
         has = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
         has[owner[lo:hi], column[lo:hi] - start] = 1
         both += has @ has.T
-    both = both.astype(np.int64)
-    linked = OF * both >= LEAST * (sizes[:, None] + sizes[None, :] - both)
-    names = rows["class"].to_numpy()
+    return both.astype(np.int64)
+
+
+def least_edges(linked: np.ndarray, names: np.ndarray) -> pd.DataFrame:
+    """Edges from each name to the least one that it is connected to."""
     least = least_connected(linked, names)
     return pd.DataFrame({"a": names, "b": least})[names != least]
 
 
+def share_enough(rows: pd.DataFrame) -> pd.DataFrame:
+    """Edges between classes that may be linked by the common shingles of their prefixes alone."""
+    n = rows["n_shingles"].to_numpy()
+    less, more = np.minimum.outer(n, n), np.maximum.outer(n, n)
+    least = np.minimum(-(-LEAST * less // OF), 3 + less // 12)
+    linked = (shared_counts(list(rows["shingles"])) >= least) & (less * OF >= more * LEAST)
+    return least_edges(linked, rows["class"].to_numpy())
+
+
+def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """Exact links inside one pair of blocks, as edges to the least class each is connected to."""
+    sets = [shingle_set(t) for t in rows["text"]]
+    own = np.array([set_hash(s) == c for s, c in zip(sets, rows["class"])])
+    rows, sets = rows[own], [s for s, o in zip(sets, own) if o]
+    if not sets:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    sizes = np.array([len(s) for s in sets])
+    both = shared_counts(sets)
+    linked = OF * both >= LEAST * (sizes[:, None] + sizes[None, :] - both)
+    return least_edges(linked, rows["class"].to_numpy())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 

@@ -62,6 +62,21 @@ def test_links_at_the_least_similarity_are_found(spark, monkeypatch, paired):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
 
 
+def test_shared_passages_make_no_candidates(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIRED_CLASSES", 2)
+    rng = random.Random(3)
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+    passages = [words(24) for _ in range(12)]
+    # Any two texts have at most one of their two passages in common.
+    texts = [" ".join(words(100) + passages[i % 5] + passages[5 + i % 7]) for i in range(35)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = near_duplicates.prefixes(table, np.empty(0, np.int64)).localCheckpoint()
+    assert near_duplicates.candidate_links(classes).where("a != b").count() == 0
+
+
 @pytest.mark.parametrize("length", [60, 400])
 def test_repeats_match_every_window(docs, length):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
