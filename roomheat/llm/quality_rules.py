@@ -60,7 +60,8 @@ def with_groups(rows: DataFrame) -> DataFrame:
     """Adds ``estimate``, the group whose estimate judges a row: source, language or all.
 
     ``part_of`` has every group in use that a row belongs to. A small source's
-    language is thereby estimated from all documents of the language.
+    language is thereby estimated from all documents of the language. Only the groups
+    are stored, so ``rows`` with whole documents are not written again.
     """
     source, lang, everything = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), "[]"
     sizes = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
@@ -75,7 +76,7 @@ def with_groups(rows: DataFrame) -> DataFrame:
                           F.when(own, source),
                           F.when(large & (F.col("least_source") < LEAST_GROUP), lang),
                           F.when(F.col("least_lang") < LEAST_GROUP, everything))).alias("part_of")))
-    return rows.join(chosen, F.col("lang").eqNullSafe(F.col("l"))
+    return rows.join(stored(chosen, "quality"), F.col("lang").eqNullSafe(F.col("l"))
                      & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
 
 
@@ -152,8 +153,8 @@ def judge(docs: DataFrame, *keep: str) -> DataFrame:
     """
     counted = with_statistics(docs.select(
         F.struct(*keep).alias("row"), "text", "lang", "source"), "row", "lang", "source")
-    rows = stored(counted.select("*", base_failed().alias("base_failed"), *vector()), "quality")
-    rows = stored(with_groups(rows), "quality")
+    rows = with_groups(stored(
+        counted.select("*", base_failed().alias("base_failed"), *vector()), "quality"))
     passing = rows.where("not base_failed").select(
         F.explode("part_of").alias("estimate"), *("x%d" % n for n in range(SIZE)))
     estimate = stored(first_estimate(passing), "quality")

@@ -4,6 +4,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from roomheat.llm import languages, licences, quality_model, quality_rules
+from roomheat.llm.storage import stored
 from roomheat.llm.text_statistics import with_statistics
 
 
@@ -39,6 +40,14 @@ def test_rules_keep_prose_and_drop_noise(docs):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_rules_store_documents_once(docs, monkeypatch):
+    kept = []
+    monkeypatch.setattr(quality_rules, "stored",
+                        lambda df, name: kept.append(df.columns) or stored(df, name))
+    quality_rules.keep_good(docs)
+    assert sum("row" in columns for columns in kept) == 1
+
+
 def test_small_groups_are_judged_by_larger_ones(spark, docs):
     prose = [r.text for r in docs.where("doc_id < 60").collect() if len(r.text.split()) >= 80]
     # Noise made up for the test.
