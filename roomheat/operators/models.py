@@ -49,21 +49,29 @@ def with_features(labelled: DataFrame) -> DataFrame:
         .withColumn("is_test", F.pmod(F.col("room_id"), F.lit(5)) == 0)
 
 
-def training_table(labelled: DataFrame, part: str = "all") -> DataFrame:
+def weighted_cases(labelled: DataFrame) -> DataFrame:
+    """Distinct (category, hour, weekday, label) of each fifth of the rooms, with weights.
+
+    All training, validation and test tables are made of these rows, whose number is
+    bounded, so the snapshots are read once however many models are fitted.
+    """
+    return (with_features(labelled)
+            .groupBy("game_name", "hour", "weekday", "label",
+                     F.pmod(F.col("room_id"), F.lit(5)).alias("fifth"))
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
+def training_table(cases: DataFrame, part: str = "all") -> DataFrame:
     """Distinct (category, hour, weekday, label) of the training rooms, with weights.
 
-    ``part`` is ``all`` for every training room, ``fit`` without the
-    validation rooms, ``validation`` for those alone, or ``test`` for the rooms
-    held out.
+    ``cases`` are the ``weighted_cases``. ``part`` is ``all`` for every training room,
+    ``fit`` without the validation rooms, ``validation`` for those alone, or ``test``
+    for the rooms held out.
     """
-    rows = with_features(labelled).where(F.col("is_test") == (part == "test"))
-    is_validation = F.pmod(F.col("room_id"), F.lit(5)) == 1
-    if part == "fit":
-        rows = rows.where(~is_validation)
-    elif part == "validation":
-        rows = rows.where(is_validation)
+    rows = cases.where({"all": "fifth != 0", "fit": "fifth > 1", "validation": "fifth = 1",
+                        "test": "fifth = 0"}[part])
     return (rows.groupBy("game_name", "hour", "weekday", "label")
-            .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+            .agg(F.sum("weight").alias("weight"))
             .withColumn("label", F.col("label").cast("double")))
 
 
@@ -124,14 +132,14 @@ def weighted_accuracy(model: PipelineModel, table: DataFrame) -> float:
     return (row[0] or 0.0) / row[1] if row[1] else 0.0
 
 
-def select_setting(labelled: DataFrame, fit, choices):
+def select_setting(cases: DataFrame, fit, choices):
     """The strongest setting whose validation accuracy is near the best one.
 
     The weighted tables are bounded in size, so they are kept in a single
     partition: every optimiser step is then one small task.
     """
-    fit_table = checkpointed(training_table(labelled, "fit").repartition(1))
-    validation = checkpointed(training_table(labelled, "validation").repartition(1))
+    fit_table = checkpointed(training_table(cases, "fit").repartition(1))
+    validation = checkpointed(training_table(cases, "validation").repartition(1))
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         scores = list(pool.map(
             lambda choice: weighted_accuracy(fit(fit_table, choice), validation), choices))
@@ -141,8 +149,9 @@ def select_setting(labelled: DataFrame, fit, choices):
 
 def select_and_fit(labelled: DataFrame, fit, choices) -> PipelineModel:
     """Fit each setting on the fit rooms, pick one on validation, refit on all rooms."""
-    best = select_setting(labelled, fit, choices)
-    return fit(checkpointed(training_table(labelled).repartition(1)), best)
+    cases = checkpointed(weighted_cases(labelled))
+    best = select_setting(cases, fit, choices)
+    return fit(checkpointed(training_table(cases).repartition(1)), best)
 
 
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +51,20 @@ def train_forest_tiers(spark: SparkSession, base_dir: str, max_depth: int = 10,
 def model_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test accuracy of all fourteen model settings and the best run.
 
-    The labelled snapshots are checkpointed once and shared by every fit. The
+    The labelled snapshots are read once, for the weighted cases that every fit shares. The
     regularisation is chosen on the validation rooms, once for the regressions (at 100
     iterations) and once for each depth of the forests (with 20 trees). Models are
     scored on the distinct, weighted test rows, whose number is bounded.
     """
-    labelled = checkpointed(_labelled(spark, base_dir))
-    l2 = ML.select_setting(labelled, lambda t, r: ML.fit_logistic(t, 100, r), ML.L2_CHOICES)
-    leaf = {depth: ML.select_setting(labelled, lambda t, w: ML.fit_forest(t, depth, 20, w),
-                                     ML.MIN_LEAF_WEIGHT_CHOICES) for depth in ML.FOREST_DEPTHS}
-    models = ML.fit_grid(checkpointed(ML.training_table(labelled).repartition(1)), l2, leaf)
-    test = checkpointed(ML.training_table(labelled, "test").repartition(1))
+    cases = checkpointed(ML.weighted_cases(_labelled(spark, base_dir)))
+    searches = [(lambda t, r: ML.fit_logistic(t, 100, r), ML.L2_CHOICES)]
+    searches += [(lambda t, w, depth=depth: ML.fit_forest(t, depth, 20, w),
+                  ML.MIN_LEAF_WEIGHT_CHOICES) for depth in ML.FOREST_DEPTHS]
+    with ThreadPoolExecutor(len(searches)) as pool:
+        l2, *leaf = pool.map(lambda search: ML.select_setting(cases, *search), searches)
+    models = ML.fit_grid(checkpointed(ML.training_table(cases).repartition(1)), l2,
+                         dict(zip(ML.FOREST_DEPTHS, leaf)))
+    test = checkpointed(ML.training_table(cases, "test").repartition(1))
     n_test = int(test.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
     scores = {run: ML.weighted_accuracy(model, test) for run, model in models.items()}
     best = min(scores, key=lambda run: (-scores[run], run))

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from roomheat.operators import models as ML
 from roomheat.operators import tiers as T
 from roomheat.plans import model_jobs as J
+from roomheat.sources.workspace import checkpointed
 from tests.oracle import assert_matches
 
 
@@ -68,8 +71,12 @@ def test_classifiers_beat_majority(spark, sf01, kind):
     assert acc >= _lowest_accuracy(df)
 
 
-def test_grid_scores_every_setting(spark, sf001):
+def test_grid_scores_every_setting(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(J, "checkpointed", lambda df: kept.append(df.columns) or checkpointed(df))
     runs = J.model_grid_search(spark, sf001).collect()
+    # What the fits share must not grow with the rooms.
+    assert kept and not any("room_id" in columns for columns in kept)
     assert sorted(r.run for r in runs) == sorted(run for run, _ in ML.grid_settings())
     best = min(runs, key=lambda r: (-r.accuracy, r.run))
     assert [r.run for r in runs if r.best] == [best.run]
@@ -78,6 +85,15 @@ def test_grid_scores_every_setting(spark, sf001):
     assert min(r.accuracy for r in runs) >= _lowest_accuracy(held_out)
 
 
+def test_training_tables_part_the_rooms(spark):
+    rows = [(room, "a", 10, dt.date(2020, 3, 2), 4) for room in (1, 2, 3, 5, 5, 6, 10, 12)]
+    cases = ML.weighted_cases(spark.createDataFrame(
+        rows, "room_id long, game_name string, hour int, day date, label int"))
+    weights = {part: [r.weight for r in ML.training_table(cases, part).collect()]
+               for part in ("all", "fit", "validation", "test")}
+    assert weights == {"all": [5.0], "fit": [3.0], "validation": [2.0], "test": [3.0]}
+
+
 def test_trained_predictions_feed_the_evaluation(spark, sf001):
     from roomheat.operators import evaluation as E
     preds = J.train_forest_tiers(spark, sf001)
