@@ -11,16 +11,31 @@ from roomheat.llm.storage import stored
 BLOCK_ROWS = 512
 
 
-def in_block_pairs(rows: DataFrame, group: str, number: str,
-                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+def bundled(rows: DataFrame, group: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``rows`` with small groups put together into groups of about half a block.
+
+    For comparisons that find nothing between rows of different groups: each call
+    then compares many groups, which costs far less than a call for each.
+    """
+    bundles = max(1, -(-2 * rows.count() // block_rows))
+    sizes = rows.groupBy(group).agg(F.count("*").alias("of_group"))
+    small = F.col("of_group") * 2 <= block_rows
+    return rows.join(sizes, group).withColumn(
+        group, F.when(small, F.pmod(F.xxhash64(group), F.lit(bundles))).otherwise(F.col(group))
+    ).drop("of_group")
+
+
+def in_block_pairs(rows: DataFrame, group: str, number: str, block_rows: int = BLOCK_ROWS,
+                   counted: DataFrame | None = None) -> DataFrame:
     """Copies of ``rows`` so that any two of one ``group`` meet in one pair of blocks.
 
     A group is cut into blocks of about ``block_rows`` by the hash of the unique
     column ``number``. Each row goes to every pair of blocks that has its own:
     columns ``left`` <= ``right`` name the pair, ``block`` the row's own. A group
     of one block is copied once. No task gets more than two blocks at a time.
+    Where ``rows`` are costly, ``counted`` gives the groups' sizes in their place.
     """
-    sizes = rows.groupBy(F.col(group).alias("of")).agg(
+    sizes = (rows if counted is None else counted).groupBy(F.col(group).alias("of")).agg(
         F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     cut = rows.join(sizes, F.col(group) == F.col("of")).withColumn(
         "block", F.pmod(F.xxhash64(number), F.col("blocks")).cast("int"))

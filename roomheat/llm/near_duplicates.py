@@ -14,7 +14,7 @@ joined:
    blocks by such shingles alone, so that a passage found in many documents
    doesn't bring all of these into one family.
 4. Candidates connected with each other form a family. Inside a family every
-   pair of sets is compared exactly, once, in blocks.
+   pair of sets is compared exactly, once, in blocks. Small families share a block.
 
 The filters lose no link, whatever the order of shingles is.
 """
@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomheat.llm.links import components, in_block_pairs, least_connected
-from roomheat.llm.shingles import shingle_set
+from roomheat.llm.links import bundled, components, in_block_pairs, least_connected
+from roomheat.llm.shingles import shingle_sets
 from roomheat.llm.storage import documents, stored
 
 #: Similarity as a fraction.
@@ -43,6 +43,7 @@ NOTED_FROM = 3
 #: Frequent shingles make up at least this share of all each, which bounds their number.
 FREQUENT_SHARE = 1e-6
 FREQUENT_FROM = 30
+TEXTS_AT_ONCE = 256
 COLUMNS_AT_ONCE = 4096
 #: Equal ranges of shingles whose sizes the suffix filter compares, as a power of two.
 RANGE_BITS = 6
@@ -76,9 +77,10 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                 ["shingle", "n", "total"])
 
         for batch in batches:
-            for text in batch.column("text"):
-                held.append(shingle_set(text.as_py()))
-                size += len(held[-1])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                sets = shingle_sets(batch.column("text").slice(start, TEXTS_AT_ONCE).to_pylist())
+                held += sets
+                size += sum(map(len, sets))
                 if size >= COUNTED_TOGETHER:
                     yield counted()
                     held, size = [], 0
@@ -104,17 +106,23 @@ def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     def prefix(shingles: np.ndarray) -> np.ndarray:
         n = len(shingles)
         keep = n - least_overlap(n) + seen_overlap(n)
-        if len(values):
-            at = np.searchsorted(values, shingles).clip(max=len(values) - 1)
-            rank = np.where(values[at] == shingles, by_value[at] + 1, 0)
-            shingles = shingles[np.argsort(rank, kind="stable")]
+        # Rare shingles come first, and the first ones are often enough.
+        for part in (shingles[:2 * keep], shingles) if len(values) else ():
+            at = np.searchsorted(values, part).clip(max=len(values) - 1)
+            often = values[at] == part
+            rare = part[~often]
+            if len(rare) >= keep:
+                return rare[:keep].view(np.int64)
+            if len(part) == n:
+                last = part[often][np.argsort(by_value[at[often]])]
+                return np.concatenate([rare, last])[:keep].view(np.int64)
         return shingles[:keep].view(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                sets = [shingle_set(t.as_py()) for t in part.column("text")]
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                sets = shingle_sets(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([set_hash(s) for s in sets], pa.int64()),
@@ -169,8 +177,9 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     common = spread.where(many).groupBy("class").agg(F.count("*").alias("common"))
     able = spread.where(many).join(common, "class").where(F.col("common") >= enough)
     tied = components(able.select(F.col("class").alias("a"), F.col("low").alias("b")))
+    tied = bundled(tied.select(F.col("node").alias("class"), F.col("component").alias("tie")), "tie")
     tied = (able.groupBy("class", "n_shingles").agg(F.collect_list("shingle").alias("shingles"))
-            .join(tied.select(F.col("node").alias("class"), F.col("component").alias("tie")), "class"))
+            .join(tied, "class"))
     alike = (in_block_pairs(tied, "tie", "class").groupBy("tie", "left", "right")
              .applyInPandas(share_enough, "a long, b long"))
     member = F.struct("class", "n_shingles", F.coalesce("common", F.lit(0)).alias("common"), "at")
@@ -231,7 +240,7 @@ def share_enough(rows: pd.DataFrame) -> pd.DataFrame:
 
 def compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Exact links inside one pair of blocks, as edges to the least class each is connected to."""
-    sets = [shingle_set(t) for t in rows["text"]]
+    sets = shingle_sets(rows["text"])
     own = np.array([set_hash(s) == c for s, c in zip(sets, rows["class"])])
     rows, sets = rows[own], [s for s, o in zip(sets, own) if o]
     if not sets:
@@ -256,12 +265,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         *(F.first(c).alias(c) for c in ("n_shingles", "prefix", "ranges")))
     families = components(candidate_links(classes))
     families = families.select(F.col("node").alias("class"), F.col("component").alias("family"))
+    families = stored(bundled(families, "family"), "families")
     firsts = classes.select("class", "doc_id")
     members = firsts.join(families, "class")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
     # Other texts under the same id come along, and are told apart in compare().
     texts = texts.withColumn("digest", F.xxhash64("text")).dropDuplicates(["class", "digest"])
-    links = (in_block_pairs(texts, "family", "class").groupBy("family", "left", "right")
+    links = (in_block_pairs(texts, "family", "class", counted=families).groupBy("family", "left", "right")
              .applyInPandas(compare, "a long, b long"))
     groups = components(links).select(F.col("node").alias("class"), "component")
     least = stored(firsts.join(groups, "class", "left").select(

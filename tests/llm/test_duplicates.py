@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from roomheat.llm import embedding_duplicates, near_duplicates, repeats
-from roomheat.llm.links import components
+from roomheat.llm.links import bundled, components
+from roomheat.llm.shingles import shingle_sets
 
 
 def shingles(text):
@@ -77,6 +78,27 @@ def test_shared_passages_make_no_candidates(spark, monkeypatch):
     assert near_duplicates.candidate_links(classes).where("a != b").count() == 0
 
 
+def test_small_groups_are_compared_together(spark):
+    rows = [(n, n // 2) for n in range(600)] + [(n, -1) for n in range(600, 1000)]
+    table = spark.createDataFrame(rows, "node long, family long")
+    found = {r.node: r.family for r in bundled(table, "family").collect()}
+    assert len(found) == 1000 and len(set(found.values())) <= 5
+    assert all(found[n] == found[n + 1] for n in range(0, 600, 2))
+    assert {found[n] for n in range(600, 1000)} == {-1}
+
+
+def test_texts_hashed_together_keep_their_own_shingles():
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["A", "a", "b", "É", "c\td"]) for _ in range(n)) for n in range(40)]
+    texts += [None, " x ", "long " * 30000 + "end", "", "a b c d e"]
+    together = shingle_sets(texts)
+    assert [len(s) for s in together] == [len(shingles(t)) for t in texts]
+    known = {}
+    for text, found in zip(texts, together):
+        assert np.array_equal(found, shingle_sets([text])[0])
+        assert known.setdefault(frozenset(shingles(text)), found.tolist()) == found.tolist()
+
+
 @pytest.mark.parametrize("length", [60, 400])
 def test_repeats_match_every_window(docs, length):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
