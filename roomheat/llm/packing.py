@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomheat.llm.bpe import encode_texts, read_tokenizer, small_batches, tokenizer_path
+from roomheat.llm.bpe import (encode_texts, read_tokenizer, small_batches, tokenizer_path,
+                              transducer)
 from roomheat.llm.storage import documents, stored
 
 WIDTH = 4096
@@ -74,6 +75,27 @@ def cut(start: int, length: int, width: int,
         at = stop
 
 
+def cut_documents(batches: Iterator[pa.RecordBatch], first: dict[int, int], width: int,
+                  tail: list[tuple[int, int]], full: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of encoded documents; ``first`` has the position of each task's first id.
+
+    Python workers outlive the tasks that encoded, so the tokenizer and the pieces of
+    text that it remembers are let go here, before the memory is needed elsewhere.
+    """
+    transducer.cache_clear()
+    for batch in batches:
+        for part in small_batches(batch):
+            rows = []
+            for x in part.to_pylist():
+                n = len(x["ids"]) // ID_BYTES
+                for start, length, window, offset in cut(
+                        first[x["task"]] + x["position"], n, width, tail, full):
+                    ids = x["ids"][start * ID_BYTES:(start + length) * ID_BYTES]
+                    rows.append((x["doc_id"], start, length, ids, n, window, offset))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], NAMES)
+
+
 def pack_texts(docs: DataFrame, tokenizer: str, width: int = WIDTH,
                end_id: int = END_ID) -> DataFrame:
     """The pieces of all documents: where each lies in its document and in which window.
@@ -93,20 +115,8 @@ def pack_texts(docs: DataFrame, tokenizer: str, width: int = WIDTH,
         total += row["total"]
     tail, full = tail_windows(total, width), total // width
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in small_batches(batch):
-                rows = []
-                for x in part.to_pylist():
-                    n = len(x["ids"]) // ID_BYTES
-                    for start, length, window, offset in cut(
-                            first[x["task"]] + x["position"], n, width, tail, full):
-                        ids = x["ids"][start * ID_BYTES:(start + length) * ID_BYTES]
-                        rows.append((x["doc_id"], start, length, ids, n, window, offset))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], NAMES)
-
-    return placed.mapInArrow(run, PIECES)
+    return placed.mapInArrow(
+        lambda batches: cut_documents(batches, first, width, tail, full), PIECES)
 
 
 NAMES = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,6 +86,16 @@ def test_pieces_cover_every_id_once(docs, library):
         for r in docs.collect())
 
 
+def test_the_tokenizer_is_let_go_after_encoding():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [7], "text": ["some words"]})
+    [(_, [ids])] = bpe.encode_texts(iter([texts]), bpe.read_tokenizer(bpe.tokenizer_path()))
+    assert bpe.transducer.cache_info().currsize
+    coded = pa.RecordBatch.from_pydict({"doc_id": [7], "ids": [ids], "task": [0], "position": [0]})
+    [pieces] = packing.cut_documents(iter([coded]), {0: 0}, 2, [], 1)
+    assert pieces.column("ids").to_pylist() == [ids]
+    assert not bpe.transducer.cache_info().currsize
+
+
 def test_no_documents(docs):
     nothing = docs.limit(0)
     assert packing.pack_texts(nothing, bpe.tokenizer_path()).count() == 0
