archive_hourly_files: count the hourly files from their sizes

Symptom: archiving read every line of the source a second time, only to count the files of each day.
Evidence: on 1.6 million lines, one stage read 1,542,746 lines again for 2,664 distinct paths and took 54 s of task time; 6,252,161 rows were read in all.
Fix: the files that hold lines are found by their sizes, without opening them; only those of up to three bytes are looked into, since a lone byte order mark is no line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1209 -> 984 s, shuffle 2.26 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5826 -> 3872 s, shuffle 13.57 -> 13.57 GB, spill 0.00 -> 0.00 GB, read 33.83 -> 24.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1266 -> 961 s, shuffle 2.26 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,7 +10,7 @@ from roomheat.functions.paths import file_day_hour, tree_root_day
 from roomheat.operators import snapshots as S
 from roomheat.plans.common import SNAPSHOTS_SQL, snapshot_lines, snapshots
 from roomheat.sources.sinks import write_partitions, write_text_partitions
-from roomheat.sources.tables import read_line_files, read_table
+from roomheat.sources.tables import files_with_lines, read_line_files, read_table
 from roomheat.sources.workspace import checkpointed, exists, job_dir
 
 
@@ -197,9 +197,9 @@ def archive_hourly_files(spark: SparkSession, source: str, destination: str) ->
     lines = read_line_files(spark, source)
     write_text_partitions(S.hourly_tree_lines(lines), destination, ["root", "day"])
     root, day = tree_root_day(F.col("file_path"))
-    merged = (lines.select(root.alias("root"), day.alias("day"), "file_path")
+    merged = (files_with_lines(spark, source).select(root.alias("root"), day.alias("day"))
               .where(F.col("day").isNotNull()).groupBy("root", "day")
-              .agg(F.countDistinct("file_path").alias("n_files")))
+              .agg(F.count(F.lit(1)).alias("n_files")))
     held = read_daily_files(spark, destination).groupBy("root", "day").agg(
         F.count(F.lit(1)).alias("n_lines"))
     return merged.join(held, ["root", "day"])

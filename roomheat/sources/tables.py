@@ -6,6 +6,7 @@ runs over the data.
 
 from __future__ import annotations
 
+import codecs
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp_ntz, timestamp_type int"
 )
+BYTE_ORDER_MARK = codecs.BOM_UTF8
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -37,6 +39,20 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file_path"), "value")
 
 
+def files_with_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of every file that ``read_line_files`` finds lines in.
+
+    Sizes tell this without reading the files. Only those small enough to hold a lone
+    byte order mark, which is no line, are looked into.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.txt").load(path))
+    large = F.col("length") > len(BYTE_ORDER_MARK)
+    small = ~large & (F.col("length") > 0) & (F.col("content") != F.lit(BYTE_ORDER_MARK))
+    file_path = F.col("_metadata.file_path").alias("file_path")
+    return files.where(large).select(file_path).union(files.where(small).select(file_path))
+
+
 def day_range_predicates(start: str, end: str, days_per_range: int = 7,
                          column: str = "day") -> list[str]:
     """WHERE clauses that split an inclusive day range into slices.

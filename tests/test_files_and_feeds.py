@@ -32,6 +32,22 @@ def test_archive_replaces_its_days_and_keeps_others(spark, tmp_path):
     assert sorted(r.value for r in held.collect()) == ["", "a", "a", "b", "c", "d"]
 
 
+def test_archive_counts_files_with_lines_without_reading_them_again(spark, tmp_path):
+    # Hourly files made up for the test: an empty one, a lone byte order mark, a blank line.
+    source = tmp_path / "source"
+    texts = {"00": b"", "01": b"\xef\xbb\xbf", "02": b"\n", "03": b"abc", "04": b"\xef\xbb\xbfa\n"}
+    for day, hours in (("2020-01-05", texts), ("2020-01-06", ["00", "01"])):
+        folder = source / "n 0%" / day
+        folder.mkdir(parents=True)
+        for hour in hours:
+            (folder / (hour + ".txt")).write_bytes(texts[hour])
+    (source / "n 0%" / "2020-01-05" / "24.txt").write_text("no such hour\n")
+    files = snapshot_jobs.archive_hourly_files(spark, str(source), str(tmp_path / "archive"))
+    assert [(str(r.day), r.n_files, r.n_lines) for r in files.collect()] == [("2020-01-05", 3, 3)]
+    plan = files._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" text") == 1
+
+
 def test_uploaded_files_are_reported_and_replaced(spark, tmp_path):
     # Uploads made up for the test; the second line has a bad heat.
     folder, table = tmp_path / "uploads", str(tmp_path / "table")
