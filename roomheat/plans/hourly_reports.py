@@ -9,7 +9,6 @@ also be run on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomheat.operators import hourly as H
 from roomheat.operators import snapshots as S
@@ -54,9 +53,7 @@ def refresh_hourly_table(lines: DataFrame, table_path: str, known_paths: DataFra
     spark = lines.sparkSession
     refreshed = [r.day for r in days.collect()]
     if refreshed:
-        day_keys = spark.createDataFrame([(d,) for d in refreshed], "day date")
-        rows = S.parse_snapshot_lines(lines.select("value")) \
-            .join(F.broadcast(day_keys), "day", "left_semi")
+        rows = S.parse_snapshot_lines(S.lines_of_days(lines.select("value"), refreshed))
         write_partitions(cluster_by(H.hourly_category_stats(rows), ["day"]), table_path, ["day"])
     return spark.read.parquet(table_path).select(*H.HOURLY_COLUMNS)
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from roomheat.operators import hourly as H
 from roomheat.operators import snapshots as S
 from roomheat.plans.hourly_reports import refresh_hourly_table, store_hourly_table
@@ -26,3 +28,31 @@ def test_refresh_replaces_only_days_with_new_files(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == after
     unchanged = refresh_hourly_table(now, path, now.select("file_path"))
     assert sorted(tuple(r) for r in unchanged.collect()) == after
+
+
+def test_refresh_parses_only_lines_of_its_days(spark, tmp_path, monkeypatch):
+    # Line files made up for the test; the new one also has lines that are no sightings.
+    line = "%s&07&A&1&t&1&n&100"
+    old = [("r/2020-01-0%d/07.txt" % n, line % ("2020-01-0%d" % n)) for n in range(1, 6)]
+    new = [("r/2020-01-05/08.txt", v) for v in (
+        line % "2020-01-05", line % "2020-01-02" + "\r", line % "9999-12-31", "2020-01-04", "",
+        line % "2020-01-03" + "&", line % "2020-02-30", " " + line % "2020-01-01")]
+    path = str(tmp_path / "hourly")
+    store_hourly_table(H.hourly_category_stats(S.parse_snapshot_lines(_lines(spark, old))), path)
+    parsed, parse = [], S.parse_snapshot_lines
+    monkeypatch.setattr(S, "parse_snapshot_lines", lambda rows: parsed.append(rows) or parse(rows))
+    known = _lines(spark, old).select("file_path")
+    after = refresh_hourly_table(_lines(spark, old + new), path, known).collect()
+    assert sorted((str(r.day), r.room_count) for r in after) == [
+        ("2020-01-01", 1), ("2020-01-02", 2), ("2020-01-03", 1), ("2020-01-04", 1),
+        ("2020-01-05", 2), ("9999-12-31", 1)]
+    assert {r.value[:10] for r in parsed[-1].collect()} == {"2020-01-02", "2020-01-05", "9999-12-31"}
+
+
+def test_the_days_of_lines_reach_the_scan(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    _lines(spark, [("f", "2020-01-05&07&A&1&t&1&n&100")]).write.parquet(path)
+    some = S.lines_of_days(spark.read.parquet(path), [dt.date(2020, 1, 7), dt.date(2020, 1, 5)])
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(value,2020-01-05), LessThan(value,2020-01-07~)" in plan
+    assert some.count() == 1
