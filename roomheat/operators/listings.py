@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roomheat.functions.html import attribute_values_udf
 from roomheat.functions.web import INTEGER, query_integer
+from roomheat.operators.snapshots import evaluate_once
 
 LISTING_URL = ("https://www.live.example/cache.php?m=LiveList&do=getLiveListByPage"
                "&gameId=%d&tagAll=0&page=%d")
@@ -66,10 +67,13 @@ def listing_rooms(responses: DataFrame) -> DataFrame:
 
     A body that goes on behind its closing brace is no JSON.
     """
-    read = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"end":1}]')), LISTING_BODY_SCHEMA,
+    body = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"end":1}]')), LISTING_BODY_SCHEMA,
                        STRICT_JSON)
+    read = F.col("_read")
     whole = (F.size(read) == 2) & (F.get(read, F.lit(1))["end"] == 1)
-    return responses.withColumn("_datas", F.when(whole, F.get(read, F.lit(0))["data"]["datas"]))
+    datas = F.when(whole, F.get(read, F.lit(0))["data"]["datas"])
+    return evaluate_once(responses, responses.columns, {"_read": body}) \
+        .select(*responses.columns, datas.alias("_datas"))
 
 
 def flatten_listings(responses: DataFrame) -> DataFrame:
@@ -81,7 +85,8 @@ def flatten_listings(responses: DataFrame) -> DataFrame:
     parsed = listing_rooms(responses.where(F.col("status") == 200))
     rooms = parsed.select("response_id", "url", "fetched_at",
                           F.posexplode("_datas").alias("elem", "room"))
-    rooms = rooms.withColumn("r", F.from_json("room", LISTING_ROOM_SCHEMA, STRICT_JSON))
+    rooms = evaluate_once(rooms, ("response_id", "elem", "url", "fetched_at"),
+                          {"r": F.from_json("room", LISTING_ROOM_SCHEMA, STRICT_JSON)})
     r = F.col("r")
     return rooms.select(
         "response_id", F.col("elem").cast("int"), "url", "fetched_at",

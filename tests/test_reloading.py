@@ -59,6 +59,22 @@ def test_listing_elements_are_parsed_one_by_one(spark):
     assert (health.n_bad_body, health.n_rooms) == (7, 2)
 
 
+def test_each_listing_and_each_room_is_parsed_once(spark, tmp_path):
+    # Responses made up for the test, among them rooms without heat and an element that is null.
+    body = ('{"data":{"datas":[null,{"nick":"a","totalCount":"5"},{"nick":"b","totalCount":0},'
+            '{"nick":null,"totalCount":-1},{"nick":"c","totalCount":"much"}]}}')
+    path = str(tmp_path / "responses")
+    spark.createDataFrame(
+        [(n, "u?gameId=1&page=2", status, dt.datetime(2020, 1, 5, 21), text)
+         for n, (status, text) in enumerate([(200, body), (200, None), (500, body), (200, "{}")])],
+        "response_id long, url string, status int, fetched_at timestamp_ntz, body string"
+    ).write.parquet(path)
+    rows = G.listing_snapshots(spark.read.parquet(path))
+    assert sorted((r.nick or "", r.room_hot, r.page) for r in rows.collect()) == [
+        ("", -1, 2), ("a", 5, 2)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
+
+
 def test_a_day_range_reaches_the_scan(spark, sf001):
     day = "2020-01-15"
     some = snapshots(spark, sf001, day, day)
